@@ -43,3 +43,41 @@ def ordinal_within(
         *[tagged[c] for c in df.columns],
         (offsets["_offset"] + tagged["_mono"] - offsets["_first"] + 1).alias(name),
     )
+
+
+def running_totals(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[Column | str],
+    sum_cols: Sequence[str],
+    name: str = "ordinal",
+) -> DataFrame:
+    """df with a 1-based ordinal and cumulative sums (`cum_<col>`) within each group.
+
+    Same range-partition-and-offset scheme as `ordinal_within`: partition-local
+    running sums plus broadcast offsets from a table bounded by partitions x groups.
+    """
+    keys = [F.col(c) for c in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    ranged = df.repartitionByRange(_partition_count(df), *keys).sortWithinPartitions(*keys)
+    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    local_w = Window.partitionBy("_part", *group_cols).orderBy("_mono").rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.select(
+        "*", *[F.sum(c).over(local_w).alias(f"_local_{c}") for c in sum_cols],
+        F.row_number().over(Window.partitionBy("_part", *group_cols).orderBy("_mono")).alias("_local_n"),
+    )
+    stats = tagged.groupBy("_part", *group_cols).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(f"_tot_{c}") for c in sum_cols]
+    )
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select(
+        "_part", *[F.col(c).alias(f"_g_{c}") for c in group_cols],
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_off_n"),
+        *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
+    )
+    conds = [local["_part"] == offsets["_part"]] + [local[c].eqNullSafe(offsets[f"_g_{c}"]) for c in group_cols]
+    joined = local.join(F.broadcast(offsets), reduce(lambda a, b: a & b, conds))
+    return joined.select(
+        *[local[c] for c in df.columns],
+        (offsets["_off_n"] + local["_local_n"]).alias(name),
+        *[(offsets[f"_off_{c}"] + local[f"_local_{c}"]).alias(f"cum_{c}") for c in sum_cols],
+    )

@@ -63,3 +63,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise df into the shared checkpoint folder, surviving executor loss."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a one-row aggregate to every row of df (broadcast, no shuffle)."""
+    key = "_scalar_key"
+    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
