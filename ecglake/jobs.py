@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecglake.operators import beats, features, labels, signals
+from ecglake import session
+from ecglake.operators import beats, features, labels, profile, sampling, signals
+from ecglake.plans import training
 from ecglake.plans.archive import Archive
 from ecglake.sources import cohorts as cohort_lists
 
@@ -191,3 +193,172 @@ def cohort_overlap(spark: SparkSession, folder: str) -> DataFrame:
     a = Archive(spark, folder)
     return cohort_lists.cohort_overlap(a.cohorts, a.stored_ids)
 
+
+
+def unclassified_code_sets(spark: SparkSession, folder: str, min_count: int = 4) -> DataFrame:
+    """Whole code lists of records labelled Others, kept when seen more than min_count times."""
+    a = Archive(spark, folder)
+    return labels.unclassified_code_sets(a.labelled, min_count)
+
+
+# Cohort profiles ----------------------------------------------------------------
+
+def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    a = Archive(spark, folder)
+    return profile.class_distribution(a.dataset, a.classes)
+
+
+def missing_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.missing_summary(Archive(spark, folder).dataset)
+
+
+def missing_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.missing_by_class(Archive(spark, folder).dataset)
+
+
+def feature_skewness(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.feature_skewness(Archive(spark, folder).dataset)
+
+
+def class_density(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.class_density(Archive(spark, folder).dataset)
+
+
+def feature_medians(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.feature_medians(Archive(spark, folder).dataset)
+
+
+def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.approx_feature_quantiles(Archive(spark, folder).dataset)
+
+
+def feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.feature_correlation(Archive(spark, folder).dataset)
+
+
+def box_statistics(spark: SparkSession, folder: str, by_age_group: bool = True) -> DataFrame:
+    """Box statistics by diagnosis group and age group, with age filled as imputation fills it."""
+    a = Archive(spark, folder)
+    return profile.box_statistics(a.imputed_dataset, features.age_split(a.ages) if by_age_group else None)
+
+
+def align_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The heart-rate-only feature table projected onto the model's six features."""
+    a = Archive(spark, folder)
+    return features.align_features(features.feature_table(a.heart_rate, a.metadata, ("hr_metrics",)))
+
+
+# Sampling and preprocessing -------------------------------------------------------
+
+def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded 80/20 split of the labelled dataset, stratified by class."""
+    return Archive(spark, folder).split.select("record_id", F.col("label").cast("int"), "side")
+
+
+def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Five class-stratified folds over the train side."""
+    return training.Modeling(spark, folder).folds.select("record_id", F.col("label").cast("int"), "fold")
+
+
+def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Balanced class weights over the train side."""
+    return sampling.class_weights(Archive(spark, folder).train_rows)
+
+
+def bootstrap_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty seeded bootstrap replicates of the train side."""
+    return training.Modeling(spark, folder).bootstrap_sample()
+
+
+def impute_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Dataset features with gaps filled by train-side medians."""
+    return training.Modeling(spark, folder).imputed()
+
+
+def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Imputed features z-scored with train-side population statistics."""
+    return training.Modeling(spark, folder).scaled()
+
+
+# Model ---------------------------------------------------------------------------
+
+def train_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the default pipeline on the train side, save it, and return its feature importances."""
+    m = training.Modeling(spark, folder)
+    m.save(m.model, session.new_work_dir(spark, "model"), {"n_estimators": 100, "max_depth": None})
+    return m.feature_importance()
+
+
+def predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and probabilities of the test side from the default pipeline."""
+    return training.Modeling(spark, folder).predict()
+
+
+def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the fitted pipeline with its side tables, load it in a new session and compare scores."""
+    m = training.Modeling(spark, folder)
+    path = m.save(m.model, session.new_work_dir(spark, "model"))
+    before = m.predict().select("record_id", F.col("prediction").alias("p0"), F.col("probability").alias("q0"))
+    other = spark.newSession()
+    loaded, _, _, _ = training.Modeling.load(other, path)
+    after = m.predict(loaded)
+    return after.join(before, "record_id").select(
+        "record_id", "prediction", "probability",
+        ((F.col("prediction") == F.col("p0")) & (F.col("probability") == F.col("q0"))).alias("same"),
+    )
+
+
+def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-fold train and test scores of the default forest."""
+    return training.Modeling(spark, folder).cross_validate()
+
+
+def cv_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return training.cv_summary(cross_validate(spark, folder))
+
+
+def grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-fold scores of every tuning candidate; the best is refitted and saved."""
+    m = training.Modeling(spark, folder)
+    grid = session.cut_lineage(m.grid_search())
+    best = m.best
+    m.save(m.refit_best(), session.new_work_dir(spark, "tuned-model"), best)
+    return grid.drop("candidate")
+
+
+def param_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return training.param_performance(training.Modeling(spark, folder).grid_search())
+
+
+def best_candidate(spark: SparkSession, folder: str) -> DataFrame:
+    return training.best_candidate(training.Modeling(spark, folder).grid_search())
+
+
+def bootstrap_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Impurity importances of one unweighted forest per bootstrap replicate, tuned settings."""
+    return training.Modeling(spark, folder).bootstrap_importance()
+
+
+def importance_stability(spark: SparkSession, folder: str) -> DataFrame:
+    return training.importance_stability(session.cut_lineage(bootstrap_importance(spark, folder)))
+
+
+def rank_stability(spark: SparkSession, folder: str) -> DataFrame:
+    return training.rank_stability(bootstrap_importance(spark, folder))
+
+
+def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
+    return training.Modeling(spark, folder).pca_projection()
+
+
+def pca_loadings(spark: SparkSession, folder: str) -> DataFrame:
+    return training.Modeling(spark, folder).pca_loadings()
+
+
+def decision_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return training.Modeling(spark, folder).decision_grid()
+
+
+def shap_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact interventional Shapley values of the test side against a 100-row train background."""
+    return training.Modeling(spark, folder).shap_values()

@@ -109,3 +109,17 @@ def validate_taxonomy(taxonomy: DataFrame) -> int:
     if sev != list(range(len(sev))):
         raise ValueError(f"taxonomy severities must be 0..K-1 with one group each, got {sev}")
     return len(sev)
+
+
+def unclassified_code_sets(labelled: DataFrame, min_count: int = 4, codes_col: str = "diagnosis_code") -> DataFrame:
+    """Whole code lists (order and repeats kept) of fallback-labelled records seen more than min_count times.
+
+    Grouping by the array is a partial aggregate, so a very common list is
+    combined map-side before the shuffle.
+    """
+    others = labelled.where(F.col("diagnosis_label") == FALLBACK_GROUP)
+    return (
+        others.groupBy(F.col(codes_col).alias("diagnosis_code"))
+        .agg(F.count(F.lit(1)).alias("n_records"))
+        .where(F.col("n_records") > min_count)
+    )

@@ -25,27 +25,6 @@ BENIGN_UP_TO = 2
 PENALTIES = {7: 5, 6: 4, 5: 3}
 
 
-def stand_in_scores(dataset: DataFrame, k: int = NUM_CLASSES) -> DataFrame:
-    """Deterministic predictions and probabilities from the MD5 of each record id.
-
-    n = first 8 hex digits of md5(record_id); weight_c = 1 + (n(2c+3) + c^2) mod 23,
-    plus 10 for the true class; probabilities are the normalised weights.
-    """
-    n = F.conv(F.substring(F.md5(F.col("record_id")), 1, 8), 16, 10).cast("bigint")
-    weights = F.array(*[
-        (F.lit(1) + F.pmod(n * (2 * c + 3) + c * c, F.lit(23)) + F.when(F.col("label") == c, 10).otherwise(0)).cast("double")
-        for c in range(k)
-    ])
-    scored = dataset.select("record_id", "label", weights.alias("w"))
-    total = F.aggregate("w", F.lit(0.0), lambda acc, x: acc + x)
-    return scored.select(
-        "record_id",
-        F.col("label").cast("int").alias("label"),
-        argmax(F.col("w")).alias("prediction"),
-        F.transform("w", lambda x: x / total).alias("probability"),
-    )
-
-
 def argmax(arr: Column) -> Column:
     """Index of the first greatest element."""
     return (F.array_position(arr, F.array_max(arr)) - 1).cast("int")

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecglake import session
-from ecglake.operators import beats, features, labels, signals
-from ecglake.schemas import DEFAULT_ROOT, FS, HR_FEATURES
+from ecglake.operators import beats, features, labels, sampling, signals
+from ecglake.schemas import DEFAULT_ROOT, FEATURES, FS, HR_FEATURES
 from ecglake.sources import cohorts as cohort_lists
 from ecglake.sources import dictionary, records
 
@@ -118,6 +118,31 @@ class Archive:
         )
         return session.cut_lineage(joined)
 
+    @cached_property
+    def split(self) -> DataFrame:
+        """(record_id, label, side): the seeded, stratified 80/20 split of the dataset."""
+        return session.cut_lineage(sampling.stratified_split(self.dataset.select("record_id", "label")))
+
+    @cached_property
+    def train_rows(self) -> DataFrame:
+        """Dataset rows on the train side."""
+        return self.dataset.join(self.split.where(F.col("side") == "train").select("record_id"), "record_id", "left_semi")
+
+    @cached_property
+    def test_rows(self) -> DataFrame:
+        """Dataset rows on the test side."""
+        return self.dataset.join(self.split.where(F.col("side") == "test").select("record_id"), "record_id", "left_semi")
+
+    @cached_property
+    def train_medians(self) -> dict:
+        """Exact feature medians over the train side only."""
+        return sampling.medians(self.train_rows, FEATURES)
+
+    @cached_property
+    def imputed_dataset(self) -> DataFrame:
+        """Every dataset row with missing features filled by the train-side medians."""
+        return sampling.fill_medians(self.dataset, self.train_medians)
+
     @cached_property
     def classes(self) -> DataFrame:
         return labels.class_names(self.taxonomy)
