@@ -174,12 +174,19 @@ def fit(
     k: int = NUM_CLASSES,
     **forest_args,
 ) -> PipelineModel:
-    """Fit the pipeline on labelled rows (label in 0..k-1); weights are balanced per class."""
-    bad = train.where((F.col("label") < 0) | (F.col("label") >= k) | F.col("label").isNull()).limit(1).count()
-    if bad:
-        raise ValueError(f"training labels must lie in 0..{k - 1}")
+    """Fit the pipeline on labelled rows (label in 0..k-1); weights are balanced per class.
+
+    The forest rejects labels outside 0..k-1 (the label is declared nominal
+    with k values). The weighted training rows are persisted for the length
+    of the fit, since every stage reads them.
+    """
     rows = sampling.with_class_weights(train) if weighted else train
-    return pipeline(features, scaling, weighted=weighted, **forest_args).fit(with_label_metadata(rows, k))
+    cols = ["label", *features] + (["weight"] if weighted else [])
+    rows = with_label_metadata(rows.select(*[c for c in cols if c in rows.columns]), k).persist()
+    try:
+        return pipeline(features, scaling, weighted=weighted, **forest_args).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def probabilities(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("record_id", "label")) -> DataFrame:

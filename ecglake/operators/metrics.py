@@ -189,11 +189,11 @@ def critical_error_rate(scored: DataFrame) -> DataFrame:
     )
 
 
-def class_scores(scored: DataFrame, k: int = NUM_CLASSES) -> DataFrame:
-    """One row per record and class: (record_id, class, positive, score)."""
+def class_scores(scored: DataFrame, k: int = NUM_CLASSES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per record and class: (keep..., record_id, class, positive, score)."""
     return scored.select(
-        "record_id", "label", F.posexplode(F.slice("probability", 1, k)).alias("cls", "score")
-    ).select("record_id", F.col("cls").cast("int").alias("class"),
+        *keep, "record_id", "label", F.posexplode(F.slice("probability", 1, k)).alias("cls", "score")
+    ).select(*keep, "record_id", F.col("cls").cast("int").alias("class"),
              (F.col("label") == F.col("cls")).alias("positive"), "score")
 
 

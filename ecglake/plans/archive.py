@@ -36,16 +36,22 @@ def tune_session(spark: SparkSession) -> None:
 class Archive:
     """Derived tables of one archive folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, root: str = DEFAULT_ROOT, taxonomy: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, folder: str, root: str = DEFAULT_ROOT, taxonomy: DataFrame | None = None,
+                 tables: dict[str, DataFrame] | None = None):
         tune_session(spark)
         self.spark = spark
         self.folder = folder
         self.root = root
-        self.headers = session.read_table(spark, folder, "ecg_headers")
-        self.signals = session.read_table(spark, folder, "ecg_signals")
-        self.cohorts = session.read_table(spark, folder, "cohorts")
-        self.condition_names = session.read_table(spark, folder, "condition_names")
-        self.taxonomy = taxonomy if taxonomy is not None else session.read_table(spark, folder, "severity_taxonomy")
+        given = tables or {}
+
+        def table(name: str) -> DataFrame:
+            return given[name] if name in given else session.read_table(spark, folder, name)
+
+        self.headers = table("ecg_headers")
+        self.signals = table("ecg_signals")
+        self.cohorts = table("cohorts")
+        self.condition_names = table("condition_names")
+        self.taxonomy = taxonomy if taxonomy is not None else table("severity_taxonomy")
 
     @cached_property
     def scan(self) -> DataFrame:

@@ -103,7 +103,7 @@ def grouped_metrics(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     g = tuple(groups)
     acc = scored.groupBy(*g).agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
     macro = metrics.macro_scores(scored, groups=g)
-    auc = metrics.macro_auc(metrics.roc_curves(metrics.class_scores(scored), g), g)
+    auc = metrics.macro_auc(metrics.roc_curves(metrics.class_scores(scored, keep=g), g), g)
     wide = acc.join(macro, list(g)).join(auc, list(g), "left")
     names = ["accuracy", "macro_precision", "macro_recall", "macro_f1", "balanced_accuracy", "clinical_score", "roc_auc_ovr"]
     return wide.unpivot(list(g), names, "metric", "value")

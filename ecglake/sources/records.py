@@ -142,7 +142,13 @@ def mat_columns(content: Column) -> Column:
 
 
 def signal_files(signals: DataFrame) -> DataFrame:
-    """Per waveform file: its path and usable column count (null when unusable)."""
+    """Per waveform file: its path and usable column count (null when unusable).
+
+    A file listing that already carries the decoded `n_samples` (and no
+    content) is taken as it is.
+    """
+    if "content" not in signals.columns and "n_samples" in signals.columns:
+        return signals.select(F.col("path").alias("signal_path"), F.col("n_samples").cast("int"))
     return signals.select(F.col("path").alias("signal_path"), mat_columns(F.col("content")).alias("n_samples"))
 
 

@@ -1,7 +1,16 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, over the archive tables as views."""
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+The SQL files live beside the code they describe; tables are visible as views
+under their own names.
+"""
 
 from __future__ import annotations
 
+from pathlib import Path
+
+PACKAGE = Path(__file__).resolve().parent.parent
+
 
-def queries() -> dict[str, str]:
-    return {}
+def read(relative: str) -> str:
+    """The text of one SQL file of the package, e.g. 'sources/scan_records.sql'."""
+    return (PACKAGE / relative).read_text()
