@@ -39,29 +39,33 @@ def decode_matrix(content: bytes) -> np.ndarray:
     return flat.reshape(n, MAT_ROWS).T
 
 
-def decode_waveforms(batches: Iterator[pa.RecordBatch], leads: Sequence[str] = LEADS) -> Iterator[pa.RecordBatch]:
-    """(record_id, content) to one row per record and lead with raw int16 samples."""
+def decode_waveforms(batches: Iterator[pa.RecordBatch], leads: Sequence[str] = LEADS,
+                     keep: Sequence[str] = ()) -> Iterator[pa.RecordBatch]:
+    """(record_id, keep..., content) to one row per record and lead with raw int16 samples."""
     wanted = [(LEADS.index(name), name) for name in leads]
     for batch in batches:
         ids = batch.column("record_id").to_pylist()
         contents = batch.column("content").to_pylist()
-        out_ids, out_leads, out_n, out_samples = [], [], [], []
-        for rid, content in zip(ids, contents):
+        out_ids, out_leads, out_n, out_samples, source = [], [], [], [], []
+        for i, (rid, content) in enumerate(zip(ids, contents)):
             matrix = decode_matrix(content)
             for row, name in wanted:
                 out_ids.append(rid)
                 out_leads.append(name)
                 out_n.append(matrix.shape[1])
                 out_samples.append(np.ascontiguousarray(matrix[row]))
+                source.append(i)
+        taken = pa.array(source, pa.int64())
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(out_ids, pa.string()),
                 pa.array(out_leads, pa.string()),
+                *[batch.column(k).take(taken) for k in keep],
                 pa.array(np.full(len(out_ids), FS, dtype=np.int32), pa.int32()),
                 pa.array(np.array(out_n, dtype=np.int32), pa.int32()),
                 _list_array(out_samples, pa.int16()),
             ],
-            names=["record_id", "lead", "fs", "n_samples", "samples"],
+            names=["record_id", "lead", *keep, "fs", "n_samples", "samples"],
         )
 
 
@@ -94,13 +98,15 @@ def transform_leads(values: pa.ListArray, steps: Sequence[str], fs: float = FS)
     return out
 
 
-def filter_leads(batches: Iterator[pa.RecordBatch], steps: Sequence[str], source: str = "samples") -> Iterator[pa.RecordBatch]:
-    """(record_id, lead, <source>) to (record_id, lead, values) after the steps."""
+def filter_leads(batches: Iterator[pa.RecordBatch], steps: Sequence[str], source: str = "samples",
+                 keep: Sequence[str] = ()) -> Iterator[pa.RecordBatch]:
+    """(record_id, lead, keep..., <source>) to (record_id, lead, keep..., values) after the steps."""
     for batch in batches:
         cleaned = transform_leads(batch.column(source), steps)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("record_id"), batch.column("lead"), _list_array(cleaned, pa.float64())],
-            names=["record_id", "lead", "values"],
+            [batch.column("record_id"), batch.column("lead"), *[batch.column(k) for k in keep],
+             _list_array(cleaned, pa.float64())],
+            names=["record_id", "lead", *keep, "values"],
         )
 
 

@@ -21,83 +21,83 @@ from ecglake.sources import cohorts as cohort_lists
 
 def scan_records(spark: SparkSession, folder: str) -> DataFrame:
     """Scannable headers paired with waveform files; one chosen header per record id."""
-    return Archive(spark, folder).scan
+    return Archive.open(spark, folder).scan
 
 
 def header_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Age, sex, diagnosis codes and recording time from each chosen header."""
-    return Archive(spark, folder).metadata
+    return Archive.open(spark, folder).metadata
 
 
 def ingest_waveforms(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve named leads of raw int16 samples per usable record."""
-    return Archive(spark, folder).waveforms
+    return Archive.open(spark, folder).waveforms
 
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every scannable header that ingest skips, with the first reason that applies."""
-    a = Archive(spark, folder)
+    a = Archive.open(spark, folder)
     return a.outcome.where(F.col("status") != "stored").select("record_id", "header_path", F.col("status").alias("reason"))
 
 
 def code_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """One display name per diagnosis code."""
-    return Archive(spark, folder).code_names
+    return Archive.open(spark, folder).code_names
 
 
 def diagnosis_names(spark: SparkSession, folder: str) -> DataFrame:
     """Diagnosis names per record, in code order; null when any code has no name."""
-    return Archive(spark, folder).diagnosis_names
+    return Archive.open(spark, folder).diagnosis_names
 
 
 # Signals -----------------------------------------------------------------------
 
 def select_lead(spark: SparkSession, folder: str, lead: str = "II") -> DataFrame:
     """One named lead of every ingested record."""
-    return signals.select_lead(Archive(spark, folder).lead(lead), lead)
+    return signals.select_lead(Archive.open(spark, folder).lead(lead), lead)
 
 
 def detrend(spark: SparkSession, folder: str) -> DataFrame:
-    return signals.detrend(Archive(spark, folder).waveforms)
+    return signals.detrend(Archive.open(spark, folder).waveforms)
 
 
 def highpass(spark: SparkSession, folder: str) -> DataFrame:
-    return signals.highpass(Archive(spark, folder).waveforms)
+    return signals.highpass(Archive.open(spark, folder).waveforms)
 
 
 def lowpass(spark: SparkSession, folder: str) -> DataFrame:
-    return signals.lowpass(Archive(spark, folder).waveforms)
+    return signals.lowpass(Archive.open(spark, folder).waveforms)
 
 
 def notch(spark: SparkSession, folder: str) -> DataFrame:
-    return signals.notch(Archive(spark, folder).waveforms)
+    return signals.notch(Archive.open(spark, folder).waveforms)
 
 
 def clean_signals(spark: SparkSession, folder: str) -> DataFrame:
-    return Archive(spark, folder).cleaned
+    return Archive.open(spark, folder).cleaned
 
 
 def power_spectrum(spark: SparkSession, folder: str) -> DataFrame:
-    return signals.power_spectrum(Archive(spark, folder).waveforms)
+    return signals.power_spectrum(Archive.open(spark, folder).waveforms)
 
 
 def detect_r_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """R-peak positions of each record's cleaned lead II."""
-    return signals.peak_rows(Archive(spark, folder).peaks)
+    return signals.peak_rows(Archive.open(spark, folder).peaks)
 
 
 def raw_filtered_pair(spark: SparkSession, folder: str) -> DataFrame:
-    return signals.raw_and_clean(Archive(spark, folder).waveforms)
+    return signals.raw_and_clean(Archive.open(spark, folder).waveforms)
 
 
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
-    a = Archive(spark, folder)
+    a = Archive.open(spark, folder)
     return signals.quality_sample(a.waveforms, a.stored_ids)
 
 
 def record_lookup(spark: SparkSession, folder: str, record_id: str | None = None) -> DataFrame:
     """Cleaned leads of one record with its metadata; default the least ingested id."""
-    a = Archive(spark, folder)
+    a = Archive.open(spark, folder)
     ids = a.stored_ids.select("record_id")
     key = F.lit(record_id) if record_id is not None else ids.agg(F.min("record_id")).first()[0]
     wanted = a.stored_ids.where(F.col("record_id") == key).select("record_id")
@@ -108,45 +108,45 @@ def record_lookup(spark: SparkSession, folder: str, record_id: str | None = None
 
 
 def limit_records(spark: SparkSession, folder: str, n: int | None = 100) -> DataFrame:
-    return signals.limit_records(Archive(spark, folder).stored_ids, n)
+    return signals.limit_records(Archive.open(spark, folder).stored_ids, n)
 
 
 # Beats and features ------------------------------------------------------------
 
 def rr_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    return beats.rr_intervals(Archive(spark, folder).peaks)
+    return beats.rr_intervals(Archive.open(spark, folder).peaks)
 
 
 def valid_peaks(spark: SparkSession, folder: str) -> DataFrame:
-    return beats.valid_peaks(Archive(spark, folder).peaks)
+    return beats.valid_peaks(Archive.open(spark, folder).peaks)
 
 
 def instant_heart_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return beats.instant_heart_rate(Archive(spark, folder).peaks)
+    return beats.instant_heart_rate(Archive.open(spark, folder).peaks)
 
 
 def heart_rate_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return Archive(spark, folder).heart_rate
+    return Archive.open(spark, folder).heart_rate
 
 
 def feature_table(spark: SparkSession, folder: str, families=features.FAMILIES) -> DataFrame:
-    a = Archive(spark, folder)
+    a = Archive.open(spark, folder)
     return features.feature_table(a.heart_rate, a.metadata, families)
 
 
 def attach_features(spark: SparkSession, folder: str) -> DataFrame:
-    a = Archive(spark, folder)
+    a = Archive.open(spark, folder)
     return features.attach_features(a.metadata, a.heart_rate)
 
 
 def prepare_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Every patient with heart-rate features, age, diagnosis group and class index."""
-    return Archive(spark, folder).dataset
+    return Archive.open(spark, folder).dataset
 
 
 def heart_rate_profile_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Record counts and average rate features of each diagnosis group, all groups listed."""
-    a = Archive(spark, folder)
+    a = Archive.open(spark, folder)
     per = a.dataset.groupBy("diagnosis_label").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count("mean_hr").alias("n_with_hr"),
@@ -165,86 +165,86 @@ def heart_rate_profile_by_class(spark: SparkSession, folder: str) -> DataFrame:
 # Labels, ages and cohorts ------------------------------------------------------
 
 def severity_label(spark: SparkSession, folder: str) -> DataFrame:
-    return Archive(spark, folder).labelled.select("record_id", "diagnosis_label", "label")
+    return Archive.open(spark, folder).labelled.select("record_id", "diagnosis_label", "label")
 
 
 def encode_labels(spark: SparkSession, folder: str) -> DataFrame:
-    a = Archive(spark, folder)
+    a = Archive.open(spark, folder)
     return labels.encode_labels(a.labelled.select("record_id", "diagnosis_label"), a.taxonomy)
 
 
 def coerce_age(spark: SparkSession, folder: str) -> DataFrame:
-    return Archive(spark, folder).ages
+    return Archive.open(spark, folder).ages
 
 
 def age_split(spark: SparkSession, folder: str) -> DataFrame:
-    return features.age_split(Archive(spark, folder).ages)
+    return features.age_split(Archive.open(spark, folder).ages)
 
 
 def age_bands(spark: SparkSession, folder: str) -> DataFrame:
-    return features.age_bands(Archive(spark, folder).ages)
+    return features.age_bands(Archive.open(spark, folder).ages)
 
 
 def cohort_filter(spark: SparkSession, folder: str, cohort: str | None = "development") -> DataFrame:
-    return Archive(spark, folder).cohort(cohort).select("record_id", "listed_at")
+    return Archive.open(spark, folder).cohort(cohort).select("record_id", "listed_at")
 
 
 def cohort_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    a = Archive(spark, folder)
+    a = Archive.open(spark, folder)
     return cohort_lists.cohort_overlap(a.cohorts, a.stored_ids)
 
 
 
 def unclassified_code_sets(spark: SparkSession, folder: str, min_count: int = 4) -> DataFrame:
     """Whole code lists of records labelled Others, kept when seen more than min_count times."""
-    a = Archive(spark, folder)
+    a = Archive.open(spark, folder)
     return labels.unclassified_code_sets(a.labelled, min_count)
 
 
 # Cohort profiles ----------------------------------------------------------------
 
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    a = Archive(spark, folder)
+    a = Archive.open(spark, folder)
     return profile.class_distribution(a.dataset, a.classes)
 
 
 def missing_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.missing_summary(Archive(spark, folder).dataset)
+    return profile.missing_summary(Archive.open(spark, folder).dataset)
 
 
 def missing_by_class(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.missing_by_class(Archive(spark, folder).dataset)
+    return profile.missing_by_class(Archive.open(spark, folder).dataset)
 
 
 def feature_skewness(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.feature_skewness(Archive(spark, folder).dataset)
+    return profile.feature_skewness(Archive.open(spark, folder).dataset)
 
 
 def class_density(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.class_density(Archive(spark, folder).dataset)
+    return profile.class_density(Archive.open(spark, folder).dataset)
 
 
 def feature_medians(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.feature_medians(Archive(spark, folder).dataset)
+    return profile.feature_medians(Archive.open(spark, folder).dataset)
 
 
 def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.approx_feature_quantiles(Archive(spark, folder).dataset)
+    return profile.approx_feature_quantiles(Archive.open(spark, folder).dataset)
 
 
 def feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.feature_correlation(Archive(spark, folder).dataset)
+    return profile.feature_correlation(Archive.open(spark, folder).dataset)
 
 
 def box_statistics(spark: SparkSession, folder: str, by_age_group: bool = True) -> DataFrame:
     """Box statistics by diagnosis group and age group, with age filled as imputation fills it."""
-    a = Archive(spark, folder)
+    a = Archive.open(spark, folder)
     return profile.box_statistics(a.imputed_dataset, features.age_split(a.ages) if by_age_group else None)
 
 
 def align_features(spark: SparkSession, folder: str) -> DataFrame:
     """The heart-rate-only feature table projected onto the model's six features."""
-    a = Archive(spark, folder)
+    a = Archive.open(spark, folder)
     return features.align_features(features.feature_table(a.heart_rate, a.metadata, ("hr_metrics",)))
 
 
@@ -252,51 +252,51 @@ def align_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded 80/20 split of the labelled dataset, stratified by class."""
-    return Archive(spark, folder).split.select("record_id", F.col("label").cast("int"), "side")
+    return Archive.open(spark, folder).split.select("record_id", F.col("label").cast("int"), "side")
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Five class-stratified folds over the train side."""
-    return training.Modeling(spark, folder).folds.select("record_id", F.col("label").cast("int"), "fold")
+    return training.Modeling.open(spark, folder).folds.select("record_id", F.col("label").cast("int"), "fold")
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced class weights over the train side."""
-    return sampling.class_weights(Archive(spark, folder).train_rows)
+    return sampling.class_weights(Archive.open(spark, folder).train_rows)
 
 
 def bootstrap_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty seeded bootstrap replicates of the train side."""
-    return training.Modeling(spark, folder).bootstrap_sample()
+    return training.Modeling.open(spark, folder).bootstrap_sample()
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
     """Dataset features with gaps filled by train-side medians."""
-    return training.Modeling(spark, folder).imputed()
+    return training.Modeling.open(spark, folder).imputed()
 
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Imputed features z-scored with train-side population statistics."""
-    return training.Modeling(spark, folder).scaled()
+    return training.Modeling.open(spark, folder).scaled()
 
 
 # Model ---------------------------------------------------------------------------
 
 def train_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the default pipeline on the train side, save it, and return its feature importances."""
-    m = training.Modeling(spark, folder)
+    m = training.Modeling.open(spark, folder)
     m.save(m.model, session.new_work_dir(spark, "model"), {"n_estimators": 100, "max_depth": None})
     return m.feature_importance()
 
 
 def predict(spark: SparkSession, folder: str) -> DataFrame:
     """Class and probabilities of the test side from the default pipeline."""
-    return training.Modeling(spark, folder).predict()
+    return training.Modeling.open(spark, folder).predict()
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Save the fitted pipeline with its side tables, load it in a new session and compare scores."""
-    m = training.Modeling(spark, folder)
+    m = training.Modeling.open(spark, folder)
     path = m.save(m.model, session.new_work_dir(spark, "model"))
     before = m.predict().select("record_id", F.col("prediction").alias("p0"), F.col("probability").alias("q0"))
     other = spark.newSession()
@@ -310,7 +310,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold train and test scores of the default forest."""
-    return training.Modeling(spark, folder).cross_validate()
+    return training.Modeling.open(spark, folder).cross_validate()
 
 
 def cv_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,7 +319,7 @@ def cv_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold scores of every tuning candidate; the best is refitted and saved."""
-    m = training.Modeling(spark, folder)
+    m = training.Modeling.open(spark, folder)
     grid = session.cut_lineage(m.grid_search())
     best = m.best
     m.save(m.refit_best(), session.new_work_dir(spark, "tuned-model"), best)
@@ -327,16 +327,16 @@ def grid_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def param_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return training.param_performance(training.Modeling(spark, folder).grid_search())
+    return training.param_performance(training.Modeling.open(spark, folder).grid_search())
 
 
 def best_candidate(spark: SparkSession, folder: str) -> DataFrame:
-    return training.best_candidate(training.Modeling(spark, folder).grid_search())
+    return training.best_candidate(training.Modeling.open(spark, folder).grid_search())
 
 
 def bootstrap_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Impurity importances of one unweighted forest per bootstrap replicate, tuned settings."""
-    return training.Modeling(spark, folder).bootstrap_importance()
+    return training.Modeling.open(spark, folder).bootstrap_importance()
 
 
 def importance_stability(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,17 +348,17 @@ def rank_stability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
-    return training.Modeling(spark, folder).pca_projection()
+    return training.Modeling.open(spark, folder).pca_projection()
 
 
 def pca_loadings(spark: SparkSession, folder: str) -> DataFrame:
-    return training.Modeling(spark, folder).pca_loadings()
+    return training.Modeling.open(spark, folder).pca_loadings()
 
 
 def decision_grid(spark: SparkSession, folder: str) -> DataFrame:
-    return training.Modeling(spark, folder).decision_grid()
+    return training.Modeling.open(spark, folder).decision_grid()
 
 
 def shap_values(spark: SparkSession, folder: str) -> DataFrame:
     """Exact interventional Shapley values of the test side against a 100-row train background."""
-    return training.Modeling(spark, folder).shap_values()
+    return training.Modeling.open(spark, folder).shap_values()

@@ -136,15 +136,15 @@ def shap_values(model: PipelineModel, records: DataFrame, background: DataFrame,
     value = scored.select("record_id", "mask", F.posexplode(F.slice("p", 1, k)).alias("label", "p")).groupBy(
         "record_id", "mask", "label").agg(F.avg("p").alias("v"))
     # Pair every coalition without feature i with the same coalition plus i.
-    feats = F.broadcast(spark.createDataFrame([(i, f) for i, f in enumerate(features)], "bit int, feature string"))
-    without = value.crossJoin(feats).where((F.col("mask").bitwiseAND(F.lit(1) << F.col("bit"))) == 0)
+    feats = F.broadcast(spark.createDataFrame([(1 << i, f) for i, f in enumerate(features)], "bit int, feature string"))
+    without = value.crossJoin(feats).where(F.col("mask").bitwiseAND(F.col("bit")) == 0)
     size = F.bit_count(F.col("mask"))
     weights = F.array(*[F.lit(shapley_weight(s, m)) for s in range(m)])
     with_i = value.select("record_id", F.col("mask").alias("mask_i"), "label", F.col("v").alias("v_i"))
     pairs = without.join(
         with_i,
         (without["record_id"] == with_i["record_id"]) & (without["label"] == with_i["label"])
-        & (with_i["mask_i"] == (without["mask"].bitwiseOR(F.lit(1) << without["bit"]))),
+        & (with_i["mask_i"] == without["mask"].bitwiseOR(without["bit"])),
     )
     contrib = pairs.select(
         without["record_id"], without["label"], "feature",

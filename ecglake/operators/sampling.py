@@ -70,11 +70,23 @@ def stratified_split(df: DataFrame, share: float = TEST_SHARE, seed: int = SEED,
 
 
 def stratified_folds(df: DataFrame, k: int = FOLDS, seed: int = SEED, label: str = "label") -> DataFrame:
-    """df plus `fold` in 0..k-1: rows of a class are dealt round-robin in seeded-hash order."""
+    """df plus `fold` in 0..k-1: rows are dealt round-robin in seeded-hash order within each class.
+
+    Each class starts dealing where the previous class (in class order) stopped,
+    so fold sizes differ by at most one within every class and overall.
+    """
+    counts = _class_counts(df, label)
+    start, offset = {}, 0
+    for c in sorted(counts, key=lambda x: (x is None, x)):
+        start[c] = offset % k
+        offset += counts[c]
+    first = F.lit(0)
+    for c, o in start.items():
+        first = F.when(F.col(label).eqNullSafe(F.lit(c)), F.lit(o)).otherwise(first)
     ranked = ordinal_within(
         df.withColumn("_h", seeded_hash(seed + 1, "record_id")), [label], ["_h", "record_id"], "_rank"
     )
-    return ranked.withColumn("fold", ((F.col("_rank") - 1) % k).cast("int")).drop("_h", "_rank")
+    return ranked.withColumn("fold", ((F.col("_rank") - 1 + first) % k).cast("int")).drop("_h", "_rank")
 
 
 def bootstrap_sample(df: DataFrame, replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:

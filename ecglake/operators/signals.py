@@ -39,10 +39,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def decode_waveforms(files: DataFrame, leads: Sequence[str] = LEADS) -> DataFrame:
-    """(record_id, content) of usable MAT files to (record_id, lead, fs, n_samples, samples)."""
-    return spread(files.select("record_id", "content")).mapInArrow(
-        partial(kernels.decode_waveforms, leads=tuple(leads)), WAVEFORM_SCHEMA
+def decode_waveforms(files: DataFrame, leads: Sequence[str] = LEADS, keep: Sequence[str] = ()) -> DataFrame:
+    """(record_id, keep..., content) of usable MAT files to (record_id, lead, keep..., fs, n_samples, samples)."""
+    schema = T.StructType(WAVEFORM_SCHEMA.fields[:2] + [files.schema[k] for k in keep] + WAVEFORM_SCHEMA.fields[2:])
+    return spread(files.select("record_id", *keep, "content")).mapInArrow(
+        partial(kernels.decode_waveforms, leads=tuple(leads), keep=tuple(keep)), schema
     )
 
 
@@ -51,10 +52,14 @@ def select_lead(waveforms: DataFrame, lead: str = "II") -> DataFrame:
     return waveforms.where(F.col("lead") == lead).select("record_id", "lead", "samples")
 
 
-def apply_filters(waveforms: DataFrame, steps: Sequence[str] = CLEAN_CHAIN, source: str = "samples") -> DataFrame:
-    """Run the filter steps on every lead: (record_id, lead, values array<double>)."""
-    return waveforms.select("record_id", "lead", source).mapInArrow(
-        partial(kernels.filter_leads, steps=tuple(steps), source=source), VALUES_SCHEMA
+def apply_filters(waveforms: DataFrame, steps: Sequence[str] = CLEAN_CHAIN, source: str = "samples",
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """Run the filter steps on every lead: (record_id, lead, keep..., values array<double>)."""
+    schema = T.StructType(
+        VALUES_SCHEMA.fields[:2] + [waveforms.schema[k] for k in keep] + VALUES_SCHEMA.fields[2:]
+    )
+    return waveforms.select("record_id", "lead", *keep, source).mapInArrow(
+        partial(kernels.filter_leads, steps=tuple(steps), source=source, keep=tuple(keep)), schema
     )
 
 
@@ -74,9 +79,9 @@ def notch(waveforms: DataFrame) -> DataFrame:
     return apply_filters(waveforms, ("notch",))
 
 
-def clean_signals(waveforms: DataFrame) -> DataFrame:
-    """Detrend, high-pass, low-pass and notch, in that order, on all leads."""
-    return apply_filters(waveforms, CLEAN_CHAIN)
+def clean_signals(waveforms: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Detrend, high-pass, low-pass and notch, in that order, on all leads (keep columns pass through)."""
+    return apply_filters(waveforms, CLEAN_CHAIN, keep=keep)
 
 
 def _pair_kernel(batches, steps):

@@ -33,8 +33,37 @@ def tune_session(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_OPEN: dict = {}
+
+
+def forget(spark: SparkSession | None = None) -> None:
+    """Drop the shared derived tables of every archive opened in this process (or in one session)."""
+    for key in [k for k in _OPEN if spark is None or k[0] == id(spark)]:
+        del _OPEN[key]
+
+
 class Archive:
-    """Derived tables of one archive folder."""
+    """Derived tables of one archive folder.
+
+    `Archive.open` shares one instance per (session, folder, root), so the
+    jobs of a session reuse the dataset, split and models they materialise;
+    the archive's tables are treated as unchanging while it is open.
+    """
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, root: str = DEFAULT_ROOT) -> "Archive":
+        key = (id(spark), folder, root, "archive")
+        if key not in _OPEN:
+            _OPEN[key] = cls(spark, folder, root)
+        return _OPEN[key]
+
+    @staticmethod
+    def shared(spark: SparkSession, folder: str, name: str, make):
+        """A per-session object for this folder, made once by make()."""
+        key = (id(spark), folder, DEFAULT_ROOT, name)
+        if key not in _OPEN:
+            _OPEN[key] = make()
+        return _OPEN[key]
 
     def __init__(self, spark: SparkSession, folder: str, root: str = DEFAULT_ROOT, taxonomy: DataFrame | None = None,
                  tables: dict[str, DataFrame] | None = None):
@@ -71,10 +100,15 @@ class Archive:
 
     @cached_property
     def usable_files(self) -> DataFrame:
-        """(record_id, content) of ingested records; the key side is broadcast when small."""
-        keys = session.broadcast_if_small(
-            self.outcome.where(F.col("status") == "stored").select("record_id", "signal_path")
-        )
+        """(record_id, content) of ingested records.
+
+        Filtered narrowly on the waveform table against small exception tables
+        when they fit in a broadcast; otherwise joined with the stored keys.
+        """
+        narrow = records.stored_waveform_files(self.scan, self.signals, self.root)
+        if narrow is not None:
+            return narrow
+        keys = self.outcome.where(F.col("status") == "stored").select("record_id", "signal_path")
         content = self.signals.select(F.col("path").alias("signal_path"), "content")
         return content.join(keys, "signal_path").select("record_id", "content")
 

@@ -75,7 +75,7 @@ def write_evaluation(scored: DataFrame, out: str, grid: DataFrame | None = None)
 
 def train_model(spark: SparkSession, folder: str, feature_list: Sequence[str] = FEATURES) -> DataFrame:
     """Prepare, split, fit on the train side, save; every record with side and test-side scores."""
-    m = training.Modeling(spark, folder)
+    m = training.Modeling.open(spark, folder)
     labels.validate_taxonomy(m.a.taxonomy)
     model = forest.fit(m.a.train_rows, feature_list)
     m.save(model, session.new_work_dir(spark, "model"), {"n_estimators": forest.N_ESTIMATORS}, feature_list)
@@ -86,10 +86,11 @@ def train_model(spark: SparkSession, folder: str, feature_list: Sequence[str] =
 
 def evaluate_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on development records, score validation records, and report and store every metric."""
-    dev = with_dataset(Archive(spark, folder), cohort_dataset(Archive(spark, folder), "development"))
+    base = Archive.open(spark, folder)
+    dev = with_dataset(Archive(spark, folder), cohort_dataset(base, "development"))
     m = training.Modeling(spark, folder, dev)
     labels.validate_taxonomy(dev.taxonomy)
-    val = cohort_dataset(Archive(spark, folder), "validation")
+    val = cohort_dataset(base, "validation")
     scored = session.cut_lineage(forest.probabilities(m.model, val))
     out = session.new_work_dir(spark, "evaluation")
     write_evaluation(scored, out, m.decision_grid())
@@ -110,25 +111,26 @@ def score_cohort(model: PipelineModel, rows: DataFrame, background: DataFrame, c
 
 def score_records(spark: SparkSession, folder: str, cohort: str = "review") -> DataFrame:
     """Score a cohort's records with ingested signals using the trained model."""
-    m = training.Modeling(spark, folder)
+    m = training.Modeling.open(spark, folder)
     ids = cohort_lists.cohort_members(m.a.cohorts, cohort).select("record_id")
     rows = features.feature_table(m.a.heart_rate, m.a.metadata).join(ids, "record_id", "left_semi")
     rows = features.align_features(rows, FEATURES)
     return score_cohort(m.model, rows, m.background(), m.a.classes)
 
 
-def summary_of(m: training.Modeling, settings: dict) -> DataFrame:
-    """model_summary rows for tuned settings: bootstrap stability and cross-validation of those settings."""
-    importance = session.cut_lineage(m.bootstrap_importance(settings))
-    cv = session.cut_lineage(m.cross_validate(settings))
+def summary_of(m: training.Modeling) -> DataFrame:
+    """model_summary rows for the tuned settings: bootstrap stability and cross-validation of those settings."""
+    settings = m.best
+    importance = m.bootstrap_importance()
+    cv = m.tuned_cv
     shown = {k: settings[k] for k in ("n_estimators", "max_depth", "min_samples_split", "class_weight")}
     return training.model_summary(m.spark, shown, FEATURES, training.importance_stability(importance), cv)
 
 
 def model_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Settings of the tuned forest, ranked importances and cross-validation mean ± std."""
-    m = training.Modeling(spark, folder)
-    return summary_of(m, m.best)
+    m = training.Modeling.open(spark, folder)
+    return summary_of(m)
 
 
 def develop(spark: SparkSession, folder: str, base: str | None = None) -> tuple[str, str, DataFrame]:
@@ -148,7 +150,7 @@ def develop(spark: SparkSession, folder: str, base: str | None = None) -> tuple[
     m.grid_search().write.parquet(f"{out}/grid_search")
     best = m.best
     model = m.refit_best()
-    summary = session.cut_lineage(summary_of(m, best))
+    summary = session.cut_lineage(summary_of(m))
     scored = forest.probabilities(model, dev.test_rows)
     write_evaluation(scored, f"{out}/test", None)
     path = f"{out}/model"

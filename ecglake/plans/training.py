@@ -18,6 +18,7 @@ from datetime import datetime, timezone
 from functools import cached_property, reduce
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +67,69 @@ def _fit_args(settings: dict) -> dict:
     }
 
 
+ROWS_PER_PARTITION = 1_000_000
+
+
+def partitions_for(rows: int) -> int:
+    """Partitions for a training table of `rows` feature rows (about 1M narrow rows each)."""
+    return max(1, -(-rows // ROWS_PER_PARTITION))
+
+
+def fold_models(rows: DataFrame, features: Sequence[str], scaling: bool, weighted: bool):
+    """Per training fold: its preprocessing stages and its ready training table.
+
+    Every row is copied once into each fold it trains (all folds but its own);
+    medians, scaling statistics and class weights of all folds then come from
+    one grouped pass each, and the assembled training table is persisted to
+    the checkpoint folder once for every fit to read.
+    Returns (folds, {fold: [imputer, scaler?, assembler]}, training table, partitions).
+    """
+    spark = rows.sparkSession
+    folds = sorted(r[0] for r in rows.select("fold").distinct().collect())
+    ids = F.broadcast(spark.createDataFrame([(f,) for f in folds], "train_fold int"))
+    expanded = rows.select("record_id", "label", "fold", *features).crossJoin(ids).where(F.col("fold") != F.col("train_fold"))
+    med = {r["train_fold"]: r for r in expanded.groupBy("train_fold").agg(
+        *[F.median(f).alias(f) for f in features]).collect()}
+    fills = {t: [float("nan") if med.get(t) is None or med[t][c] is None else med[t][c] for c in features] for t in folds}
+    imputers = {t: forest.MedianImputerModel(inputCols=list(features), values=fills[t]) for t in folds}
+    fill_table = F.broadcast(spark.createDataFrame(
+        [(t, *[None if v != v else v for v in fills[t]]) for t in folds],
+        ", ".join(["train_fold int"] + [f"_m_{c} double" for c in features])))
+    imputed = expanded.join(fill_table, "train_fold").select(
+        "train_fold", "record_id", "label", *[F.coalesce(F.col(c), F.col(f"_m_{c}")).alias(c) for c in features])
+    stages = {t: [imputers[t]] for t in folds}
+    if scaling:
+        st = {r["train_fold"]: r for r in imputed.groupBy("train_fold").agg(
+            *[x for c in features for x in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))]).collect()}
+        nan = float("nan")
+        for t in folds:
+            stages[t].append(forest.PopulationScalerModel(
+                inputCols=list(features),
+                values=[nan if st.get(t) is None or st[t][f"m_{c}"] is None else st[t][f"m_{c}"] for c in features],
+                spreads=[nan if st.get(t) is None or st[t][f"s_{c}"] is None else st[t][f"s_{c}"] for c in features]))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
+    for t in folds:
+        stages[t].append(assembler)
+    parts = []
+    for t in folds:
+        part = imputed.where(F.col("train_fold") == t)
+        for stage in stages[t][1:-1]:
+            part = stage.transform(part)
+        parts.append(part)
+    table = reduce(DataFrame.unionByName, parts)
+    if weighted:
+        counts = table.groupBy("train_fold", "label").agg(F.count(F.lit(1)).alias("_n"))
+        tot = counts.groupBy("train_fold").agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_k"))
+        w = counts.join(tot, "train_fold").select(
+            "train_fold", "label", (F.col("_rows") / (F.col("_k") * F.col("_n"))).alias("weight"))
+        table = table.join(F.broadcast(w), ["train_fold", "label"])
+    table = forest.with_label_metadata(assembler.transform(table).select(
+        "train_fold", "label", "features", *(["weight"] if weighted else [])))
+    table = session.cut_lineage(table)
+    n = table.groupBy("train_fold").count().agg(F.max("count")).first()[0] or 0
+    return folds, stages, table, partitions_for(n)
+
+
 def fold_scores(
     rows: DataFrame,
     settings_list: Sequence[dict],
@@ -77,15 +141,17 @@ def fold_scores(
     """Scored rows (setting, fold, side, record_id, label, prediction, probability) of every fold fit.
 
     rows carry record_id, the features, label and fold. Each (setting, fold)
-    fit sees only the other folds; its model scores every row, tagged train or
-    test by fold.
+    fit sees only the other folds, with preprocessing learned on them; its
+    model scores every row, tagged train or test by fold. Forest fits run
+    concurrently from a thread pool.
     """
-    folds = sorted(r[0] for r in rows.select("fold").distinct().collect())
+    folds, stages, table, parts = fold_models(rows, features, scaling, weighted)
     jobs = [(s, f) for s in range(len(settings_list)) for f in folds]
 
     def run(job):
         s, f = job
-        model = forest.fit(rows.where(F.col("fold") != f), features, scaling, weighted, **_fit_args(settings_list[s]))
+        rf = forest.forest(n_features=len(features), weighted=weighted, **_fit_args(settings_list[s]))
+        model = PipelineModel(stages=[*stages[f], rf.fit(table.where(F.col("train_fold") == f).coalesce(parts))])
         scored = forest.probabilities(model, rows, ("record_id", "label", "fold"))
         return scored.select(
             F.lit(s).alias("setting"), F.lit(f).alias("fold"),
@@ -94,8 +160,8 @@ def fold_scores(
         )
 
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(jobs)))) as pool:
-        parts = list(pool.map(run, jobs))
-    return session.cut_lineage(reduce(DataFrame.unionByName, parts))
+        scored_parts = list(pool.map(run, jobs))
+    return session.cut_lineage(reduce(DataFrame.unionByName, scored_parts))
 
 
 def grouped_metrics(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -115,7 +181,12 @@ class Modeling:
     def __init__(self, spark: SparkSession, folder: str, archive: Archive | None = None):
         self.spark = spark
         self.folder = folder
-        self.a = archive or Archive(spark, folder)
+        self.a = archive or Archive.open(spark, folder)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "Modeling":
+        """The session's shared model jobs of a folder (default model, tuning and bootstrap fitted once)."""
+        return Archive.shared(spark, folder, "modeling", lambda: cls(spark, folder))
 
     # Split-level tables -------------------------------------------------------
 
@@ -175,6 +246,11 @@ class Modeling:
         return out.where(F.col("metric").isin(*CV_METRICS)).select(
             F.col("fold").cast("int"), "side", "metric", F.col("value").cast("double"))
 
+    @cached_property
+    def tuned_cv(self) -> DataFrame:
+        """Five-fold scores of the tuned settings, kept for the session."""
+        return session.cut_lineage(self.cross_validate(self.best))
+
     @cached_property
     def grid_scores(self) -> DataFrame:
         """(candidate, fold, metric, value) on test folds for every grid candidate."""
@@ -192,15 +268,20 @@ class Modeling:
         return per.join(F.broadcast(mapping), "setting").select("candidate", "fold", "metric", "value")
 
     def grid_search(self) -> DataFrame:
+        return self.grid_table
+
+    @cached_property
+    def grid_table(self) -> DataFrame:
+        """Mean and population std of each tuning metric per candidate, persisted once."""
         cands = candidates()
         summary = self.grid_scores.groupBy("candidate", "metric").agg(
             F.avg("value").alias("mean_test"), F.stddev_pop("value").alias("std_test"))
         grid = self.spark.createDataFrame(
             [(i, c["n_estimators"], c["max_depth"], c["min_samples_split"], c["class_weight"]) for i, c in enumerate(cands)],
             "candidate int, n_estimators int, max_depth int, min_samples_split int, class_weight string")
-        return F.broadcast(grid).join(summary, "candidate").select(
+        return session.cut_lineage(F.broadcast(grid).join(summary, "candidate").select(
             "candidate", "n_estimators", "max_depth", "min_samples_split", "class_weight", "metric",
-            F.col("mean_test").cast("double"), F.col("std_test").cast("double"))
+            F.col("mean_test").cast("double"), F.col("std_test").cast("double")))
 
     @cached_property
     def best(self) -> dict:
@@ -219,14 +300,37 @@ class Modeling:
         return sampling.bootstrap_sample(self.a.train_rows.select("record_id"))
 
     def bootstrap_importance(self, settings: dict | None = None, threads: int = FIT_THREADS) -> DataFrame:
-        draws = session.cut_lineage(self.bootstrap_sample())
+        """Importances per replicate; the tuned-settings result is kept for the session."""
+        if settings is None:
+            return self.tuned_importance
+        return self._bootstrap_importance(settings, threads)
+
+    @cached_property
+    def tuned_importance(self) -> DataFrame:
+        return session.cut_lineage(self._bootstrap_importance(self.best))
+
+    def _bootstrap_importance(self, settings: dict, threads: int = FIT_THREADS) -> DataFrame:
+        """Impurity importances of one unweighted forest per replicate, on train-median-imputed features.
+
+        The replicate draws are joined to the imputed features and assembled
+        once; each forest reads its replicate's slice, repeats included.
+        Scaling is left out: a per-feature affine map does not change which
+        splits a forest can make, so importances are the same.
+        """
+        draws = self.bootstrap_sample()
         rows = draws.join(self.a.imputed_dataset.select("record_id", "label", *FEATURES), "record_id")
-        replicates = sorted(r[0] for r in draws.select("replicate").distinct().collect())
-        args = _fit_args(forest_settings(self.best if settings is None else settings))
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+        table = session.cut_lineage(forest.with_label_metadata(assembler.transform(rows).select("replicate", "label", "features")))
+        replicates = sorted(r[0] for r in table.select("replicate").distinct().collect())
+        n = table.groupBy("replicate").count().agg(F.max("count")).first()[0] or 0
+        parts = partitions_for(n)
+        args = _fit_args(forest_settings(settings))
 
         def run(r):
-            model = forest.fit(rows.where(F.col("replicate") == r), FEATURES, weighted=False, **args)
-            return [(r, f, v) for f, v in forest.importances(model)]
+            rf = forest.forest(weighted=False, **args)
+            model = rf.fit(table.where(F.col("replicate") == r).coalesce(parts))
+            vec = model.featureImportances.toArray()
+            return [(r, f, float(vec[i])) for i, f in enumerate(FEATURES)]
 
         with ThreadPoolExecutor(max_workers=max(1, min(threads, len(replicates)))) as pool:
             found = [x for part in pool.map(run, replicates) for x in part]

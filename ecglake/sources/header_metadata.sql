@@ -9,17 +9,17 @@ WITH chosen AS (
     QUALIFY path = min(path) OVER (PARTITION BY record_id)
 ), lines AS (
     SELECT record_id,
-           list_transform(string_split(content, chr(10)), x -> regexp_replace(x, '\r$', '')) AS lines
+           list_transform(string_split(content, chr(10)), lambda x: regexp_replace(x, '\r$', '')) AS lines
     FROM chosen
 ), texts AS (
     SELECT record_id, lines,
-           list_transform(list_filter(lines, x -> starts_with(x, '#')), x -> ltrim(substr(x, 2), ' ')) AS texts
+           list_transform(list_filter(lines, lambda x: starts_with(x, '#')), lambda x: ltrim(substr(x, 2), ' ')) AS texts
     FROM lines
 ), fields AS (
     SELECT record_id, lines,
-           list_filter(texts, x -> starts_with(x, 'Age:'))[-1] AS age_line,
-           list_filter(texts, x -> starts_with(x, 'Sex:'))[-1] AS sex_line,
-           list_filter(texts, x -> starts_with(x, 'Dx:'))[-1] AS dx_line
+           list_filter(texts, lambda x: starts_with(x, 'Age:'))[-1] AS age_line,
+           list_filter(texts, lambda x: starts_with(x, 'Sex:'))[-1] AS sex_line,
+           list_filter(texts, lambda x: starts_with(x, 'Dx:'))[-1] AS dx_line
     FROM texts
 )
 SELECT record_id,
@@ -28,7 +28,7 @@ SELECT record_id,
        CASE WHEN dx_line IS NULL THEN NULL ELSE
            list_filter(
                list_transform(string_split(split_part(dx_line, ':', 2), ','),
-                              c -> regexp_replace(c, '^\s+|\s+$', '', 'g')),
-               c -> c <> '')
+                              lambda c: regexp_replace(c, '^\s+|\s+$', '', 'g')),
+               lambda c: c <> '')
        END AS diagnosis_code
 FROM fields

@@ -189,3 +189,49 @@ def usable_waveform_files(scan: DataFrame, signals: DataFrame) -> DataFrame:
     stored = ingest_outcome(scan, signals).where(F.col("status") == "stored").select("record_id", "signal_path")
     content = signals.select(F.col("path").alias("signal_path"), "content")
     return content.join(stored, "signal_path").select("record_id", "content")
+
+
+def _signal_pattern() -> str:
+    return r"^([^/]+)/([^/]+)/([^/]+)\.mat$"
+
+
+def stored_waveform_files(scan: DataFrame, signals: DataFrame, root: str = DEFAULT_ROOT,
+                          limit_rows: int = 2_000_000) -> DataFrame | None:
+    """(record_id, content) of stored records, filtered on the waveform side without shuffling content.
+
+    A waveform file is stored when it is usable, sits at the scannable depth,
+    has a header, and its header is its record id's chosen one. Most record
+    ids occur once, so only two exception tables are needed: record ids held
+    by several headers, with their chosen header path, and waveform files that
+    have no header. Both are small key tables; each is broadcast after its
+    size is checked. Returns None when either is over the limit, in which
+    case the caller joins on the full key set instead.
+    """
+    prefix = root.rstrip("/") + "/"
+    repeated = scan.groupBy("record_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("header_path").alias("_least")
+    ).where(F.col("_n") > 1).select("record_id", "_least")
+    listing = signals.select(F.col("path").alias("signal_path")).where(
+        F.col("signal_path").startswith(prefix)
+        & F.substring("signal_path", len(prefix) + 1, 1 << 30).rlike(_signal_pattern())
+    )
+    headerless = listing.join(scan.select("signal_path").where(F.col("signal_path").isNotNull()), "signal_path", "left_anti")
+    if repeated.count() > limit_rows or headerless.count() > limit_rows:
+        return None
+    rest = F.substring(F.col("path"), len(prefix) + 1, 1 << 30)
+    files = (
+        signals.where(F.col("path").startswith(prefix) & rest.rlike(_signal_pattern()))
+        .select(
+            F.regexp_extract(rest, _signal_pattern(), 3).alias("record_id"),
+            F.col("path").alias("signal_path"),
+            F.concat(F.expr("left(path, length(path) - 4)"), F.lit(".hea")).alias("header_path"),
+            "content",
+        )
+        .where(mat_columns(F.col("content")).isNotNull())
+    )
+    kept = (
+        files.join(F.broadcast(repeated), "record_id", "left")
+        .where(F.col("_least").isNull() | (F.col("_least") == F.col("header_path")))
+        .join(F.broadcast(headerless), "signal_path", "left_anti")
+    )
+    return kept.select("record_id", "content")

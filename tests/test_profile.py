@@ -55,3 +55,36 @@ def test_box_statistics_whiskers(spark):
     box = profile.box_statistics(table(spark, rows), None, ("median_hr",)).first()
     assert (box.q1, box.median, box.q3) == (2.0, 3.0, 4.0)
     assert (box.whisker_low, box.whisker_high, box.n_outliers) == (1.0, 4.0, 1)
+
+
+def test_split_and_folds_are_stratified_and_order_free(spark):
+    rows = [(f"r{i:03d}", c) for c, n in ((0, 37), (3, 11), (5, 2), (7, 1)) for i in range(c * 100, c * 100 + n)]
+    df = spark.createDataFrame(rows, "record_id string, label int")
+    split = {r.record_id: r.side for r in sampling.stratified_split(df).collect()}
+    shuffled = spark.createDataFrame(list(reversed(rows)), "record_id string, label int").repartition(5)
+    assert {r.record_id: r.side for r in sampling.stratified_split(shuffled).collect()} == split
+    n = len(rows)
+    test = [rid for rid, side in split.items() if side == "test"]
+    assert len(test) == -(-n * 2 // 10)
+    for c, size in ((0, 37), (3, 11), (5, 2), (7, 1)):
+        in_test = sum(1 for rid in test if dict(rows)[rid] == c)
+        assert abs(in_test - 0.2 * size) <= 1
+    folds = sampling.stratified_folds(df).groupBy("fold").count().collect()
+    sizes = sorted(r["count"] for r in folds)
+    assert len(sizes) == 5 and sizes[-1] - sizes[0] <= 1
+    per_class = sampling.stratified_folds(df).groupBy("label", "fold").count().collect()
+    by_class = {}
+    for r in per_class:
+        by_class.setdefault(r.label, []).append(r["count"])
+    assert all(max(v) - min(v) <= 1 for c, v in by_class.items() if len(v) == 5)
+
+
+def test_bootstrap_draws_do_not_depend_on_partitioning(spark):
+    df = spark.createDataFrame([(f"r{i}",) for i in range(30)], "record_id string")
+    a = sorted(sampling.bootstrap_sample(df, replicates=3).collect())
+    b = sorted(sampling.bootstrap_sample(df.repartition(7), replicates=3).collect())
+    assert a == b and len(a) == 90
+    reps = {}
+    for r in a:
+        reps.setdefault(r.replicate, []).append(r.record_id)
+    assert reps[0] != reps[1]
