@@ -98,12 +98,11 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
 def record_lookup(spark: SparkSession, folder: str, record_id: str | None = None) -> DataFrame:
     """Cleaned leads of one record with its metadata; default the least ingested id."""
     a = Archive.open(spark, folder)
-    ids = a.stored_ids.select("record_id")
-    key = F.lit(record_id) if record_id is not None else ids.agg(F.min("record_id")).first()[0]
-    wanted = a.stored_ids.where(F.col("record_id") == key).select("record_id")
-    files = a.usable_files.join(wanted, "record_id", "left_semi")
+    key = record_id if record_id is not None else a.stored_ids.agg(F.min("record_id")).first()[0]
+    # A literal id keeps the lookup a narrow filter on the waveform side.
+    files = a.usable_files.where(F.col("record_id") == F.lit(key))
     cleaned = signals.clean_signals(signals.decode_waveforms(files))
-    meta = a.metadata.where(F.col("record_id") == key).select("record_id", "age", "sex", "diagnosis_code")
+    meta = a.metadata.where(F.col("record_id") == F.lit(key)).select("record_id", "age", "sex", "diagnosis_code")
     return cleaned.join(meta, "record_id", "left").select("record_id", "lead", "values", "age", "sex", "diagnosis_code")
 
 

@@ -88,7 +88,7 @@ class Archive:
 
     @cached_property
     def metadata(self) -> DataFrame:
-        return records.header_metadata(self.headers, self.scan)
+        return records.header_metadata(self.headers, self.scan, self.root)
 
     @cached_property
     def outcome(self) -> DataFrame:

@@ -147,21 +147,23 @@ def fold_scores(
     """
     folds, stages, table, parts = fold_models(rows, features, scaling, weighted)
     jobs = [(s, f) for s in range(len(settings_list)) for f in folds]
+    out = session.new_work_dir(rows.sparkSession, "fold-scores")
 
     def run(job):
         s, f = job
         rf = forest.forest(n_features=len(features), weighted=weighted, **_fit_args(settings_list[s]))
         model = PipelineModel(stages=[*stages[f], rf.fit(table.where(F.col("train_fold") == f).coalesce(parts))])
         scored = forest.probabilities(model, rows, ("record_id", "label", "fold"))
-        return scored.select(
-            F.lit(s).alias("setting"), F.lit(f).alias("fold"),
+        scored.select(
             F.when(F.col("fold") == f, "test").otherwise("train").alias("side"),
             "record_id", "label", "prediction", "probability",
-        )
+        ).write.mode("overwrite").parquet(f"{out}/setting={s}/fold={f}")
 
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(jobs)))) as pool:
-        scored_parts = list(pool.map(run, jobs))
-    return session.cut_lineage(reduce(DataFrame.unionByName, scored_parts))
+        list(pool.map(run, jobs))
+    # Each fit's rows are a partition of one table; reading it back gives setting and fold columns.
+    return rows.sparkSession.read.parquet(out).select(
+        F.col("setting").cast("int"), F.col("fold").cast("int"), "side", "record_id", "label", "prediction", "probability")
 
 
 def grouped_metrics(scored: DataFrame, groups: Sequence[str]) -> DataFrame:

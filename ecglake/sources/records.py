@@ -106,15 +106,41 @@ def parse_header_text(content: Column) -> dict[str, Column]:
     }
 
 
-def header_metadata(headers: DataFrame, scan: DataFrame) -> DataFrame:
+def repeated_ids(scan: DataFrame) -> DataFrame:
+    """Record ids held by more than one scannable header, with their chosen (least) header path."""
+    return scan.groupBy("record_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("header_path").alias("_least")
+    ).where(F.col("_n") > 1).select("record_id", "_least")
+
+
+def chosen_headers(headers: DataFrame, scan: DataFrame, root: str = DEFAULT_ROOT,
+                   limit_rows: int = 2_000_000) -> DataFrame:
+    """(record_id, header_path, content) of chosen headers.
+
+    Header text is filtered where it is read: a header is chosen when its
+    record id occurs once, or when it is the least path of a repeated id. The
+    repeated ids are a small table broadcast after its size is checked; past
+    the limit the chosen paths are joined instead.
+    """
+    prefix = root.rstrip("/") + "/"
+    rest = F.substring(F.col("path"), len(prefix) + 1, 1 << 30)
+    text = headers.where(F.col("path").startswith(prefix) & rest.rlike(_stem_pattern())).select(
+        F.regexp_extract(rest, _stem_pattern(), 3).alias("record_id"), F.col("path").alias("header_path"), "content")
+    repeated = repeated_ids(scan)
+    if repeated.count() <= limit_rows:
+        return text.join(F.broadcast(repeated), "record_id", "left").where(
+            F.col("_least").isNull() | (F.col("_least") == F.col("header_path"))).drop("_least")
+    chosen = scan.where("chosen").select("header_path")
+    return text.join(chosen, "header_path", "left_semi")
+
+
+def header_metadata(headers: DataFrame, scan: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """Patient fields parsed from each chosen header.
 
     Columns: record_id, age (text), sex (text), diagnosis_code array<string>, recorded_at.
     """
-    chosen = scan.where("chosen").select("record_id", "header_path")
-    text = headers.select(F.col("path").alias("header_path"), "content")
     fields = parse_header_text(F.col("content"))
-    return chosen.join(text, "header_path").select(
+    return chosen_headers(headers, scan, root).select(
         "record_id",
         fields["age"].alias("age"),
         fields["sex"].alias("sex"),
@@ -208,9 +234,7 @@ def stored_waveform_files(scan: DataFrame, signals: DataFrame, root: str = DEFAU
     case the caller joins on the full key set instead.
     """
     prefix = root.rstrip("/") + "/"
-    repeated = scan.groupBy("record_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("header_path").alias("_least")
-    ).where(F.col("_n") > 1).select("record_id", "_least")
+    repeated = repeated_ids(scan)
     listing = signals.select(F.col("path").alias("signal_path")).where(
         F.col("signal_path").startswith(prefix)
         & F.substring("signal_path", len(prefix) + 1, 1 << 30).rlike(_signal_pattern())
