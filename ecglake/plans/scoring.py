@@ -160,14 +160,19 @@ def develop(spark: SparkSession, folder: str, base: str | None = None) -> tuple[
     return base, path, summary
 
 
+def developed(spark: SparkSession, folder: str) -> tuple[str, str, DataFrame]:
+    """The session's development run of a folder (snapshot base, model path, summary), made once."""
+    return Archive.shared(spark, folder, "developed", lambda: develop(spark, folder))
+
+
 def develop_model(spark: SparkSession, folder: str) -> DataFrame:
     """Whole development job; returns the saved model's summary rows."""
-    return develop(spark, folder)[2]
+    return developed(spark, folder)[2]
 
 
 def validate_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Develop and save a model, then score the validation cohort with the loaded pipeline."""
-    base, path, _ = develop(spark, folder)
+    """Score the validation cohort with the developed model, loaded from where it was saved."""
+    base, path, _ = developed(spark, folder)
     a = Archive(spark, folder)
     model, _, _, label_map = training.Modeling.load(spark, path)
     sig, pat = ingest.read_snapshot(spark, base, a.cohorts, "validation")
