@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ecglake.schemas import FEATURES, HR_FEATURES
-from ecglake.session import with_scalars
+from ecglake.operators.quantiles import exact_medians
 
 # A plain decimal number: optional sign, digits with an optional point, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -79,8 +79,8 @@ def align_features(df: DataFrame, features: Sequence[str] = FEATURES, keep: Sequ
 
 def age_split(ages: DataFrame, threshold: float = 65.0) -> DataFrame:
     """Age filled with the median of known ages, then '<65' or '>=65'."""
-    median = ages.agg(F.median("age").alias("m"))
-    filled = with_scalars(ages, median).select("record_id", F.coalesce("age", "m").alias("age_filled"))
+    median = exact_medians(ages, ["age"])["age"]
+    filled = ages.select("record_id", F.coalesce(F.col("age"), F.lit(median).cast("double")).alias("age_filled"))
     return filled.select(
         "record_id", "age_filled",
         F.when(F.col("age_filled") < threshold, "<65").when(F.col("age_filled").isNotNull(), ">=65").alias("age_group"),

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ecglake.operators.ordering import ordinal_within
+from ecglake.operators.quantiles import exact_medians
 from ecglake.schemas import FEATURES
 
 TEST_SHARE = 0.2
@@ -125,9 +126,8 @@ def with_class_weights(df: DataFrame, label: str = "label", name: str = "weight"
 
 
 def medians(df: DataFrame, features: Sequence[str] = FEATURES) -> dict[str, float | None]:
-    """Exact median of each feature over its non-null values (one small result row)."""
-    row = df.agg(*[F.median(F.col(f)).alias(f) for f in features]).first()
-    return {f: (None if row[f] is None else float(row[f])) for f in features}
+    """Exact median of each feature over its non-null values, ranked in a distributed way."""
+    return exact_medians(df, list(features))
 
 
 def fill_medians(df: DataFrame, fill: dict[str, float | None]) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ecglake import session
 from ecglake.operators import explain, forest, labels, metrics, sampling
+from ecglake.operators.quantiles import exact_quantiles
 from ecglake.plans.archive import Archive
 from ecglake.schemas import FEATURES
 
@@ -88,9 +89,11 @@ def fold_models(rows: DataFrame, features: Sequence[str], scaling: bool, weighte
     folds = sorted(r[0] for r in rows.select("fold").distinct().collect())
     ids = F.broadcast(spark.createDataFrame([(f,) for f in folds], "train_fold int"))
     expanded = rows.select("record_id", "label", "fold", *features).crossJoin(ids).where(F.col("fold") != F.col("train_fold"))
-    med = {r["train_fold"]: r for r in expanded.groupBy("train_fold").agg(
-        *[F.median(f).alias(f) for f in features]).collect()}
-    fills = {t: [float("nan") if med.get(t) is None or med[t][c] is None else med[t][c] for c in features] for t in folds}
+    long = expanded.select("train_fold", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in features])).alias("r"))
+    med = {(r["train_fold"], r["feature"]): r["quantile"] for r in exact_quantiles(
+        long.select("train_fold", "r.feature", "r.value"), ["train_fold", "feature"], "value", [0.5]).collect()}
+    fills = {t: [float("nan") if med.get((t, c)) is None else med[(t, c)] for c in features] for t in folds}
     imputers = {t: forest.MedianImputerModel(inputCols=list(features), values=fills[t]) for t in folds}
     fill_table = F.broadcast(spark.createDataFrame(
         [(t, *[None if v != v else v for v in fills[t]]) for t in folds],
