@@ -25,7 +25,8 @@ ARROW_BATCH_ROWS = 256
 
 
 def tune_session(spark: SparkSession) -> None:
-    """Session settings for waveform rows: small Arrow batches, AQE, UTC."""
+    """Session settings for waveform rows: small Arrow batches, AQE, UTC; ships the package to workers."""
+    session.ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_BATCH_ROWS))
     spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(ARROW_BATCH_ROWS))
     spark.conf.set("spark.sql.adaptive.enabled", "true")

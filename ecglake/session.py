@@ -16,6 +16,29 @@ TABLES = ("ecg_headers", "ecg_signals", "cohorts", "condition_names", "severity_
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers, once per context.
+
+    The package folder is added to the job's files; Python workers put the
+    files root on their import path, so kernels run in `mapInArrow` import it
+    wherever the driver was started.
+    """
+    sc = spark.sparkContext
+    key = (id(sc), sc.applicationId)
+    if key in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    try:
+        sc.addFile(package, recursive=True)
+    except Exception as err:
+        if "already" not in str(err).lower():
+            raise
+    _SHIPPED.add(key)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One archive table, stored as `<folder>/<name>.parquet`."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
