@@ -92,7 +92,7 @@ def raw_filtered_pair(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     a = Archive.open(spark, folder)
-    return signals.quality_sample(a.waveforms, a.stored_ids)
+    return signals.quality_sample(a.usable_files, a.stored_ids)
 
 
 def record_lookup(spark: SparkSession, folder: str, record_id: str | None = None) -> DataFrame:

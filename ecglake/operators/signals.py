@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from ecglake.functions import kernels
 from ecglake.functions.filters import CLEAN_CHAIN
 from ecglake.operators.ordering import ordinal_within
+from ecglake.session import broadcast_if_small
 from ecglake.schemas import LEADS, PEAKS_SCHEMA, SPECTRUM_SCHEMA, VALUES_SCHEMA, WAVEFORM_SCHEMA
 
 RAW_FILTERED_SCHEMA = T.StructType([
@@ -84,7 +85,7 @@ def clean_signals(waveforms: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return apply_filters(waveforms, CLEAN_CHAIN, keep=keep)
 
 
-def _pair_kernel(batches, steps):
+def _pair_kernel(batches, steps, keep=()):
     import pyarrow as pa
 
     from ecglake.functions.kernels import _list_array, transform_leads
@@ -95,15 +96,17 @@ def _pair_kernel(batches, steps):
         raw = samples.cast(pa.list_(pa.float64()))
         filtered = _list_array(cleaned, pa.float64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("record_id"), batch.column("lead"), raw, filtered],
-            names=["record_id", "lead", "raw", "filtered"],
+            [batch.column("record_id"), *[batch.column(k) for k in keep], batch.column("lead"), raw, filtered],
+            names=["record_id", *keep, "lead", "raw", "filtered"],
         )
 
 
-def raw_and_clean(waveforms: DataFrame) -> DataFrame:
+def raw_and_clean(waveforms: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw samples as doubles beside their cleaned values, from one pass over the leads."""
-    return waveforms.select("record_id", "lead", "samples").mapInArrow(
-        partial(_pair_kernel, steps=CLEAN_CHAIN), RAW_FILTERED_SCHEMA
+    schema = T.StructType(RAW_FILTERED_SCHEMA.fields[:1] + [waveforms.schema[k] for k in keep]
+                          + RAW_FILTERED_SCHEMA.fields[1:])
+    return waveforms.select("record_id", *keep, "lead", "samples").mapInArrow(
+        partial(_pair_kernel, steps=CLEAN_CHAIN, keep=tuple(keep)), schema
     )
 
 
@@ -154,13 +157,18 @@ def record_ordinals(record_ids: DataFrame) -> DataFrame:
     return ordinal_within(ids, [], ["record_id"], "ordinal")
 
 
-def quality_sample(waveforms: DataFrame, record_ids: DataFrame, every: int = 10) -> DataFrame:
-    """Every `every`-th record by record id, with raw and cleaned traces of all its leads."""
-    kept = record_ordinals(record_ids).where(F.col("ordinal") % every == 0)
-    chosen = waveforms.join(kept.select("record_id"), "record_id", "left_semi")
-    return raw_and_clean(chosen).join(kept, "record_id").select(
-        "record_id", F.col("ordinal").cast("int").alias("ordinal"), "lead", "raw", "filtered"
-    )
+def quality_sample(files: DataFrame, record_ids: DataFrame, every: int = 10) -> DataFrame:
+    """Every `every`-th record by record id, with raw and cleaned traces of all its leads.
+
+    The ordinal is computed on ids alone; waveform files are filtered to the
+    kept ids before decoding (the id table is broadcast when its size allows,
+    otherwise joined), and the ordinal rides through the kernel.
+    """
+    kept = record_ordinals(record_ids).where(F.col("ordinal") % every == 0).select(
+        "record_id", F.col("ordinal").cast("int").alias("ordinal"))
+    chosen = files.join(broadcast_if_small(kept), "record_id")
+    pairs = raw_and_clean(decode_waveforms(chosen, keep=("ordinal",)), keep=("ordinal",))
+    return pairs.select("record_id", "ordinal", "lead", "raw", "filtered")
 
 
 def limit_records(record_ids: DataFrame, n: int | None = 100) -> DataFrame:
