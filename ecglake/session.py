@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +23,26 @@ _SHIPPED: set = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers, once per context.
 
-    The package folder is added to the job's files; Python workers put the
-    files root on their import path, so kernels run in `mapInArrow` import it
-    wherever the driver was started.
+    The package sources are zipped on the driver and added with `addPyFile`,
+    as `--py-files` would, so kernels run in `mapInArrow` import them wherever
+    the driver was started. A zip is immutable, so workers never change what
+    was shipped.
     """
     sc = spark.sparkContext
     key = (id(sc), sc.applicationId)
     if key in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(__file__))
-    try:
-        sc.addFile(package, recursive=True)
-    except Exception as err:
-        if "already" not in str(err).lower():
-            raise
+    parent = os.path.dirname(package)
+    path = os.path.join(tempfile.mkdtemp(prefix="ecglake-code-"), "ecglake.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+        for root, dirs, files in os.walk(package):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    archive.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(path)
     _SHIPPED.add(key)
 
 

@@ -12,9 +12,14 @@ from ecglake.sql import reference_sql
 TABLES = ("ecg_headers", "ecg_signals", "cohorts", "condition_names", "severity_taxonomy")
 
 CASES = {
-    "scan_records": ("sources/scan_records.sql", jobs.scan_records, ["header_path"]),
-    "header_metadata": ("sources/header_metadata.sql", jobs.header_metadata, ["record_id"]),
-    "code_dictionary": ("sources/code_dictionary.sql", jobs.code_dictionary, ["code"]),
+    "scan_records": (reference_sql.read("sources/scan_records.sql"), jobs.scan_records),
+    "header_metadata": (reference_sql.read("sources/header_metadata.sql"), jobs.header_metadata),
+    "code_dictionary": (reference_sql.read("sources/code_dictionary.sql"), jobs.code_dictionary),
+    "diagnosis_names": (reference_sql.composed("sources/diagnosis_names.sql"), jobs.diagnosis_names),
+    "cohort_filter": (reference_sql.composed("sources/cohort_filter.sql"), jobs.cohort_filter),
+    "coerce_age": (reference_sql.composed("operators/coerce_age.sql"), jobs.coerce_age),
+    "age_bands": (reference_sql.composed("operators/age_bands.sql", ("header_metadata", "coerce_age")), jobs.age_bands),
+    "severity_label": (reference_sql.composed("operators/severity_label.sql"), jobs.severity_label),
 }
 
 
@@ -41,8 +46,8 @@ def duck(folder, sql):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, data_dir, name, scale):
     folder = os.path.join(data_dir, scale)
-    sql_file, query, key = CASES[name]
-    cols, expected = duck(folder, reference_sql.read(sql_file))
+    sql, query = CASES[name]
+    cols, expected = duck(folder, sql)
     df = query(spark, folder).select(*cols)
     got = sorted((tuple(normal(v) for v in r) for r in df.collect()), key=repr)
     want = sorted((tuple(normal(v) for v in r) for r in expected), key=repr)

@@ -13,7 +13,7 @@ peak_lists = st.lists(st.integers(min_value=0, max_value=6000), min_size=0, max_
 
 
 def brute_force_rates(peaks):
-    """Rates from the reference rules: interval check on detected peaks, recomputed between survivors."""
+    """Rates by the beat rules written out directly: interval check on detected peaks, recomputed between survivors."""
     p = np.asarray(peaks)
     if p.size < 2:
         return []
