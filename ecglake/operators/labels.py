@@ -27,7 +27,16 @@ def _ranked_taxonomy(taxonomy: DataFrame) -> DataFrame:
     return taxonomy.groupBy("code").agg(best.alias("rank"))
 
 
-def _fallback_severity(taxonomy: DataFrame):
+def _small_taxonomy(taxonomy: DataFrame):
+    """The taxonomy rows when there are at most MAP_LIMIT of them (one job), else None."""
+    rows = taxonomy.select("code", "group_name", "severity", "group_position").limit(MAP_LIMIT + 1).collect()
+    return rows if len(rows) <= MAP_LIMIT else None
+
+
+def _fallback_severity(taxonomy: DataFrame, rows=None):
+    if rows is not None:
+        found = sorted({r["severity"] for r in rows if r["group_name"] == FALLBACK_GROUP})
+        return found[0] if found else None
     rows = taxonomy.where(F.col("group_name") == FALLBACK_GROUP).select("severity").distinct().limit(2).collect()
     return rows[0][0] if rows else None
 
@@ -38,28 +47,35 @@ def severity_label(records: DataFrame, taxonomy: DataFrame, codes_col: str = "di
     Codes are trimmed and matched exactly; unmatched codes are ignored; no
     match, an empty list or a null list gives the fallback group.
     """
-    fallback = _fallback_severity(taxonomy)
-    ranked = _ranked_taxonomy(taxonomy)
+    small = _small_taxonomy(taxonomy)
+    fallback = _fallback_severity(taxonomy, small)
     default = F.struct(F.lit(fallback).cast("int").alias("severity"), F.lit(FALLBACK_GROUP).alias("group_name"))
-    if ranked.count() <= MAP_LIMIT:
-        pairs = ranked.orderBy("code").collect()
-        lookup = F.create_map(*[x for row in pairs for x in (F.lit(row["code"]), F.struct(
-            F.lit(row["rank"]["severity"]).alias("severity"),
-            F.lit(row["rank"]["neg_position"]).alias("neg_position"),
-            F.lit(row["rank"]["group_name"]).alias("group_name"),
-        ))]) if pairs else None
-        if lookup is None:
-            best = F.lit(None)
-        else:
+    if small is not None:
+        best_of: dict = {}
+        for r in small:
+            if r["code"] is None:
+                continue
+            key = (r["severity"], -r["group_position"], r["group_name"])
+            if r["code"] not in best_of or key > best_of[r["code"]]:
+                best_of[r["code"]] = key
+        if best_of:
+            lookup = F.create_map(*[x for code in sorted(best_of) for x in (F.lit(code), F.struct(
+                F.lit(best_of[code][0]).alias("severity"),
+                F.lit(best_of[code][1]).alias("neg_position"),
+                F.lit(best_of[code][2]).alias("group_name"),
+            ))])
             codes = F.coalesce(F.col(codes_col), F.array().cast("array<string>"))
             hits = F.filter(F.transform(codes, lambda c: F.try_element_at(lookup, F.trim(c))), lambda h: h.isNotNull())
             best = F.array_max(hits)
+        else:
+            best = F.lit(None)
         chosen = F.when(best.isNotNull(), F.struct(best["severity"].alias("severity"), best["group_name"].alias("group_name"))).otherwise(default)
         return records.withColumn("_label", chosen).select(
             *records.columns,
             F.col("_label.group_name").alias("diagnosis_label"),
             F.col("_label.severity").cast("int").alias("label"),
         )
+    ranked = _ranked_taxonomy(taxonomy)
     exploded = records.select("record_id", F.explode(codes_col).alias("code")).select("record_id", F.trim("code").alias("code"))
     best = exploded.join(ranked, "code").groupBy("record_id").agg(F.max("rank").alias("rank"))
     joined = records.join(best, "record_id", "left")

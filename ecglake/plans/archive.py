@@ -85,11 +85,17 @@ class Archive:
 
     @cached_property
     def scan(self) -> DataFrame:
-        return records.scan_records(self.headers, self.signals, self.root)
+        """The header listing paired with waveform files (one narrow row per header), persisted once."""
+        return session.cut_lineage(records.scan_records(self.headers, self.signals, self.root))
+
+    @cached_property
+    def repeated(self) -> DataFrame:
+        """Record ids held by several headers, with their chosen path (a small table), persisted once."""
+        return session.cut_lineage(records.repeated_ids(self.scan))
 
     @cached_property
     def metadata(self) -> DataFrame:
-        return records.header_metadata(self.headers, self.scan, self.root)
+        return records.header_metadata(self.headers, self.scan, self.root, self.repeated)
 
     @cached_property
     def outcome(self) -> DataFrame:
@@ -106,7 +112,7 @@ class Archive:
         Filtered narrowly on the waveform table against small exception tables
         when they fit in a broadcast; otherwise joined with the stored keys.
         """
-        narrow = records.stored_waveform_files(self.scan, self.signals, self.root)
+        narrow = records.stored_waveform_files(self.scan, self.signals, self.root, repeated=self.repeated)
         if narrow is not None:
             return narrow
         keys = self.outcome.where(F.col("status") == "stored").select("record_id", "signal_path")

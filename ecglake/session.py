@@ -23,14 +23,15 @@ _SHIPPED: set = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers, once per context.
 
-    The package sources are zipped on the driver and added with `addPyFile`,
-    as `--py-files` would, so kernels run in `mapInArrow` import them wherever
-    the driver was started. A zip is immutable, so workers never change what
-    was shipped.
+    On a local master the package sources are zipped and added with
+    `addPyFile`, as `--py-files` would, so kernels run in `mapInArrow` import
+    them wherever the driver was started; a zip is immutable, so workers never
+    change what was shipped. A cluster job ships the package itself
+    (`--py-files` or an installed package), so nothing is staged there.
     """
     sc = spark.sparkContext
     key = (id(sc), sc.applicationId)
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     package = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(package)

@@ -114,7 +114,7 @@ def repeated_ids(scan: DataFrame) -> DataFrame:
 
 
 def chosen_headers(headers: DataFrame, scan: DataFrame, root: str = DEFAULT_ROOT,
-                   limit_rows: int = 2_000_000) -> DataFrame:
+                   limit_rows: int = 2_000_000, repeated: DataFrame | None = None) -> DataFrame:
     """(record_id, header_path, content) of chosen headers.
 
     Header text is filtered where it is read: a header is chosen when its
@@ -126,7 +126,7 @@ def chosen_headers(headers: DataFrame, scan: DataFrame, root: str = DEFAULT_ROOT
     rest = F.substring(F.col("path"), len(prefix) + 1, 1 << 30)
     text = headers.where(F.col("path").startswith(prefix) & rest.rlike(_stem_pattern())).select(
         F.regexp_extract(rest, _stem_pattern(), 3).alias("record_id"), F.col("path").alias("header_path"), "content")
-    repeated = repeated_ids(scan)
+    repeated = repeated_ids(scan) if repeated is None else repeated
     if repeated.count() <= limit_rows:
         return text.join(F.broadcast(repeated), "record_id", "left").where(
             F.col("_least").isNull() | (F.col("_least") == F.col("header_path"))).drop("_least")
@@ -134,13 +134,14 @@ def chosen_headers(headers: DataFrame, scan: DataFrame, root: str = DEFAULT_ROOT
     return text.join(chosen, "header_path", "left_semi")
 
 
-def header_metadata(headers: DataFrame, scan: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+def header_metadata(headers: DataFrame, scan: DataFrame, root: str = DEFAULT_ROOT,
+                    repeated: DataFrame | None = None) -> DataFrame:
     """Patient fields parsed from each chosen header.
 
     Columns: record_id, age (text), sex (text), diagnosis_code array<string>, recorded_at.
     """
     fields = parse_header_text(F.col("content"))
-    return chosen_headers(headers, scan, root).select(
+    return chosen_headers(headers, scan, root, repeated=repeated).select(
         "record_id",
         fields["age"].alias("age"),
         fields["sex"].alias("sex"),
@@ -222,7 +223,7 @@ def _signal_pattern() -> str:
 
 
 def stored_waveform_files(scan: DataFrame, signals: DataFrame, root: str = DEFAULT_ROOT,
-                          limit_rows: int = 2_000_000) -> DataFrame | None:
+                          limit_rows: int = 2_000_000, repeated: DataFrame | None = None) -> DataFrame | None:
     """(record_id, content) of stored records, filtered on the waveform side without shuffling content.
 
     A waveform file is stored when it is usable, sits at the scannable depth,
@@ -234,7 +235,7 @@ def stored_waveform_files(scan: DataFrame, signals: DataFrame, root: str = DEFAU
     case the caller joins on the full key set instead.
     """
     prefix = root.rstrip("/") + "/"
-    repeated = repeated_ids(scan)
+    repeated = repeated_ids(scan) if repeated is None else repeated
     listing = signals.select(F.col("path").alias("signal_path")).where(
         F.col("signal_path").startswith(prefix)
         & F.substring("signal_path", len(prefix) + 1, 1 << 30).rlike(_signal_pattern())
