@@ -53,18 +53,20 @@ class Archive:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, root: str = DEFAULT_ROOT) -> "Archive":
-        key = (id(spark), folder, root, "archive")
-        if key not in _OPEN:
-            _OPEN[key] = cls(spark, folder, root)
-        return _OPEN[key]
+        return cls._shared(spark, (folder, root, "archive"), lambda: cls(spark, folder, root))
 
     @staticmethod
     def shared(spark: SparkSession, folder: str, name: str, make):
         """A per-session object for this folder, made once by make()."""
-        key = (id(spark), folder, DEFAULT_ROOT, name)
-        if key not in _OPEN:
-            _OPEN[key] = make()
-        return _OPEN[key]
+        return Archive._shared(spark, (folder, DEFAULT_ROOT, name), make)
+
+    @staticmethod
+    def _shared(spark: SparkSession, what: tuple, make):
+        key = (id(spark), spark.sparkContext.applicationId, *what)
+        held = _OPEN.get(key)
+        if held is None or held[0] is not spark:
+            _OPEN[key] = (spark, make())
+        return _OPEN[key][1]
 
     def __init__(self, spark: SparkSession, folder: str, root: str = DEFAULT_ROOT, taxonomy: DataFrame | None = None,
                  tables: dict[str, DataFrame] | None = None):
