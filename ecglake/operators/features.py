@@ -83,7 +83,7 @@ def age_split(ages: DataFrame, threshold: float = 65.0) -> DataFrame:
     filled = ages.select("record_id", F.coalesce(F.col("age"), F.lit(median).cast("double")).alias("age_filled"))
     return filled.select(
         "record_id", "age_filled",
-        F.when(F.col("age_filled") < threshold, "<65").when(F.col("age_filled").isNotNull(), ">=65").alias("age_group"),
+        F.when(F.col("age_filled") < threshold, "<65").otherwise(">=65").alias("age_group"),
     )
 
 

@@ -16,6 +16,7 @@ PACKAGE = Path(__file__).resolve().parent.parent
 BUILDING_BLOCKS = {
     "header_metadata": "sources/header_metadata.sql",
     "coerce_age": "operators/coerce_age.sql",
+    "severity_label": "operators/severity_label.sql",
 }
 
 

@@ -20,6 +20,11 @@ CASES = {
     "coerce_age": (reference_sql.composed("operators/coerce_age.sql"), jobs.coerce_age),
     "age_bands": (reference_sql.composed("operators/age_bands.sql", ("header_metadata", "coerce_age")), jobs.age_bands),
     "severity_label": (reference_sql.composed("operators/severity_label.sql"), jobs.severity_label),
+    "age_split": (reference_sql.composed("operators/age_split.sql", ("header_metadata", "coerce_age")), jobs.age_split),
+    "encode_labels": (reference_sql.composed("operators/encode_labels.sql", ("header_metadata", "severity_label")),
+                      jobs.encode_labels),
+    "unclassified_code_sets": (reference_sql.composed("operators/unclassified_code_sets.sql",
+                                                      ("header_metadata", "severity_label")), jobs.unclassified_code_sets),
 }
 
 
