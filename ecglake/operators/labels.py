@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ecglake.schemas import FALLBACK_GROUP
+from ecglake.session import broadcast_if_small
 
 # Largest taxonomy held as a map literal in the plan.
 MAP_LIMIT = 10_000
@@ -77,7 +78,7 @@ def severity_label(records: DataFrame, taxonomy: DataFrame, codes_col: str = "di
         )
     ranked = _ranked_taxonomy(taxonomy)
     exploded = records.select("record_id", F.explode(codes_col).alias("code")).select("record_id", F.trim("code").alias("code"))
-    best = exploded.join(ranked, "code").groupBy("record_id").agg(F.max("rank").alias("rank"))
+    best = exploded.join(broadcast_if_small(ranked), "code").groupBy("record_id").agg(F.max("rank").alias("rank"))
     joined = records.join(best, "record_id", "left")
     return joined.select(
         *records.columns,
