@@ -97,11 +97,13 @@ class Archive:
 
     @cached_property
     def metadata(self) -> DataFrame:
-        return records.header_metadata(self.headers, self.scan, self.root, self.repeated)
+        """Parsed fields of each chosen header (one row per record), persisted once."""
+        return session.cut_lineage(records.header_metadata(self.headers, self.scan, self.root, self.repeated))
 
     @cached_property
     def outcome(self) -> DataFrame:
-        return records.ingest_outcome(self.scan, self.signals)
+        """Ingest status of every scannable header (one narrow row each), persisted once."""
+        return session.cut_lineage(records.ingest_outcome(self.scan, self.signals))
 
     @cached_property
     def stored_ids(self) -> DataFrame:
@@ -147,7 +149,8 @@ class Archive:
 
     @cached_property
     def diagnosis_names(self) -> DataFrame:
-        return dictionary.diagnosis_names(self.metadata, self.code_names)
+        """Display names of each record's codes, persisted once."""
+        return session.cut_lineage(dictionary.diagnosis_names(self.metadata, self.code_names))
 
     @cached_property
     def ages(self) -> DataFrame:

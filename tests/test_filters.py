@@ -73,3 +73,27 @@ def test_planted_r_peaks_are_recovered():
 
 def test_flat_lead_has_no_peaks():
     assert peaks.find_r_peaks(np.zeros(5000), FS).size == 0
+
+
+@pytest.mark.parametrize("n", [19, 63, 64, 65, 700, 5036])
+def test_block_recursion_equals_step_recursion(n):
+    rng = np.random.default_rng(n)
+    x = rng.normal(size=(3, n)) * 100 + 40
+    for b, a in (filters.butter(5, filters.LOWPASS_HZ, FS, "low"), filters.notch(50.0, 30.0, FS),
+                 *filters.butter_sections(5, filters.HIGHPASS_HZ, FS, "high")):
+        zi = np.outer(x[:, 0], filters.steady_state(b, a))
+        ref = filters.lfilter_rows_stepwise(b, a, x, zi)
+        assert np.allclose(filters.lfilter_rows(b, a, x, zi), ref, rtol=1e-9, atol=1e-9 * np.abs(ref).max())
+
+
+def test_highpass_sections_equal_the_direct_form():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(2, 3000)) * 200 + np.linspace(0, 500, 3000)
+    b, a = filters.butter(5, filters.HIGHPASS_HZ, FS, "high")
+    edge = filters.pad_length(b, a)
+    ext = np.concatenate([2 * x[:, :1] - x[:, edge:0:-1], x, 2 * x[:, -1:] - x[:, -2:-edge - 2:-1]], axis=1)
+    zi = filters.steady_state(b, a)
+    y = filters.lfilter_rows_stepwise(b, a, ext, np.outer(ext[:, 0], zi))[:, ::-1]
+    y = filters.lfilter_rows_stepwise(b, a, y, np.outer(y[:, 0], zi))[:, ::-1][:, edge:-edge]
+    got = filters.highpass_rows(x, FS)
+    assert np.max(np.abs(got - y)) <= 1e-8 * np.max(np.abs(y))
