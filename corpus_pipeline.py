@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecglake.llm import byte_pairs, host_rules, mixing, near_copies, quality
+from ecglake.llm import byte_pairs, files, host_rules, mixing, near_copies, quality
 from ecglake.llm import text as tx
 from ecglake.session import new_work_dir
 
@@ -25,7 +25,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def good_hosts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules themselves and whose source does."""
-    return host_rules.judge(host_rules.measure(docs), "source").where("kept").select(docs.columns)
+    measured = files.written(host_rules.measure(docs), "measured-documents")
+    return host_rules.judge(measured, "source").where("kept").select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
