@@ -6,9 +6,10 @@ sets must meet. Nodes that meet are compared by a sparse matrix product in
 blocks of bounded size: rows and columns are nodes, and overlaps are counted
 over shared shingles; pairs whose sizes rule out the similarity are dropped.
 
-First every node meets only the pivot of its index list, which links large groups of copies
-at a cost that grows with their size and not with its square. Then only nodes
-that are still outside their neighbours' component are compared with all of them.
+In a long index list every node first meets only one pivot, which links large
+groups of copies at a cost that grows with their size and not with its square.
+Then only nodes that are still outside their neighbours' component are compared
+with all of them.
 """
 
 from __future__ import annotations
@@ -33,8 +34,11 @@ PERCENT = 75
 BLOCK = 1024
 _PRODUCT = 4_000_000
 
+# Lists of up to so many nodes are paired out.
+SHORT_LIST = 8
+
 # Shingles that are ordered by their frequency; all others count as equally rare. Any order gives the same links.
-FREQUENT = 1 << 17
+FREQUENT = 1 << 20
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,13 +68,13 @@ def _nodes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
     """The most frequent shingles, rarest first, from counts over all documents.
 
-    A shingle's count misses batches that hold it fewer than eight times.
+    A shingle's count misses batches that hold it only once.
     """
     def run(batches):
         for batch in batches:
             for part in tx.slices(batch, text):
                 values, counts = np.unique(shingle_sets(tx.texts_of(part.column(text)))[0], return_counts=True)
-                often = counts >= 8
+                often = counts > 1
                 yield pa.RecordBatch.from_pydict({"shingle": values[often].view(np.int64), "n": counts[often]})
 
     counts = docs.select(text).mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -113,30 +117,71 @@ def indexed(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def meetings(index: DataFrame) -> DataFrame:
-    """Every node that shares an index shingle with another, with the pivot of that shingle's list.
+    """Pairs of nodes that may be similar because they share index shingles: pivot, node, crowded.
 
-    Pivots are the nodes with the largest part of frequent shingles: in a group
-    of near copies, the ones with the fewest changes.
+    In a shingle's short list every pair is counted, and a pair stays if it has
+    as many shingles in common as its sizes demand of two similar sets. In a
+    long list (crowded) all nodes meet the list's pivot instead, the node with the
+    largest part of frequent shingles: in a group of near copies, one with few changes.
     """
-    postings = index.select("node", "shared", F.explode("prefix").alias("shingle"))
+    postings = index.select("node", "shared", "n_shingles", F.explode("prefix").alias("shingle"))
     lists = postings.repartition("shingle").sortWithinPartitions("shingle", F.desc("shared"), "node")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, pivot = None, None  # of the list that the next batch may continue
+        held, crowd = None, None  # a short list, or shingle and pivot of a long one, that the next batch may continue
         for batch in batches:
-            shingle, node = batch.column("shingle").to_numpy(), batch.column("node").to_numpy()
-            new = np.ones(len(shingle), bool)
-            new[1:] = shingle[1:] != shingle[:-1]
-            starts = np.flatnonzero(new)
-            pivots = node[starts]
-            if last is not None and shingle[0] == last:
-                pivots[0] = pivot
-            last, pivot = shingle[-1], pivots[-1]
-            around = np.repeat(pivots, np.diff(np.append(starts, len(shingle))))
-            pairs = np.unique(np.stack([around, node])[:, around != node], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["pivot", "node"])
-
-    return files.written(lists.select("shingle", "node").mapInArrow(run, "pivot long, node long").distinct(), "meetings")
+            rows = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("shingle", "node", "n_shingles")])
+            rows = rows if held is None else np.concatenate([held, rows], axis=1)
+            rows = rows[:, np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))]
+            pairs, held, crowd = _pairs_of_lists(rows, crowd, last=False)
+            yield from _pair_batches(pairs)
+        if held is not None:
+            yield from _pair_batches(_pairs_of_lists(held, crowd, last=True)[0])
+
+    found = lists.select("shingle", "node", "n_shingles").mapInArrow(run, "pivot long, node long, common long, demanded long, crowded boolean")
+    pairs = found.groupBy("pivot", "node").agg(F.sum("common").alias("common"), F.min("demanded").alias("demanded"), F.max("crowded").alias("crowded"))
+    return files.written(pairs.where("crowded or common >= demanded").select("pivot", "node", "crowded"), "meetings")
+
+
+def _pairs_of_lists(rows: np.ndarray, crowd: tuple | None, last: bool):
+    """Pairs from sorted lists (shingle, node, set size), and what the next batch needs to go on with the last list."""
+    shingle, node, size = rows
+    starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+    length = np.diff(np.append(starts, len(shingle)))
+    going_on = crowd is not None and shingle[0] == crowd[0]
+    long = length > SHORT_LIST
+    pivots = node[starts]
+    if going_on:
+        long[0], pivots[0] = True, crowd[1]
+    held, end = None, len(shingle)
+    if long[-1]:
+        crowd = (shingle[-1], pivots[-1])
+    elif not last:
+        crowd, end = None, starts[-1]
+        held = rows[:, end:]
+    in_long = np.repeat(long, length)
+    around = np.repeat(pivots, length)
+    met = np.flatnonzero(in_long & (around != node))
+    found = [(around[met], node[met], np.zeros(len(met), np.int64), np.ones(len(met), bool))]
+    for step in range(1, SHORT_LIST):
+        i = np.flatnonzero(~in_long[: max(0, end - step)] & (shingle[: max(0, end - step)] == shingle[step:end]))
+        a, b = i, i + step
+        small, large = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
+        near = 100 * small >= PERCENT * large
+        a, b, small, large = a[near], b[near], small[near], large[near]
+        overlap = -(-PERCENT * (small + large) // (100 + PERCENT))
+        demanded = np.maximum(1, overlap + PERCENT * large // -100 + 1)
+        found.append((np.minimum(node[a], node[b]), np.maximum(node[a], node[b]), demanded, np.zeros(len(a), bool)))
+    return [np.concatenate(c) for c in zip(*found, strict=True)], held, crowd
+
+
+def _pair_batches(pairs: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Count equal pairs of a batch before they are shuffled."""
+    names = ["pivot", "node", "demanded", "crowded"]
+    if len(pairs[0]):
+        counted = pa.table(pairs, names).group_by(names).aggregate([([], "count_all")])
+        counted = counted.rename_columns([{"count_all": "common"}.get(c, c) for c in counted.column_names])
+        yield from counted.select(["pivot", "node", "common", "demanded", "crowded"]).combine_chunks().to_batches()
 
 
 def candidate_sets(docs: DataFrame, index: DataFrame, met: DataFrame, key: str, text: str) -> DataFrame:
@@ -157,16 +202,16 @@ def candidate_sets(docs: DataFrame, index: DataFrame, met: DataFrame, key: str,
 def _blocks(members: DataFrame) -> DataFrame:
     """Deal each group's rows and columns into blocks of the matrix product.
 
-    `members` has group, node, component and is_row. A group with r rows and m
-    members has about r / BLOCK * m / BLOCK blocks; each node goes to one block
-    row or column of them.
+    `members` has group, node, component, is_row and is_column. A group with r
+    rows and c columns has about r / BLOCK * c / BLOCK blocks; each node goes to one
+    block row or column of them.
     """
-    sizes = members.groupBy("group").agg(
-        F.ceil(F.sum(F.col("is_row").cast("int")) / BLOCK).cast("int").alias("tall"), F.ceil(F.count("*") / BLOCK).cast("int").alias("wide"))
-    dealt = members.join(sizes.where("tall > 0"), "group")
+    many = lambda flag: F.ceil(F.sum(F.col(flag).cast("int")) / BLOCK).cast("int")
+    sizes = members.groupBy("group").agg(many("is_row").alias("tall"), many("is_column").alias("wide"))
+    dealt = members.join(sizes.where("tall > 0 and wide > 0"), "group")
     own = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
     every = lambda n: F.sequence(F.lit(0), n - 1)
-    columns = dealt.select("group", "node", "component", F.lit(False).alias("is_row"), own(F.col("wide")).alias("j"), F.explode(every(F.col("tall"))).alias("i"))
+    columns = dealt.where("is_column").select("group", "node", "component", F.lit(False).alias("is_row"), own(F.col("wide")).alias("j"), F.explode(every(F.col("tall"))).alias("i"))
     rows = dealt.where("is_row").select("group", "node", "component", "is_row", own(F.col("tall")).alias("i"), F.explode(every(F.col("wide"))).alias("j"))
     return columns.unionByName(rows).select(F.xxhash64("group", "i", "j").alias("block"), "node", "component", "is_row")
 
@@ -248,20 +293,23 @@ def linked_nodes(docs: DataFrame, index: DataFrame, key: str, text: str) -> Data
     """Component of each node that is linked to a smaller one: node, component."""
     met = meetings(index)
     sets = candidate_sets(docs, index, met, key, text)
-    pivots = met.select(F.col("pivot").alias("group"), F.col("pivot").alias("node")).distinct()
+    pivots = met.groupBy("pivot").agg(F.max("crowded").alias("crowded"))
     star = (
         met.select(F.col("pivot").alias("group"), "node", F.lit(False).alias("is_row"))
-        .unionByName(pivots.withColumn("is_row", F.lit(True))).withColumn("component", F.col("node"))
+        .unionByName(pivots.select(F.col("pivot").alias("group"), F.col("pivot").alias("node"), F.lit(True).alias("is_row")))
+        .withColumns({"component": F.col("node"), "is_column": ~F.col("is_row")})
     )
     links = files.written(product_links(star, sets), "pivot-links")
     found = components(links)
 
-    named = lambda df, column, name: df.join(
-        found.select(F.col("node").alias("_node"), F.col("component").alias("_component")), F.col(column) == F.col("_node"), "left"
-    ).withColumn(name, F.coalesce("_component", column)).drop("_node", "_component")
-    around = named(named(met, "pivot", "group"), "node", "component").select("group", "node", "component")
-    themselves = named(pivots.select("node"), "node", "component").select(F.col("component").alias("group"), "node", "component")
-    rest = around.union(themselves).distinct().withColumn("is_row", F.col("component") != F.col("group"))
+    def named(df: DataFrame, column: str, name: str) -> DataFrame:
+        known = found.select(F.col("node").alias("_node"), F.col("component").alias("_component"))
+        joined = df.join(known, F.col(column) == F.col("_node"), "left")
+        return joined.withColumn(name, F.coalesce("_component", column)).drop("_node", "_component")
+
+    crowds = met.where("crowded").select("pivot", "node").union(pivots.where("crowded").select("pivot", F.col("pivot").alias("node")))
+    around = named(named(crowds, "pivot", "group"), "node", "component").select("group", "node", "component").distinct()
+    rest = around.withColumns({"is_row": F.col("component") != F.col("group"), "is_column": F.lit(True)})
     more = files.written(product_links(rest, sets), "further-links")
     if more.isEmpty():
         return found
