@@ -33,37 +33,22 @@ def boxcar(x: np.ndarray, size: int) -> np.ndarray:
 
 
 def local_maxima(x: np.ndarray) -> np.ndarray:
-    """Interior local maxima; a flat top counts once, at its middle (rounded down)."""
-    peaks = []
-    i, last = 1, x.shape[0] - 1
-    while i < last:
-        if x[i - 1] < x[i]:
-            ahead = i + 1
-            while ahead < last and x[ahead] == x[i]:
-                ahead += 1
-            if x[ahead] < x[i]:
-                peaks.append((i + ahead - 1) // 2)
-                i = ahead
-        i += 1
-    return np.asarray(peaks, dtype=np.int64)
+    """Middles (rounded down) of the runs of equal values that are higher than both neighbouring runs."""
+    bounds = np.concatenate([[0], np.flatnonzero(np.diff(x)) + 1, [x.shape[0]]])
+    level = x[bounds[:-1]]
+    top = np.flatnonzero((level[1:-1] > level[:-2]) & (level[1:-1] > level[2:])) + 1
+    return (bounds[top] + bounds[top + 1] - 1) // 2
 
 
 def prominences(x: np.ndarray, peaks: np.ndarray) -> np.ndarray:
-    """Height of each peak above the higher of its two bases (whole-signal window)."""
+    """Height of each peak above the higher of the two lowest points on its way to higher ground or the signal's end."""
     out = np.empty(peaks.shape[0])
-    for k, p in enumerate(peaks):
-        height = x[p]
-        i = p
-        left_min = height
-        while i >= 0 and x[i] <= height:
-            left_min = min(left_min, x[i])
-            i -= 1
-        i = p
-        right_min = height
-        while i < x.shape[0] and x[i] <= height:
-            right_min = min(right_min, x[i])
-            i += 1
-        out[k] = height - max(left_min, right_min)
+    for k, peak in enumerate(peaks):
+        higher = np.flatnonzero(x > x[peak])
+        after = np.searchsorted(higher, peak)
+        begin = higher[after - 1] + 1 if after else 0
+        end = higher[after] if after < higher.shape[0] else x.shape[0]
+        out[k] = x[peak] - max(x[begin:peak + 1].min(), x[peak:end].min())
     return out
 
 

@@ -22,7 +22,8 @@ def welch_rows(x: np.ndarray, fs: float, segment: int = WELCH_SEGMENT) -> tuple[
     step = nper - overlap
     count = (n - overlap) // step
     window = 0.5 - 0.5 * np.cos(2.0 * np.pi * np.arange(nper) / nper)
-    scale = 1.0 / (fs * float(np.sum(window * window)))
+    power = float(np.sum(window * window))
+    scale = 1.0 / (fs * power) if power else 0.0  # a lone sample has no power beside its mean
     starts = np.arange(count) * step
     segs = x[:, starts[:, None] + np.arange(nper)[None, :]]
     segs = segs - segs.mean(axis=2, keepdims=True)

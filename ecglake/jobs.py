@@ -14,6 +14,7 @@ from ecglake import session
 from ecglake.operators import beats, features, labels, profile, sampling, signals
 from ecglake.plans import training
 from ecglake.plans.archive import Archive
+from ecglake.schemas import LEADS
 from ecglake.sources import cohorts as cohort_lists
 
 
@@ -53,8 +54,8 @@ def diagnosis_names(spark: SparkSession, folder: str) -> DataFrame:
 # Signals -----------------------------------------------------------------------
 
 def select_lead(spark: SparkSession, folder: str, lead: str = "II") -> DataFrame:
-    """One named lead of every ingested record."""
-    return signals.select_lead(Archive.open(spark, folder).lead(lead), lead)
+    """One named lead of every ingested record; no rows for a name that isn't a lead."""
+    return signals.select_lead(Archive.open(spark, folder).lead(lead if lead in LEADS else LEADS[0]), lead)
 
 
 def detrend(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,7 +239,8 @@ def feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
 def box_statistics(spark: SparkSession, folder: str, by_age_group: bool = True) -> DataFrame:
     """Box statistics by diagnosis group and age group, with age filled as imputation fills it."""
     a = Archive.open(spark, folder)
-    return profile.box_statistics(a.imputed_dataset, features.age_split(a.ages) if by_age_group else None)
+    filled = sampling.fill_medians(a.dataset, {"age": a.train_medians["age"]})
+    return profile.box_statistics(filled, features.age_split(a.ages) if by_age_group else None)
 
 
 def align_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,6 +344,11 @@ def importance_stability(spark: SparkSession, folder: str) -> DataFrame:
     return training.importance_stability(session.cut_lineage(bootstrap_importance(spark, folder)))
 
 
+def importance_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Features by falling mean importance over the bootstrap replicates."""
+    return training.importance_ranking(session.cut_lineage(bootstrap_importance(spark, folder)))
+
+
 def rank_stability(spark: SparkSession, folder: str) -> DataFrame:
     return training.rank_stability(bootstrap_importance(spark, folder))
 

@@ -212,7 +212,7 @@ def roc_curves(scores: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
         (F.col("P") > 0) & (F.col("N") > 0)
     )
     cum = running_totals(per_score, list(g), [F.col("score").desc()], ["pos", "neg"], "point")
-    pts = cum.join(totals, list(g))
+    pts = cum.join(F.broadcast(totals), list(g))
     area = pts.groupBy(*g).agg(
         (F.sum(F.col("pos") * (F.col("N") - F.col("cum_neg") + 0.5 * F.col("neg"))) / (F.first("P") * F.first("N"))).alias("auc")
     )
@@ -222,7 +222,7 @@ def roc_curves(scores: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
     )
     origin = totals.select(*g, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
                            F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-    return points.unionByName(origin).join(area, list(g)).select(
+    return points.unionByName(origin).join(F.broadcast(area), list(g)).select(
         *groups, F.col("class").alias("label"), "point", "threshold", "fpr", "tpr", "auc"
     )
 
@@ -234,11 +234,41 @@ def roc_one_vs_rest(scored: DataFrame, k: int = NUM_CLASSES) -> DataFrame:
 
 def roc_one_vs_normal(scored: DataFrame, k: int = NUM_CLASSES, normal: int = 0) -> DataFrame:
     """ROC of each class c != normal on rows of class c or normal, scored by p[c] as given."""
-    scores = class_scores(scored, k).join(scored.select("record_id", "label"), "record_id")
-    kept = scores.where((F.col("class") != normal) & ((F.col("label") == F.col("class")) | (F.col("label") == normal)))
+    scores = class_scores(scored.withColumn("true_class", F.col("label")), k, ("true_class",))
+    kept = scores.where((F.col("class") != normal) & (F.col("positive") | (F.col("true_class") == normal)))
     return roc_curves(kept.select("record_id", "class", "positive", "score"))
 
 
+def normal_vs_pathological(scored: DataFrame, k: int = NUM_CLASSES, normal: int = 0) -> DataFrame:
+    """One row: sensitivity, specificity and AUC of the normal class against all others.
+
+    Normal is the positive side. A pathological record counts as right with any
+    other prediction than normal. Shares of no rows are 0; without rows on either
+    side the AUC is null.
+    """
+    per_class = scored.groupBy("label").agg(
+        F.count("*").alias("n"), F.count_if(F.col("prediction") == normal).alias("as_normal"))
+    is_normal = F.col("label") == normal
+    other = lambda column: F.coalesce(F.sum(F.when(~is_normal, F.col(column))), F.lit(0))
+    own = lambda column: F.coalesce(F.sum(F.when(is_normal, F.col(column))), F.lit(0))
+    share = lambda part, whole: F.coalesce(F.try_divide(part, whole).cast("double"), F.lit(0.0))
+    rates = per_class.agg(
+        own("n").alias("n_normal"), other("n").alias("n_pathological"),
+        share(own("as_normal"), own("n")).alias("sensitivity"),
+        share(other("n") - other("as_normal"), other("n")).alias("specificity"),
+        F.coalesce(F.avg(F.when(~is_normal, 1 - F.col("as_normal") / F.col("n"))), F.lit(0.0)).alias("specificity_by_class"),
+    )
+    area = roc_one_vs_rest(scored, k).where(F.col("label") == normal).agg(F.max("auc").alias("auc"))
+    return rates.join(F.broadcast(area))
+
+
+def severity_error_distribution(scored: DataFrame) -> DataFrame:
+    """Count and share of scored records per severity error, the true minus the predicted severity."""
+    errors = scored.groupBy((F.col("label") - F.col("prediction")).cast("int").alias("severity_error")).agg(F.count("*").alias("n"))
+    total = errors.agg(F.sum("n").alias("_all"))
+    return errors.join(F.broadcast(total)).select("severity_error", "n", (F.col("n") / F.col("_all")).alias("share"))
+
+
 def macro_auc(roc: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
     """Mean AUC over classes that have a curve."""
     per = roc.groupBy(*groups, "label").agg(F.first("auc").alias("auc"))

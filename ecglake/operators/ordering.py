@@ -5,6 +5,8 @@ sorts everything in one task per group. Here the rows are range-partitioned on
 (group, order) keys and sorted inside each partition; each partition numbers
 its rows locally, and a per-(partition, group) count table, bounded by the
 partition count plus the group count, is turned into offsets and broadcast.
+The ranged rows are written to the shared folder first: Spark draws range bounds
+anew for each exchange, and rows and offsets must agree on them.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ecglake.session import cut_lineage
+
 
 def _partition_count(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -30,7 +34,8 @@ def ordinal_within(
     """df with `name` = 1, 2, ... within each group, following order_cols (ties must be broken)."""
     keys = [F.col(c) for c in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
     ranged = df.repartitionByRange(_partition_count(df), *keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    tagged = cut_lineage(
+        ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id()))
     stats = tagged.groupBy("_part", *group_cols).agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(
@@ -59,7 +64,8 @@ def running_totals(
     """
     keys = [F.col(c) for c in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
     ranged = df.repartitionByRange(_partition_count(df), *keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    tagged = cut_lineage(
+        ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id()))
     local_w = Window.partitionBy("_part", *group_cols).orderBy("_mono").rowsBetween(Window.unboundedPreceding, 0)
     local = tagged.select(
         "*", *[F.sum(c).over(local_w).alias(f"_local_{c}") for c in sum_cols],

@@ -238,7 +238,7 @@ class Modeling:
     @staticmethod
     def load(spark: SparkSession, path: str) -> tuple[PipelineModel, dict, DataFrame, DataFrame]:
         """(pipeline, metadata, taxonomy, label map) of a saved model."""
-        model = PipelineModel.load(f"{path}/pipeline")
+        model = PipelineModel.read().session(spark).load(f"{path}/pipeline")
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         return model, meta, spark.read.parquet(f"{path}/taxonomy"), spark.read.parquet(f"{path}/label_map")
 
@@ -450,8 +450,20 @@ def cv_summary(cv: DataFrame) -> DataFrame:
     )
 
 
+def importance_ranking(importances: DataFrame) -> DataFrame:
+    """Features by falling mean importance over all replicates; ties keep the model's feature order."""
+    stats = importances.groupBy("feature").agg(F.avg("importance").alias("importance"), F.stddev_pop("importance").alias("std"))
+    order = Window.orderBy(F.desc("importance"), F.array_position(F.array(*map(F.lit, FEATURES)), F.col("feature")))
+    return stats.select(
+        F.row_number().over(order).alias("rank"), "feature", "importance", "std", (F.col("std") / (F.col("importance") + 1e-10)).alias("cv")
+    ).orderBy("rank")
+
+
 def param_performance(grid: DataFrame) -> DataFrame:
-    """Per tuning parameter and value: mean of candidate means and of candidate stds (clinical score)."""
+    """Per tuning parameter and value: mean of candidate means and of candidate stds (clinical score).
+
+    Parameters keep the grid's order; values ascend within each, 'None' first.
+    """
     clinical = grid.where(F.col("metric") == "clinical_score")
     parts = []
     for p in GRID:
@@ -459,7 +471,9 @@ def param_performance(grid: DataFrame) -> DataFrame:
         parts.append(clinical.groupBy(value.alias("value")).agg(
             F.avg("mean_test").alias("mean_score"), F.avg("std_test").alias("mean_std")
         ).select(F.lit(p).alias("parameter"), "value", "mean_score", "mean_std"))
-    return reduce(DataFrame.unionByName, parts)
+    place = F.array_position(F.array(*map(F.lit, GRID)), F.col("parameter"))
+    return reduce(DataFrame.unionByName, parts).orderBy(
+        place, F.col("value") != "None", F.expr("try_cast(value AS double)"), "value")
 
 
 def best_candidate(grid: DataFrame) -> DataFrame:

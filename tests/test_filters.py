@@ -97,3 +97,10 @@ def test_highpass_sections_equal_the_direct_form():
     y = filters.lfilter_rows_stepwise(b, a, y, np.outer(y[:, 0], zi))[:, ::-1][:, edge:-edge]
     got = filters.highpass_rows(x, FS)
     assert np.max(np.abs(got - y)) <= 1e-8 * np.max(np.abs(y))
+
+
+def test_spectrum_of_one_sample_is_zero():
+    from ecglake.functions.spectrum import welch_rows
+
+    freqs, density = welch_rows(np.array([[3.0]]), FS)
+    assert freqs.tolist() == [0.0] and density.tolist() == [[0.0]]
