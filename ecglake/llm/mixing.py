@@ -19,7 +19,7 @@ from ecglake.session import cut_lineage
 
 WEIGHTS = (5, 2, 1)
 # Documents in one key range, on average.
-_RANGE = 20_000
+_RANGE = 2_000
 
 
 def targets(sized: DataFrame, source: str = "source", weights: tuple[int, ...] = WEIGHTS, max_epochs: int = 3) -> DataFrame:
