@@ -34,6 +34,9 @@ PERCENT = 75
 BLOCK = 1024
 _PRODUCT = 4_000_000
 
+# Bits of the map that picks texts to be compared: 16 megabytes.
+BITMAP = 1 << 27
+
 # Lists of up to so many nodes are paired out.
 SHORT_LIST = 8
 
@@ -185,17 +188,32 @@ def _pair_batches(pairs: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def candidate_sets(docs: DataFrame, index: DataFrame, met: DataFrame, key: str, text: str) -> DataFrame:
-    """Shingle sets, as packed hashes, of the nodes that met another: one text per node is read again."""
+    """Shingle sets, as packed hashes, of the nodes that met another.
+
+    One text per node is read again. A bitmap of fixed size over the hashes of
+    their keys picks them during the scan, so no other text is moved; should
+    it fill up, more sets are kept than needed, never fewer.
+    """
     nodes = met.select("node").union(met.select("pivot")).distinct()
-    chosen = files.written(
-        index.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key")).select("key").distinct(), "compared-texts")
-    texts = docs.select(F.col(key).alias("_key"), text).join(chosen, F.col("_key").eqNullSafe(F.col("key")), "left_semi")
+    chosen = index.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(BITMAP))
+    bits = chosen.select((place("key") + 1).alias("bit")).groupBy(F.expr("bitmap_bucket_number(bit)").alias("part"))
+    parts = bits.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("bits")).collect()
+    bitmap = np.zeros(BITMAP // 8, np.uint8)
+    for row in parts:
+        start = (row.part - 1) * len(row.bits)
+        bitmap[start : start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
-    def compute(column: pa.Array) -> list:
-        values, bounds = shingle_sets(column)
-        return [pa.array(_nodes(values, bounds)), tx.binaries(values, bounds)]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("at").to_numpy()
+            wanted = (shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1
+            for part in tx.slices(batch.filter(pa.array(wanted.astype(bool))), text):
+                values, bounds = shingle_sets(tx.texts_of(part.column(text)))
+                yield pa.RecordBatch.from_arrays([pa.array(_nodes(values, bounds)), tx.binaries(values, bounds)], ["node", "shingles"])
 
-    sets = tx.map_text(texts, text, "node long, shingles binary", compute, drop_text=True).drop("_key")
+    sets = docs.select(place(key).alias("at"), text).mapInArrow(run, "node long, shingles binary")
     return files.written(sets.where("node <> 0").dropDuplicates(["node"]), "shingle-sets")
 
 
