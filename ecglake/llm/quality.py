@@ -52,16 +52,21 @@ class NgramRegression:
 
     def fit(self, texts: pa.Array, labels: np.ndarray, passes: int = 3) -> None:
         """Learn from whole texts, in an order drawn anew for each pass from a fixed seed."""
-        index, bounds = self.features(texts)
-        rows = []
-        for k in range(len(texts)):
-            places, counts = np.unique(index[bounds[k] : bounds[k + 1]], return_counts=True)
-            rows.append((np.append(places, 1 << self.bits), np.append(self.scale(counts, counts.sum()), 1.0)))
+        places, values, sizes = [], [], [0]
+        for start in range(0, len(texts), 200):  # a few texts at a time keep the driver's memory low
+            index, bounds = self.features(texts.slice(start, 200))
+            rows = [np.unique(index[a:b], return_counts=True) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            places.append(np.concatenate([np.append(found, 1 << self.bits) for found, _ in rows]).astype(np.int32))
+            values.append(np.concatenate([np.append(self.scale(n, n.sum()), 1.0) for _, n in rows]).astype(np.float32))
+            sizes.extend(len(found) + 1 for found, _ in rows)
+        all_places, all_values, bounds = np.concatenate(places), np.concatenate(values), np.cumsum(sizes)
+        del places, values
         leader, squares = np.zeros_like(self.weights), np.zeros_like(self.weights)
         order = np.random.default_rng(0)
         for _ in range(passes):
-            for k in order.permutation(len(rows)):
-                places, values = rows[k]
+            for k in order.permutation(len(texts)):
+                own = slice(bounds[k], bounds[k + 1])
+                places, values = all_places[own], all_values[own]
                 z, n = leader[places], squares[places]
                 w = self._weights(z, n)
                 gradient = (_sigmoid(w @ values) - labels[k]) * values
