@@ -187,6 +187,25 @@ def _pair_batches(pairs: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield from counted.select(["pivot", "node", "common", "demanded", "crowded"]).combine_chunks().to_batches()
 
 
+def _place(column: str):
+    """A key's bit in the bitmap."""
+    return F.pmod(F.xxhash64(column), F.lit(BITMAP))
+
+
+def _key_bitmap(keys: DataFrame):
+    """Broadcast bitmap, of fixed size, with the bits of all values of the column key."""
+    bits = keys.select((_place("key") + 1).alias("bit")).groupBy(F.expr("bitmap_bucket_number(bit)").alias("part"))
+    bitmap = np.zeros(BITMAP // 8, np.uint8)
+    for row in bits.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("bits")).toLocalIterator():
+        start = (row.part - 1) * len(row.bits)
+        bitmap[start : start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return keys.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def _in_bitmap(bitmap: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return ((bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)
+
+
 def candidate_sets(docs: DataFrame, index: DataFrame, met: DataFrame, key: str, text: str) -> DataFrame:
     """Shingle sets, as packed hashes, of the nodes that met another.
 
@@ -196,24 +215,16 @@ def candidate_sets(docs: DataFrame, index: DataFrame, met: DataFrame, key: str,
     """
     nodes = met.select("node").union(met.select("pivot")).distinct()
     chosen = index.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
-    place = lambda column: F.pmod(F.xxhash64(column), F.lit(BITMAP))
-    bits = chosen.select((place("key") + 1).alias("bit")).groupBy(F.expr("bitmap_bucket_number(bit)").alias("part"))
-    parts = bits.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("bits")).collect()
-    bitmap = np.zeros(BITMAP // 8, np.uint8)
-    for row in parts:
-        start = (row.part - 1) * len(row.bits)
-        bitmap[start : start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    shared = _key_bitmap(chosen)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column("at").to_numpy()
-            wanted = (shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1
-            for part in tx.slices(batch.filter(pa.array(wanted.astype(bool))), text):
+            wanted = _in_bitmap(shared.value, batch.column("at").to_numpy())
+            for part in tx.slices(batch.filter(pa.array(wanted)), text):
                 values, bounds = shingle_sets(tx.texts_of(part.column(text)))
                 yield pa.RecordBatch.from_arrays([pa.array(_nodes(values, bounds)), tx.binaries(values, bounds)], ["node", "shingles"])
 
-    sets = docs.select(place(key).alias("at"), text).mapInArrow(run, "node long, shingles binary")
+    sets = docs.select(_place(key).alias("at"), text).mapInArrow(run, "node long, shingles binary")
     return files.written(sets.where("node <> 0").dropDuplicates(["node"]), "shingle-sets")
 
 
@@ -356,11 +367,18 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without near copies: of each group the one with the smallest key stays.
 
-    Of rows that share a key one stays. Rows without key can't be named and all stay.
+    Of rows that share a key one stays. Rows without key can't be named and all
+    stay. A bitmap over the keys of copies tells most other rows apart while they
+    are read, so that only copies' texts are moved.
     """
-    first = files.written(link(docs, key, text).where(F.col(key) == F.col("component_id")).select(key).distinct(), "first-copies")
-    kept = docs.join(first, key, "left_semi").dropDuplicates([key])
-    return kept.unionByName(docs.where(F.col(key).isNull()))
+    linked = link(docs, key, text).where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(
+        F.count("*").alias("n"), F.max(F.col("component_id") == F.col(key)).alias("first"))
+    copies = files.written(linked.where("n > 1 or not first"), "copies")
+    shared = _key_bitmap(copies)
+    maybe = F.pandas_udf(lambda at: at.__class__(_in_bitmap(shared.value, at.to_numpy())), "boolean")
+    flagged = docs.withColumn("_maybe", maybe(_place(key)) & F.col(key).isNotNull())
+    moved = flagged.where("_maybe").join(copies.where("not first").select(F.col("key").alias(key)), key, "left_anti")
+    return flagged.where("not _maybe").unionByName(moved.dropDuplicates([key])).drop("_maybe")
 
 
 def link_documents(spark, folder: str) -> DataFrame:

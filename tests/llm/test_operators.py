@@ -203,3 +203,10 @@ def test_odd_and_empty_tables(spark, docs):
     assert licences.scan(none).count() == 0
     manifest = token_files.write_sequences(none, tokenizer("word_bpe_49k.json"), new_work_dir(spark, "test"), 2)
     assert token_files.read_documents(manifest).count() == 0
+
+
+def test_one_copy_stays(docs):
+    linked = near_copies.link(docs).where("doc_id is not null")
+    expected = {r.component_id for r in linked.collect()}
+    kept = [r.doc_id for r in near_copies.keep_one(docs).collect()]
+    assert kept.count(None) == 1 and sorted(k for k in kept if k is not None) == sorted(expected)
