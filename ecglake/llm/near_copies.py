@@ -211,7 +211,8 @@ def candidate_sets(docs: DataFrame, index: DataFrame, met: DataFrame, key: str,
 
     One text per node is read again. A bitmap of fixed size over the hashes of
     their keys picks them during the scan, so no other text is moved; should
-    it fill up, more sets are kept than needed, never fewer.
+    it fill up, more sets are kept than needed, never fewer. Only sets that come
+    more than once, as rows with one key may bring them, are moved to keep one.
     """
     nodes = met.select("node").union(met.select("pivot")).distinct()
     chosen = index.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
@@ -225,7 +226,9 @@ def candidate_sets(docs: DataFrame, index: DataFrame, met: DataFrame, key: str,
                 yield pa.RecordBatch.from_arrays([pa.array(_nodes(values, bounds)), tx.binaries(values, bounds)], ["node", "shingles"])
 
     sets = docs.select(_place(key).alias("at"), text).mapInArrow(run, "node long, shingles binary")
-    return files.written(sets.where("node <> 0").dropDuplicates(["node"]), "shingle-sets")
+    found = files.written(sets.where("node <> 0"), "shingle-sets")
+    repeated = files.written(found.groupBy("node").count().where("count > 1").select("node"), "repeated-sets")
+    return found.join(repeated, "node", "left_anti").unionByName(found.join(repeated, "node", "left_semi").dropDuplicates(["node"]))
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -250,7 +253,8 @@ def product_links(members: DataFrame, sets: DataFrame) -> DataFrame:
 
     For each row one link per component suffices, as components are linked already.
     """
-    placed = _blocks(members).join(sets, "node").repartition("block").sortWithinPartitions("block")
+    blocks = files.written(_blocks(members), "product-blocks")
+    placed = sets.join(blocks, "node").select("block", "node", "component", "is_row", "shingles").repartition("block").sortWithinPartitions("block")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_blocks(batches):
