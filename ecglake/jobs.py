@@ -99,9 +99,13 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
 def record_lookup(spark: SparkSession, folder: str, record_id: str | None = None) -> DataFrame:
     """Cleaned leads of one record with its metadata; default the least ingested id."""
     a = Archive.open(spark, folder)
-    key = record_id if record_id is not None else a.stored_ids.agg(F.min("record_id")).first()[0]
-    # A literal id keeps the lookup a narrow filter on the waveform side.
-    files = a.usable_files.where(F.col("record_id") == F.lit(key))
+    stored = a.outcome.where(F.col("status") == "stored")
+    if record_id is not None:
+        stored = stored.where(F.col("record_id") == record_id)
+    found = stored.agg(F.min(F.struct("record_id", "signal_path"))).first()[0]
+    key, path = found or (record_id, None)
+    # A literal path lets the scan skip all other waveform files' row groups.
+    files = a.signals.where(F.col("path") == F.lit(path)).select(F.lit(key).alias("record_id"), "content")
     cleaned = signals.clean_signals(signals.decode_waveforms(files))
     meta = a.metadata.where(F.col("record_id") == F.lit(key)).select("record_id", "age", "sex", "diagnosis_code")
     return cleaned.join(meta, "record_id", "left").select("record_id", "lead", "values", "age", "sex", "diagnosis_code")

@@ -101,8 +101,10 @@ def score_cohort(model: PipelineModel, rows: DataFrame, background: DataFrame, c
     """Prediction, group name, probabilities, severity band and the top explaining feature per record."""
     scored = session.cut_lineage(forest.probabilities(model, rows, ("record_id",)))
     shap = explain.shap_values(model, rows.select("record_id", *FEATURES), background, FEATURES)
+    # Of equally strong features the first in the model's order is named.
+    place = F.array_position(F.array(*map(F.lit, FEATURES)), F.col("feature"))
     top = shap.join(scored.select("record_id", F.col("prediction").alias("label")), ["record_id", "label"]).groupBy(
-        "record_id").agg(F.max_by("feature", F.struct(F.abs("value"), F.lit(0))).alias("top_feature"))
+        "record_id").agg(F.max_by("feature", F.struct(F.abs("value"), -place)).alias("top_feature"))
     names = F.broadcast(classes.select(F.col("label").alias("prediction"), F.col("diagnosis_label").alias("predicted_label")))
     return scored.join(names, "prediction", "left").join(top, "record_id", "left").select(
         "record_id", "prediction", "predicted_label", "probability",

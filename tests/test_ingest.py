@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from ecglake import jobs, session
 from ecglake.plans import ingest
 from ecglake.plans.archive import Archive
 from ecglake.sources import records
@@ -69,3 +70,20 @@ def test_snapshot_catalog_picks_newest_completed(spark, data_dir):
     assert pat.count() == 2 and sig.select("record_id").distinct().count() == 2
     stored = out.where("status = 'stored'").count()
     assert spark.read.parquet(f"{first}/patients").count() == stored
+
+
+def test_one_lead_is_read_alone(spark, data_dir):
+    a = Archive(spark, os.path.join(data_dir, "sf0.001"))
+    base = session.new_work_dir(spark, "snapshots")
+    path, _ = ingest.write_snapshot(a, base)
+    lead = ingest.read_snapshot(spark, base)[0].where("lead = 'II'")
+    assert lead.count() == a.stored_ids.count()
+    assert all(f"{os.path.basename(path)}/signals/lead=II/" in file[0] for file in lead.select(F.input_file_name()).distinct().collect())
+
+
+def test_lookup_of_one_record(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    least = Archive.open(spark, folder).stored_ids.agg(F.min("record_id")).first()[0]
+    rows = jobs.record_lookup(spark, folder).collect()
+    assert {r.record_id for r in rows} == {least} and len(rows) == 12
+    assert jobs.record_lookup(spark, folder, "no such record").count() == 0
