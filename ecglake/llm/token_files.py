@@ -43,19 +43,25 @@ def _tokenizer(definition: bytes):
 def encode_words(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """Ids of whole texts for a tokenizer that splits at white space and drops it.
 
-    Each distinct word is encoded once. Strings of special tokens in a text are
-    ordinary text. Returns all ids and each text's bounds among them.
+    The tokenizer must also split punctuation from the letters before it, so that
+    "word", "word." and "word," share one encoding. Each distinct word is encoded
+    once, many in one string, and their ids are told apart by their places in it.
+    Strings of special tokens in a text are ordinary text. Returns all ids and
+    each text's bounds among them.
     """
-    words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    apart = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\p{Ll})([.,!?;:])", r"\1 \2")
+    words = pc.ascii_split_whitespace(apart)
     bounds = words.offsets.to_numpy()
     coded = words.flatten().dictionary_encode()
     distinct = coded.dictionary
     ids, counts = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
     for at in range(0, len(distinct), _WORDS_AT_ONCE):
-        part = distinct.slice(at, _WORDS_AT_ONCE).to_pylist()
-        got = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+        part = distinct.slice(at, _WORDS_AT_ONCE)
+        got = tokenizer.encode(" ".join(part.to_pylist()), add_special_tokens=False)
+        ends = np.cumsum(pc.utf8_length(part).to_numpy() + 1)
+        begins = np.array([begin for begin, _ in got.offsets], np.int64)
         ids.append(np.array(got.ids, np.uint32))
-        counts.append(np.bincount(np.array(got.word_ids, np.int64), minlength=len(part)))
+        counts.append(np.bincount(np.searchsorted(ends, begins, side="right"), minlength=len(part)))
     word_bounds = np.cumsum(np.concatenate(counts))
     ids, inner = tx.take_ragged(np.concatenate(ids), word_bounds, coded.indices.to_numpy(zero_copy_only=False))
     return ids, inner[bounds - bounds[0]]
