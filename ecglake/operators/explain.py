@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ecglake.operators.metrics import NUM_CLASSES, argmax
+from ecglake.operators.metrics import argmax
 from ecglake.schemas import FEATURES
 
 GRID_SIZE = 100
@@ -111,7 +111,7 @@ def shapley_weight(size: int, m: int) -> float:
 
 
 def shap_values(model: PipelineModel, records: DataFrame, background: DataFrame,
-                features: Sequence[str] = FEATURES, k: int = NUM_CLASSES) -> DataFrame:
+                features: Sequence[str] = FEATURES) -> DataFrame:
     """Exact interventional Shapley values of each feature for each class probability.
 
     records and background carry record_id and the raw feature columns; the
@@ -133,7 +133,7 @@ def shap_values(model: PipelineModel, records: DataFrame, background: DataFrame,
     )
     prob = vector_to_array(F.col("rf_probability"))
     scored = model.transform(hybrid).select("record_id", "mask", prob.alias("p"))
-    value = scored.select("record_id", "mask", F.posexplode(F.slice("p", 1, k)).alias("label", "p")).groupBy(
+    value = scored.select("record_id", "mask", F.posexplode("p").alias("label", "p")).groupBy(
         "record_id", "mask", "label").agg(F.avg("p").alias("v"))
     # Pair every coalition without feature i with the same coalition plus i.
     feats = F.broadcast(spark.createDataFrame([(1 << i, f) for i, f in enumerate(features)], "bit int, feature string"))

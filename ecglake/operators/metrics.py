@@ -8,7 +8,7 @@ distributed running totals rather than one sort per class.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecglake.operators.ordering import running_totals
@@ -56,20 +56,21 @@ def severity_band(prediction: Column) -> Column:
     return F.when(prediction < 3, "green").when(prediction < 5, "orange").otherwise("red")
 
 
-def class_grid(spark: SparkSession, k: int = NUM_CLASSES) -> DataFrame:
-    """All (label, prediction) cells of a k x k matrix."""
-    return spark.range(k * k).select(
-        (F.col("id") / k).cast("int").alias("label"), (F.col("id") % k).cast("int").alias("prediction")
-    )
+def class_grid(scored: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
+    """All (label, prediction) cells of a K x K matrix per group.
+
+    K covers every class that the scores or rows name; without rows it is the default taxonomy's.
+    """
+    named = F.greatest(F.array_size("probability"), F.col("label") + 1, F.col("prediction") + 1)
+    sizes = scored.groupBy(*groups).agg(F.coalesce(F.max(named), F.lit(NUM_CLASSES)).cast("int").alias("_k"))
+    every = F.explode(F.sequence(F.lit(0), F.col("_k") - 1))
+    return sizes.select("*", every.alias("label")).select(*groups, "label", every.alias("prediction"))
 
 
-def confusion_matrix(scored: DataFrame, k: int = NUM_CLASSES, groups: tuple[str, ...] = ()) -> DataFrame:
-    """Counts per (label, prediction) over all k x k cells, with column- and row-normalised shares."""
+def confusion_matrix(scored: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
+    """Counts per (label, prediction) over all cells, with column- and row-normalised shares."""
     counts = scored.groupBy(*groups, "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
-    grid = class_grid(scored.sparkSession, k)
-    if groups:
-        keys = scored.select(*groups).distinct()
-        grid = _expand(keys, grid)
+    grid = class_grid(scored, groups)
     cells = grid.join(counts, [*groups, "label", "prediction"], "left").select(
         *groups, "label", "prediction", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
@@ -82,13 +83,6 @@ def confusion_matrix(scored: DataFrame, k: int = NUM_CLASSES, groups: tuple[str,
     )
 
 
-def _expand(keys: DataFrame, grid: DataFrame) -> DataFrame:
-    """Every group key with every cell, by exploding the fixed cell list on each key row."""
-    cells = [(r["label"], r["prediction"]) for r in grid.collect()]
-    arr = F.array(*[F.struct(F.lit(a).alias("label"), F.lit(b).alias("prediction")) for a, b in cells])
-    return keys.select("*", F.explode(arr).alias("c")).select(*keys.columns, "c.label", "c.prediction")
-
-
 def _safe(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num, den), F.lit(0.0)).cast("double")
 
@@ -149,9 +143,9 @@ def accuracy_by_age(scored: DataFrame, bands: DataFrame) -> DataFrame:
     )
 
 
-def macro_scores(scored: DataFrame, k: int = NUM_CLASSES, groups: tuple[str, ...] = ()) -> DataFrame:
+def macro_scores(scored: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
     """Macro precision, recall and F1 over classes seen, balanced accuracy and clinical score."""
-    confusion = confusion_matrix(scored, k, groups)
+    confusion = confusion_matrix(scored, groups)
     report = class_report(confusion, "none", groups)
     classes_seen = scored.select(*groups, "label").unionByName(
         scored.select(*groups, F.col("prediction").alias("label"))
@@ -189,10 +183,10 @@ def critical_error_rate(scored: DataFrame) -> DataFrame:
     )
 
 
-def class_scores(scored: DataFrame, k: int = NUM_CLASSES, keep: tuple[str, ...] = ()) -> DataFrame:
+def class_scores(scored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per record and class: (keep..., record_id, class, positive, score)."""
     return scored.select(
-        *keep, "record_id", "label", F.posexplode(F.slice("probability", 1, k)).alias("cls", "score")
+        *keep, "record_id", "label", F.posexplode("probability").alias("cls", "score")
     ).select(*keep, "record_id", F.col("cls").cast("int").alias("class"),
              (F.col("label") == F.col("cls")).alias("positive"), "score")
 
@@ -227,19 +221,19 @@ def roc_curves(scores: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def roc_one_vs_rest(scored: DataFrame, k: int = NUM_CLASSES) -> DataFrame:
+def roc_one_vs_rest(scored: DataFrame) -> DataFrame:
     """ROC points and AUC of each class against all others."""
-    return roc_curves(class_scores(scored, k))
+    return roc_curves(class_scores(scored))
 
 
-def roc_one_vs_normal(scored: DataFrame, k: int = NUM_CLASSES, normal: int = 0) -> DataFrame:
+def roc_one_vs_normal(scored: DataFrame, normal: int = 0) -> DataFrame:
     """ROC of each class c != normal on rows of class c or normal, scored by p[c] as given."""
-    scores = class_scores(scored.withColumn("true_class", F.col("label")), k, ("true_class",))
+    scores = class_scores(scored.withColumn("true_class", F.col("label")), ("true_class",))
     kept = scores.where((F.col("class") != normal) & (F.col("positive") | (F.col("true_class") == normal)))
     return roc_curves(kept.select("record_id", "class", "positive", "score"))
 
 
-def normal_vs_pathological(scored: DataFrame, k: int = NUM_CLASSES, normal: int = 0) -> DataFrame:
+def normal_vs_pathological(scored: DataFrame, normal: int = 0) -> DataFrame:
     """One row: sensitivity, specificity and AUC of the normal class against all others.
 
     Normal is the positive side. A pathological record counts as right with any
@@ -258,7 +252,7 @@ def normal_vs_pathological(scored: DataFrame, k: int = NUM_CLASSES, normal: int
         share(other("n") - other("as_normal"), other("n")).alias("specificity"),
         F.coalesce(F.avg(F.when(~is_normal, 1 - F.col("as_normal") / F.col("n"))), F.lit(0.0)).alias("specificity_by_class"),
     )
-    area = roc_one_vs_rest(scored, k).where(F.col("label") == normal).agg(F.max("auc").alias("auc"))
+    area = roc_one_vs_rest(scored).where(F.col("label") == normal).agg(F.max("auc").alias("auc"))
     return rates.join(F.broadcast(area))
 
 
@@ -275,11 +269,11 @@ def macro_auc(roc: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
     return per.groupBy(*groups).agg(F.avg("auc").alias("roc_auc_ovr"))
 
 
-def class_probabilities(scored: DataFrame, classes: DataFrame, k: int = NUM_CLASSES) -> DataFrame:
+def class_probabilities(scored: DataFrame, classes: DataFrame) -> DataFrame:
     """Per record and class: group name, probability and rank by descending severity."""
     names = F.broadcast(classes.select("label", "diagnosis_label"))
-    rows = scored.select("record_id", F.posexplode(F.slice("probability", 1, k)).alias("label", "probability"))
+    rows = scored.select("record_id", F.array_size("probability").alias("k"), F.posexplode("probability").alias("label", "probability"))
     return rows.join(names, "label", "left").select(
         "record_id", F.col("label").cast("int"), "diagnosis_label", "probability",
-        (F.lit(k) - F.col("label")).cast("int").alias("rank"),
+        (F.col("k") - F.col("label")).cast("int").alias("rank"),
     )

@@ -199,6 +199,11 @@ class Archive:
     def classes(self) -> DataFrame:
         return labels.class_names(self.taxonomy)
 
+    @cached_property
+    def n_classes(self) -> int:
+        """Number of classes of the archive's taxonomy."""
+        return labels.validate_taxonomy(self.taxonomy)
+
     def cohort(self, name: str | None) -> DataFrame:
         return cohort_lists.cohort_filter(self.metadata.select("record_id"), self.cohorts, name)
 

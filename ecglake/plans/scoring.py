@@ -76,8 +76,7 @@ def write_evaluation(scored: DataFrame, out: str, grid: DataFrame | None = None)
 def train_model(spark: SparkSession, folder: str, feature_list: Sequence[str] = FEATURES) -> DataFrame:
     """Prepare, split, fit on the train side, save; every record with side and test-side scores."""
     m = training.Modeling.open(spark, folder)
-    labels.validate_taxonomy(m.a.taxonomy)
-    model = forest.fit(m.a.train_rows, feature_list)
+    model = forest.fit(m.a.train_rows, feature_list, k=m.a.n_classes)
     m.save(model, session.new_work_dir(spark, "model"), {"n_estimators": forest.N_ESTIMATORS}, feature_list)
     scored = forest.probabilities(model, m.a.test_rows).select("record_id", "prediction", "probability")
     return m.a.split.join(scored, "record_id", "left").select(

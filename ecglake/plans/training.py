@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ecglake import session
 from ecglake.operators import explain, forest, labels, metrics, sampling
+from ecglake.operators.metrics import NUM_CLASSES
 from ecglake.operators.quantiles import exact_quantiles
 from ecglake.plans.archive import Archive
 from ecglake.schemas import FEATURES
@@ -76,7 +77,7 @@ def partitions_for(rows: int) -> int:
     return max(1, -(-rows // ROWS_PER_PARTITION))
 
 
-def fold_models(rows: DataFrame, features: Sequence[str], scaling: bool, weighted: bool):
+def fold_models(rows: DataFrame, features: Sequence[str], scaling: bool, weighted: bool, k: int = NUM_CLASSES):
     """Per training fold: its preprocessing stages and its ready training table.
 
     Every row is copied once into each fold it trains (all folds but its own);
@@ -127,7 +128,7 @@ def fold_models(rows: DataFrame, features: Sequence[str], scaling: bool, weighte
             "train_fold", "label", (F.col("_rows") / (F.col("_k") * F.col("_n"))).alias("weight"))
         table = table.join(F.broadcast(w), ["train_fold", "label"])
     table = forest.with_label_metadata(assembler.transform(table).select(
-        "train_fold", "label", "features", *(["weight"] if weighted else [])))
+        "train_fold", "label", "features", *(["weight"] if weighted else [])), k)
     table = session.cut_lineage(table)
     n = table.groupBy("train_fold").count().agg(F.max("count")).first()[0] or 0
     return folds, stages, table, partitions_for(n)
@@ -140,6 +141,7 @@ def fold_scores(
     scaling: bool = True,
     weighted: bool = True,
     threads: int = FIT_THREADS,
+    k: int = NUM_CLASSES,
 ) -> DataFrame:
     """Scored rows (setting, fold, side, record_id, label, prediction, probability) of every fold fit.
 
@@ -148,7 +150,7 @@ def fold_scores(
     model scores every row, tagged train or test by fold. Forest fits run
     concurrently from a thread pool.
     """
-    folds, stages, table, parts = fold_models(rows, features, scaling, weighted)
+    folds, stages, table, parts = fold_models(rows, features, scaling, weighted, k)
     jobs = [(s, f) for s in range(len(settings_list)) for f in folds]
     out = session.new_work_dir(rows.sparkSession, "fold-scores")
 
@@ -211,7 +213,7 @@ class Modeling:
 
     @cached_property
     def model(self) -> PipelineModel:
-        return forest.fit(self.a.train_rows, FEATURES)
+        return forest.fit(self.a.train_rows, FEATURES, k=self.a.n_classes)
 
     def predict(self, model: PipelineModel | None = None) -> DataFrame:
         return forest.probabilities(model or self.model, self.a.test_rows)
@@ -246,7 +248,7 @@ class Modeling:
 
     def cross_validate(self, settings: dict | None = None) -> DataFrame:
         rows = self.a.train_rows.join(self.folds.select("record_id", "fold"), "record_id")
-        scored = fold_scores(rows, [forest_settings(settings or {})])
+        scored = fold_scores(rows, [forest_settings(settings or {})], k=self.a.n_classes)
         out = grouped_metrics(scored, ["fold", "side"])
         return out.where(F.col("metric").isin(*CV_METRICS)).select(
             F.col("fold").cast("int"), "side", "metric", F.col("value").cast("double"))
@@ -266,7 +268,7 @@ class Modeling:
             if s not in distinct:
                 distinct.append(s)
         rows = self.a.train_rows.join(self.folds.select("record_id", "fold"), "record_id")
-        scored = fold_scores(rows, distinct).where(F.col("side") == "test")
+        scored = fold_scores(rows, distinct, k=self.a.n_classes).where(F.col("side") == "test")
         per = grouped_metrics(scored, ["setting", "fold"]).where(F.col("metric").isin(*TUNING_METRICS))
         mapping = self.spark.createDataFrame(
             [(i, distinct.index(forest_settings(c))) for i, c in enumerate(cands)], "candidate int, setting int")
@@ -297,7 +299,7 @@ class Modeling:
                                     "mean_test", "std_test")}
 
     def refit_best(self) -> PipelineModel:
-        return forest.fit(self.a.train_rows, FEATURES, **_fit_args(forest_settings(self.best)))
+        return forest.fit(self.a.train_rows, FEATURES, k=self.a.n_classes, **_fit_args(forest_settings(self.best)))
 
     # Stability -------------------------------------------------------------------
 
@@ -325,7 +327,7 @@ class Modeling:
         draws = self.bootstrap_sample()
         rows = draws.join(self.a.imputed_dataset.select("record_id", "label", *FEATURES), "record_id")
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
-        table = session.cut_lineage(forest.with_label_metadata(assembler.transform(rows).select("replicate", "label", "features")))
+        table = session.cut_lineage(forest.with_label_metadata(assembler.transform(rows).select("replicate", "label", "features"), self.a.n_classes))
         replicates = sorted(r[0] for r in table.select("replicate").distinct().collect())
         n = table.groupBy("replicate").count().agg(F.max("count")).first()[0] or 0
         parts = partitions_for(n)

@@ -67,3 +67,12 @@ def test_accuracy_summary_omits_empty_classes(spark):
     acc = metrics.accuracy_summary(scored(spark, [0, 0, 7, 7], [0, 0, 0, 7])).collect()
     got = {r.label: (r.n, r.accuracy) for r in acc}
     assert got == {None: (4, 0.75), 0: (2, 1.0), 7: (2, 0.5)}
+
+
+def test_a_ninth_class_is_counted(spark):
+    """Made-up scores of a taxonomy with nine groups."""
+    sure = lambda c: [1.0 if i == c else 0.0 for i in range(9)]
+    s = scored(spark, [0, 8, 8], [0, 8, 0], [sure(0), sure(8), sure(0)])
+    cm = metrics.confusion_matrix(s).collect()
+    assert len(cm) == 81 and sum(r.n for r in cm) == 3
+    assert {r.label: r.auc for r in metrics.roc_one_vs_rest(s).collect()} == {0: 0.75, 8: 0.75}
