@@ -71,7 +71,8 @@ def _nodes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
     """The most frequent shingles, rarest first, from counts over all documents.
 
-    A shingle's count misses batches that hold it only once.
+    A shingle's count misses batches that hold it only once. Levels of frequency
+    are taken whole, from the top, as long as they hold no more than FREQUENT.
     """
     def run(batches):
         for batch in batches:
@@ -81,8 +82,15 @@ def frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
                 yield pa.RecordBatch.from_pydict({"shingle": values[often].view(np.int64), "n": counts[often]})
 
     counts = docs.select(text).mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
-    return top["shingle"].to_numpy()[::-1].view(np.uint64)
+    levels = files.written(counts.withColumn("level", F.floor(8 * F.log2("n")).cast("int")), "shingle-counts")
+    lowest, total = 1000, 0
+    for row in levels.groupBy("level").count().orderBy(F.desc("level")).collect():  # eight levels for each doubling
+        total += row["count"]
+        if total > FREQUENT:
+            break
+        lowest = row.level
+    top = levels.where(F.col("level") >= lowest).select("shingle", "n").toArrow().sort_by([("n", "ascending"), ("shingle", "ascending")])
+    return top["shingle"].to_numpy().view(np.uint64)
 
 
 def indexed(docs: DataFrame, key: str, text: str) -> DataFrame:
