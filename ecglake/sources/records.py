@@ -11,7 +11,7 @@ large share of the files never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecglake.schemas import DEFAULT_ROOT
@@ -28,6 +28,21 @@ def _stem_pattern() -> str:
     return r"^([^/]+)/([^/]+)/([^/]+)\.hea$"
 
 
+def read_record_tree(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Header and waveform files under a folder, as the two listing tables that all jobs read.
+
+    Columns: path, modified_at, length, content (text for headers, bytes for
+    waveforms). Paths of a local disk have no scheme, so `root` matches them as given.
+    """
+    def listing(suffix: str, kind: str) -> DataFrame:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{suffix}").load(root)
+        return files.select(
+            F.regexp_replace("path", "^file:/+", "/").alias("path"), F.col("modificationTime").alias("modified_at"),
+            "length", F.col("content").cast(kind).alias("content"))
+
+    return listing(".hea", "string"), listing(".mat", "binary")
+
+
 def scan_records(headers: DataFrame, signals: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """One row per scannable header: record id, paths, chosen flag and file times.
 

@@ -87,3 +87,16 @@ def test_lookup_of_one_record(spark, data_dir):
     rows = jobs.record_lookup(spark, folder).collect()
     assert {r.record_id for r in rows} == {least} and len(rows) == 12
     assert jobs.record_lookup(spark, folder, "no such record").count() == 0
+
+
+def test_a_folder_of_files_becomes_the_listing_tables(spark, tmp_path):
+    """Made-up files, one pair two folders deep and one header too shallow."""
+    (tmp_path / "a" / "b").mkdir(parents=True)
+    (tmp_path / "a" / "b" / "r1.hea").write_text("r1 12 500 5000\n#Age: 40\n")
+    (tmp_path / "a" / "b" / "r1.mat").write_bytes(b"\x1e\x00")
+    (tmp_path / "a" / "r2.hea").write_text("r2")
+    headers, signals = records.read_record_tree(spark, str(tmp_path))
+    found = records.scan_records(headers, signals, str(tmp_path)).collect()
+    assert [(r.record_id, r.signal_path) for r in found] == [("r1", f"{tmp_path}/a/b/r1.mat")]
+    assert headers.where("content like '%#Age: 40%'").count() == 1
+    assert bytes(signals.first().content) == b"\x1e\x00"
