@@ -1,6 +1,6 @@
 """Licence scan: whole texts and single lines looked up among known licence digests, in DataFrame functions only.
 
-Texts are reduced to a canonical form first: lower case, no copyright lines, one
+Texts are reduced to a canonical form first: lower case, no copyright statements, one
 spelling for equivalent words, no punctuation, single spaces. Two texts with
 the same canonical form have the same digest.
 """
@@ -41,12 +41,24 @@ SPELLINGS = (
     ("&", " and "),
 )
 
-_COPYRIGHT = r"^\W*(copyright\b|\(c\)|©|all rights reserved\W*$).*"
+# What a copyright statement begins with: a mark with a year, a field for one or a second mark, or a line's first word before a name.
+_MARK = (
+    r"(?i:\bcopyright\s*(?:\(c\)|©)|(?:\bcopyright|\(c\)|©)\s*(?:by\s+)?(?=\d{4}|[<\[{]))"
+    r"|^\W*(?:Copyright\s+(?:by\s+)?|©\s*)(?=\p{Lu})"
+)
+# First words of licences, which may follow a holder's name without a full stop.
+_OPENING = (
+    r"(?i:permission (?:is|to)\b|redistribution and use\b|(?:dual[- ])?licen[sc]ed under\b|released under\b|everyone is permitted\b"
+    r"|spdx-licen[sc]e|all rights reserved\b|th(?:is|e) (?:software|program|library|work|file|document|source code|font software)\b)"
+)
+# The full stop that ends a sentence, not the one of an initial or title; after a company's "Inc." a capital must follow.
+_STOP = r"(?:(?<!\b(?i:inc|ltd|co|corp|llc|dr|jr|sr|st|\p{L}))\.(?=\s|$)|(?<=\b(?i:inc|ltd|co|corp|llc))\.(?=\s+\p{Lu}))"
+_COPYRIGHT = rf"(?:{_MARK}).*?(?:{_STOP}|(?=\b{_OPENING})|$)|(?i:\ball rights reserved\b)"
 
 
 def canonical(line: Column) -> Column:
-    """Canonical form of one line; empty for null, for copyright lines and for lines without letter or digit."""
-    out = F.regexp_replace(F.lower(F.coalesce(line, F.lit(""))), _COPYRIGHT, "")
+    """Canonical form of one line without copyright statements; empty for null and for lines without letter or digit."""
+    out = F.lower(F.regexp_replace(F.coalesce(line, F.lit("")), _COPYRIGHT, " "))
     for pattern, word in SPELLINGS:
         out = F.regexp_replace(out, pattern, word)
     return F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))

@@ -133,6 +133,26 @@ def test_licences_survive_new_spelling(spark):
     assert [got[k].licence for k in (1, 2, 3)] == [None] * 3
 
 
+def test_only_the_copyright_statement_is_removed(spark):
+    """Made-up holders; what follows a statement on its line stays."""
+    mit = (licences.TEXTS / "MIT.txt").read_text()
+    one_line = " ".join(mit.split())
+    lines = {
+        "Copyright (c) 2020 John Q. Public, Foo Inc. and others. All rights reserved.": "",
+        "© 2019-2021 Foo GmbH": "",
+        "Copyright The Foo Authors": "",
+        "(c) 2021 X. Licensed under the Apache License, Version 2.0.": "licensed under the apache license version 2 0",
+        "Copyright 2021 Foo Ltd. The weather is fine.": "the weather is fine",
+        "(c) You must retain all notices": "c you must retain all notices",
+        "COPYRIGHT HOLDERS BE LIABLE": "copyright holders be liable",
+    }
+    got = spark.createDataFrame(list(lines.items()), "line string, expected string").select("line", "expected", licences.canonical(F.col("line")).alias("got"))
+    assert [r for r in got.collect() if r.got != r.expected] == []
+    holders = ["Copyright (c) 2020 X.", "Copyright (c) 2020 Foo Bar", "Copyright 2020, Foo, Inc. All rights reserved."]
+    rows = [(one_line.replace("Copyright (c) <year> <copyright holders>", h),) for h in holders]
+    assert [r.licence for r in licences.scan(spark.createDataFrame(rows, "text string")).collect()] == ["MIT"] * 3
+
+
 def test_near_copies_equal_brute_force(docs, rows):
     sets = []
     for _, text, *_ in rows:
