@@ -7,14 +7,19 @@ the same canonical form have the same digest.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Folder of full licence texts, one file per SPDX identifier.
+# Folder of full licence texts, one file per SPDX identifier. The GNU texts don't say whether later versions are
+# allowed, so they stand for "only".
 TEXTS = Path(__file__).parent / "licence_texts"
 
+# Where copies of long licences often end: around the end of the terms, and before notices to fill in.
+_ENDS = r"(?im)^\s*END OF TERMS AND CONDITIONS|(?<=END OF TERMS AND CONDITIONS)|^\s*(?:ADDENDUM: How|EXHIBIT A\b)|^ *Licensed under the Apache License"
+
 # Short notices that stand for a licence, by SPDX identifier.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -44,7 +49,7 @@ SPELLINGS = (
 # What a copyright statement begins with: a mark with a year, a field for one or a second mark, or a line's first word before a name.
 _MARK = (
     r"(?i:\bcopyright\s*(?:\(c\)|©)|(?:\bcopyright|\(c\)|©)\s*(?:by\s+)?(?=\d{4}|[<\[{]))"
-    r"|^\W*(?:Copyright\s+(?:by\s+)?|©\s*)(?=\p{Lu})"
+    r"|^\W*(?:Copyright\s+(?:by\s+)?|©\s*)(?=\p{Lu}|\w+,? (?:Inc|Ltd|LLC|GmbH)\b)"
 )
 # First words of licences, which may follow a holder's name without a full stop.
 _OPENING = (
@@ -55,6 +60,16 @@ _OPENING = (
 _STOP = r"(?:(?<!\b(?i:inc|ltd|co|corp|llc|dr|jr|sr|st|\p{L}))\.(?=\s|$)|(?<=\b(?i:inc|ltd|co|corp|llc))\.(?=\s+\p{Lu}))"
 _COPYRIGHT = rf"(?:{_MARK}).*?(?:{_STOP}|(?=\b{_OPENING})|$)|(?i:\ball rights reserved\b)"
 
+# Parts of canonical texts that differ between copies of one licence: addresses, sample names, and the holder's name in BSD terms.
+_VARIABLE = (
+    r" (?:(?:51 franklin st|59 temple pl|675 mass)\w*(?: \w+){2,8}? usa|write to the free software foundation inc"
+    r"|see (?:www )?gnu org licenses|fsf org|www gnu org (?:licenses|philosophy)(?= why )|www apache org licenses(?: license 2 0)?"
+    r"|ty coon|moe ghoul|appendix(?= how to apply )|(?:owner|holder)(?<= copyright \w{5,6})"
+    r"|neither the names? of(?: \S+){1,12}?(?= nor the names of )"
+    r"|provided by(?: \S+){1,10}?(?= and contributors as is )"
+    r"|in no event shall(?: \S+){1,10}?(?= or contributors be liable ))(?= |$)"
+)
+
 
 def canonical(line: Column) -> Column:
     """Canonical form of one line without copyright statements; empty for null and for lines without letter or digit."""
@@ -68,12 +83,30 @@ def _canonical_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), canonical), lambda line: line != "")
 
 
+def _digest(lines: Column) -> Column:
+    return F.sha2(F.regexp_replace(F.array_join(lines, " "), _VARIABLE, ""), 256)
+
+
+def _copies(text: str) -> set[str]:
+    """The forms in which a licence text is passed on: cut at its end, under other titles, with plain list marks, on one line."""
+    text = text.strip()
+    forms = {text, text.replace("GNU Lesser General", "GNU Library General"), *(text[:end.start()] for end in re.finditer(_ENDS, text))}
+    if len(forms) == 1:
+        title, terms = text.split("\n", 1)
+        name = title.removesuffix(" License")
+        titles = {"", title, f"The {title}", f"{title} ({name})", f"The {title} ({name})"}
+        if name.startswith("BSD "):
+            titles |= {"BSD License", "The BSD License", f"The {name[4:]} BSD License", "New BSD License", "Software License Agreement (BSD License)"}
+        forms = {f"{title}\n{terms}" for title in titles}
+    forms |= {re.sub(r"(?m)^\s*(?:\d+\.|\([a-z]\))\s", "", form) for form in forms} | {re.sub(r"(?m)^\s*\([a-z]\)\s", "", form) for form in forms}
+    return forms | {" ".join(form.split()) for form in forms}
+
+
 def known_digests(spark: SparkSession) -> DataFrame:
-    """Digest and licence of every known text and notice: a fixed list of a few dozen rows."""
-    texts = [(path.stem, path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
-    untitled = [(name, text.split("\n", 1)[1]) for name, text in texts]
-    rows = spark.createDataFrame([*texts, *untitled, *NOTICES], "licence string, text string")
-    return rows.select(F.sha2(F.array_join(_canonical_lines(F.col("text")), " "), 256).alias("digest"), "licence").distinct()
+    """Digest and licence of every known text and notice: a fixed list of a few hundred rows."""
+    texts = [(path.stem, form) for path in sorted(TEXTS.glob("*.txt")) for form in sorted(_copies(path.read_text("utf-8")))]
+    rows = spark.createDataFrame([*texts, *NOTICES], "licence string, text string")
+    return rows.select(_digest(_canonical_lines(F.col("text"))).alias("digest"), "licence").distinct()
 
 
 def scan(docs: DataFrame, text: str = "text", known: DataFrame | None = None) -> DataFrame:
@@ -90,7 +123,7 @@ def scan(docs: DataFrame, text: str = "text", known: DataFrame | None = None) ->
     return (
         docs.drop("text_digest", "licence", "notices")
         .withColumn("_lines", _canonical_lines(F.col(text)))
-        .withColumn("text_digest", F.sha2(F.array_join("_lines", " "), 256))
+        .withColumn("text_digest", _digest(F.col("_lines")))
         .withColumn("notices", F.array_sort(F.array_distinct(F.filter(
             F.transform("_lines", lambda line: names[F.sha2(line, 256)]), lambda name: name.isNotNull()))))
         .join(F.broadcast(table), F.col("text_digest") == F.col("_digest"), "left")

@@ -153,6 +153,42 @@ def test_only_the_copyright_statement_is_removed(spark):
     assert [r.licence for r in licences.scan(spark.createDataFrame(rows, "text string")).collect()] == ["MIT"] * 3
 
 
+LICENCES = (
+    "0BSD Apache-2.0 Artistic-1.0-Perl BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-SA-4.0 CC0-1.0 GFDL-1.2-only GFDL-1.3-only GPL-1.0-only "
+    "GPL-2.0-only GPL-3.0-only ISC LGPL-2.0-only LGPL-2.1-only LGPL-3.0-only MIT MPL-1.1 MPL-2.0 NCSA OFL-1.1 Unlicense Zlib"
+).split()
+
+
+@pytest.fixture(scope="module")
+def found_licences(spark):
+    """Licences found for each full text with Windows line ends and indented, on one line, and with a word added."""
+    rows = []
+    for path in licences.TEXTS.glob("*.txt"):
+        text = path.read_text("utf-8")
+        rows += [(path.stem, 0, "\r\n".join(f"   {line}" for line in text.splitlines())), (path.stem, 1, " ".join(text.split())), (path.stem, 2, text + "\nmore")]
+    found = licences.scan(spark.createDataFrame(rows, "name string, k int, text string")).collect()
+    return {(r.name, r.k): r.licence for r in found}
+
+
+@pytest.mark.parametrize("name", LICENCES)
+def test_full_licence_text_is_found(found_licences, name):
+    assert [found_licences.get((name, k)) for k in range(3)] == [name, name, None]
+
+
+def test_usual_copies_of_a_licence_are_found(spark):
+    """Made-up holders in BSD terms, another title, an old address and terms without the guide to their use."""
+    read = lambda name: (licences.TEXTS / f"{name}.txt").read_text("utf-8")
+    gpl = re.sub(r"51 Franklin Street, Fifth Floor, Boston, MA\s+02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307", read("GPL-2.0-only"))
+    rows = [
+        ("BSD-3-Clause", re.sub(r"the copyright holder nor", "Foo Bar nor", read("BSD-3-Clause")).replace("COPYRIGHT HOLDERS AND", "REGENTS AND")),
+        ("MIT", read("MIT").replace("MIT License", "The MIT License (MIT)")),
+        ("GPL-2.0-only", gpl),
+        ("Apache-2.0", read("Apache-2.0").split("END OF TERMS")[0]),
+    ]
+    got = licences.scan(spark.createDataFrame(rows, "expected string, text string")).collect()
+    assert [r.expected for r in got if r.licence != r.expected] == []
+
+
 def test_near_copies_equal_brute_force(docs, rows):
     sets = []
     for _, text, *_ in rows:
