@@ -1,4 +1,4 @@
-"""Licence scan: whole texts and single lines looked up among known licence digests, in DataFrame functions only.
+"""Licence scan: whole texts looked up among known licence digests, and notices inside texts, in DataFrame functions only.
 
 Texts are reduced to a canonical form first: lower case, no copyright statements, one
 spelling for equivalent words, no punctuation, single spaces. Two texts with
@@ -13,6 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ecglake.llm import licence_notices
+
 # Folder of full licence texts, one file per SPDX identifier. The GNU texts don't say whether later versions are
 # allowed, so they stand for "only".
 TEXTS = Path(__file__).parent / "licence_texts"
@@ -20,18 +22,6 @@ TEXTS = Path(__file__).parent / "licence_texts"
 # Where copies of long licences often end: around the end of the terms, and before notices to fill in.
 _ENDS = r"(?im)^\s*END OF TERMS AND CONDITIONS|(?<=END OF TERMS AND CONDITIONS)|^\s*(?:ADDENDUM: How|EXHIBIT A\b)|^ *Licensed under the Apache License"
 
-# Short notices that stand for a licence, by SPDX identifier.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-)
-
 # Spellings that count as the same word, as patterns on lower-case text.
 SPELLINGS = (
     ("licence", "license"),
@@ -44,6 +34,7 @@ SPELLINGS = (
     ("per cent", "percent"),
     ("https?://", ""),
     ("&", " and "),
+    (r"(gpl\W?v?\d(?:\.\d)?)\+", "$1 or later"),
 )
 
 # What a copyright statement begins with: a mark with a year, a field for one or a second mark, or a line's first word before a name.
@@ -103,14 +94,17 @@ def _copies(text: str) -> set[str]:
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
-    """Digest and licence of every known text and notice: a fixed list of a few hundred rows."""
+    """Digest and licence of every known text: a fixed list of a few hundred rows."""
     texts = [(path.stem, form) for path in sorted(TEXTS.glob("*.txt")) for form in sorted(_copies(path.read_text("utf-8")))]
-    rows = spark.createDataFrame([*texts, *NOTICES], "licence string, text string")
+    rows = spark.createDataFrame(texts, "licence string, text string")
     return rows.select(_digest(_canonical_lines(F.col("text"))).alias("digest"), "licence").distinct()
 
 
 def scan(docs: DataFrame, text: str = "text", known: DataFrame | None = None) -> DataFrame:
-    """Append text_digest, licence (the whole text is a known one) and notices (licences named by single lines).
+    """Append text_digest, licence (the whole text is a known one) and notices.
+
+    Notices are the licences named by standard headers, by SPDX identifier
+    lines, and by single lines that hold a known text.
 
     `known` has the columns digest and licence and is read on the driver, so
     keep it to thousands of rows. A null or blank text has the digest of the
@@ -124,8 +118,10 @@ def scan(docs: DataFrame, text: str = "text", known: DataFrame | None = None) ->
         docs.drop("text_digest", "licence", "notices")
         .withColumn("_lines", _canonical_lines(F.col(text)))
         .withColumn("text_digest", _digest(F.col("_lines")))
-        .withColumn("notices", F.array_sort(F.array_distinct(F.filter(
-            F.transform("_lines", lambda line: names[F.sha2(line, 256)]), lambda name: name.isNotNull()))))
+        .withColumn("notices", F.array_sort(F.array_distinct(F.concat(
+            F.filter(F.transform("_lines", lambda line: names[F.sha2(line, 256)]), lambda name: name.isNotNull()),
+            licence_notices.in_headers(F.array_join("_lines", " ")),
+            licence_notices.in_identifiers(F.col(text))))))
         .join(F.broadcast(table), F.col("text_digest") == F.col("_digest"), "left")
         .drop("_lines", "_digest")
     )

@@ -189,6 +189,31 @@ def test_usual_copies_of_a_licence_are_found(spark):
     assert [r.expected for r in got if r.licence != r.expected] == []
 
 
+NOTICES = {
+    '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance': ["Apache-2.0"],
+    "The ASF licenses this file to You under the Apache License, Version 2.0": ["Apache-2.0"],
+    " * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+    " * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later version.": ["GPL-2.0-or-later"],
+    "modify it under the terms of the GNU General Public License version 2 as\npublished by the Free Software Foundation.": ["GPL-2.0-only"],
+    "modify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.": ["LGPL-2.1-or-later"],
+    "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
+    "It is released under version 3 of the GNU Affero General Public License.": ["AGPL-3.0-only"],
+    "Distributed under GPLv2+.": ["GPL-2.0-or-later"],
+    "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": ["CC-BY-NC-SA-4.0"],
+    "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+    "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+    "// SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR bsd-3-clause */": ["BSD-3-Clause", "GPL-2.0-or-later"],
+    "Put an SPDX-License-Identifier: line in every file. It was published by the MIT Press, under pressure.": [],
+}
+
+
+def test_standard_notices_are_found(spark):
+    rows = [(text, f"prose\n{text}\nmore prose", names) for text, names in NOTICES.items()]
+    got = licences.scan(spark.createDataFrame(rows, "notice string, text string, expected array<string>")).collect()
+    assert [(r.notice, r.notices) for r in got if r.notices != r.expected] == []
+
+
 def test_near_copies_equal_brute_force(docs, rows):
     sets = []
     for _, text, *_ in rows:
