@@ -63,19 +63,25 @@ def measure(docs: DataFrame, text: str = "text", min_words: int = 50, max_repeat
 def host_rates(measured: DataFrame, host: str) -> DataFrame:
     """Documents, failures and shrunk failure rate of each host.
 
-    The prior's mean and strength follow from the mean and variance of the
-    hosts' rates (method of moments). Where they don't vary, every host gets the
-    common mean. Rows without host belong to none.
+    The prior's mean is the share of all documents that fail. Its strength
+    follows from how much the hosts' rates vary, weighted by documents, beyond
+    what chance alone makes of so few documents (moments of the beta-binomial).
+    Where they don't vary more than that, every host gets the common mean. Rows
+    without host belong to none.
     """
     hosts = (
         measured.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("host"))
         .agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed"))
     )
-    rate = F.col("failed") / F.col("n")
-    prior = hosts.agg(F.avg(rate).alias("mean"), F.var_samp(rate).alias("variance"))
-    strength = F.greatest(F.col("mean") * (1 - F.col("mean")) / F.col("variance") - 1, F.lit(0.0))
-    shrunk = F.when(F.coalesce(F.col("variance"), F.lit(0.0)) > 0,
-                    (F.col("failed") + strength * F.col("mean")) / (F.col("n") + strength)).otherwise(F.col("mean"))
+    n, failed = F.col("n").cast("double"), F.col("failed").cast("double")
+    sums = hosts.agg(F.count("*").alias("hosts"), F.sum(n).alias("docs"), F.sum(n * n).alias("squares"),
+                     F.sum(failed).alias("all_failed"), F.sum(failed * failed / n).alias("between"))
+    mean = F.col("all_failed") / F.col("docs")
+    spread = F.try_divide(F.col("between") - F.col("all_failed") * mean, mean * (1 - mean))
+    # Correlation of two documents' failures within a host: 0 if hosts don't differ, 1 if each fails wholly or not at all.
+    within = F.try_divide(spread - (F.col("hosts") - 1), F.col("docs") - F.col("hosts") + 1 - F.col("squares") / F.col("docs"))
+    prior = sums.select(mean.alias("mean"), F.when(within > 0, F.greatest(1 / within - 1, F.lit(0.0))).alias("strength"))
+    shrunk = F.coalesce((F.col("failed") + F.col("strength") * F.col("mean")) / (F.col("n") + F.col("strength")), F.col("mean"))
     return hosts.join(F.broadcast(prior)).select("host", "n", "failed", shrunk.alias("rate"))
 
 

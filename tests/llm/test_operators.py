@@ -100,6 +100,25 @@ def test_a_bad_host_loses_its_good_documents(spark):
     assert kept == set(range(40, 201))
 
 
+def test_a_small_host_is_judged_by_what_is_usual(spark):
+    """Made-up hosts, most with one document, whose failure rates follow a beta distribution of mean 0.1 and strength 12."""
+    rng = random.Random(5)
+    rows = [("small", True), ("small", True), ("small", False)]
+    for k in range(6000):
+        rate = rng.betavariate(1.2, 10.8)
+        rows += [(f"h{k}", rng.random() < rate) for _ in range(1 if k % 2 else rng.randint(2, 12))]
+    measured = spark.createDataFrame(rows, "host string, base_failed boolean")
+    rate = host_rules.host_rates(measured, "host").where("host = 'small'").first().rate
+    assert rate == pytest.approx((2 + 1.2) / (3 + 12), abs=0.04)
+    assert host_rules.judge(measured, "host").where("host = 'small' and kept").count() == 1
+
+
+@pytest.mark.parametrize("failed", [[], [False], [True, True], [False, True]])
+def test_hosts_that_tell_nothing_get_the_common_rate(spark, failed):
+    measured = spark.createDataFrame(list(enumerate(failed)), "host long, base_failed boolean")
+    assert [r.rate for r in host_rules.host_rates(measured, "host").collect()] == [sum(failed) / len(failed) for _ in failed]
+
+
 def test_fingerprints_add_up_and_compare(docs, rows):
     got = {r.doc_id: r for r in fingerprints.compare_edits(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).collect()}
     texts = {r[0]: r[1] or "" for r in rows if r[0] is not None}
