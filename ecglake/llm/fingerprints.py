@@ -1,6 +1,6 @@
 """Document fingerprints that add up over paragraphs.
 
-A fingerprint is a vector of 16-bit lanes, the sum modulo 2**16 of one vector
+A fingerprint is a vector of 32-bit lanes, the sum modulo 2**32 of one vector
 per paragraph (line). It does not depend on the paragraphs' order, and
 paragraphs can be added or taken away without reading the rest of the text.
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ecglake.llm import text as tx
 from ecglake.session import ship_package
 
-EQUALITY = 16
+EQUALITY = 8
 LIKENESS = 256
 LANES = EQUALITY + LIKENESS
 _RUN = 3
@@ -32,21 +32,21 @@ _RUN = 3
 
 def paragraph_sums(paragraphs: pa.Array, owner: np.ndarray, n: int) -> np.ndarray:
     """Fingerprints of n texts given as paragraphs (large_string) and the text that each belongs to."""
-    out = np.zeros((n, LANES), np.uint16)
+    out = np.zeros((n, LANES), np.uint32)
     data, offsets = tx.buffer_of(paragraphs)
     for a, b in tx.runs(offsets):
         inner, bounds = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
         raw, cuts = inner.tobytes(), bounds.tolist()
-        digests = b"".join(hashlib.blake2b(raw[i:j], digest_size=2 * EQUALITY).digest() for i, j in zip(cuts[:-1], cuts[1:], strict=True))
+        digests = b"".join(hashlib.blake2b(raw[i:j], digest_size=4 * EQUALITY).digest() for i, j in zip(cuts[:-1], cuts[1:], strict=True))
         whose = owner[a:b]
         starts, ends, first = tx.word_spans(inner, bounds)
         runs, line = tx.windows(tx.span_hashes(inner, starts, ends), first, _RUN)
         rows, place = np.unique(whose, return_inverse=True)
-        equality = np.zeros((len(rows), EQUALITY), np.uint16)
-        np.add.at(equality, place, np.frombuffer(digests, "<u2").reshape(-1, EQUALITY))
+        equality = np.zeros((len(rows), EQUALITY), np.uint32)
+        np.add.at(equality, place, np.frombuffer(digests, "<u4").reshape(-1, EQUALITY))
         lane = place[line] * LIKENESS + (runs % np.uint64(LIKENESS)).astype(np.int64)
         sign = 1.0 - 2.0 * (runs >> np.uint64(63)).astype(float)
-        counts = np.bincount(lane, sign, len(rows) * LIKENESS).astype(np.int64).astype(np.uint16)
+        counts = np.bincount(lane, sign, len(rows) * LIKENESS).astype(np.int64).astype(np.uint32)
         out[rows, :EQUALITY] += equality
         out[rows, EQUALITY:] += counts.reshape(-1, LIKENESS)
     return out
@@ -61,7 +61,7 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Likeness of fingerprints row by row, 0 to 1: 1 for equal ones, else one less the share of word runs that differ."""
-    length = lambda v: (v[:, EQUALITY:].view(np.int16).astype(float) ** 2).sum(axis=1)
+    length = lambda v: (v[:, EQUALITY:].view(np.int32).astype(float) ** 2).sum(axis=1)
     both = length(a) + length(b)
     near = 1 - length(a - b) / np.where(both > 0, both, 1)
     same = (a == b).all(axis=1)
@@ -70,7 +70,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def as_text(prints: np.ndarray) -> pa.Array:
     """Fingerprints as base64 strings of little-endian lanes."""
-    return pa.array([base64.b64encode(row.tobytes()).decode() for row in prints.astype("<u2")], pa.string())
+    return pa.array([base64.b64encode(row.tobytes()).decode() for row in prints.astype("<u4")], pa.string())
 
 
 def fingerprint(docs: DataFrame, text: str = "text", drop_text: bool = False) -> DataFrame:

@@ -132,6 +132,13 @@ def test_fingerprints_add_up_and_compare(docs, rows):
     assert (one == two).all()
 
 
+def test_a_run_repeated_very_often_counts_in_full():
+    import pyarrow as pa
+    rest = " ".join(f"w{k}" for k in range(15_000))
+    one, two = (fingerprints.fingerprints(pa.array([t], pa.large_string())) for t in ("x " * 60_000, "x " * 45_000 + rest))
+    assert fingerprints.likeness(one, two)[0] == pytest.approx(0.96, abs=0.01)
+
+
 def test_mix_meets_its_targets(docs, rows):
     sized = docs.withColumn("size", tx.word_count(F.col("text")))
     got = mixing.mix(sized).cache()
