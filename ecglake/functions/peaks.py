@@ -58,22 +58,16 @@ def find_r_peaks(signal: np.ndarray, fs: float) -> np.ndarray:
     n = x.shape[0]
     smooth = int(np.rint(SMOOTH_WINDOW_S * fs))
     average = int(np.rint(AVERAGE_WINDOW_S * fs))
-    if n < 2 or n < average or n < smooth:
+    if n < 2:
         return np.empty(0, dtype=np.int32)
     grad = np.abs(np.gradient(x))
     s1 = boxcar(grad, smooth)
     s2 = boxcar(s1, average)
-    qrs = s1 > GRADIENT_THRESHOLD * s2
-    # Region starts at the sample before a rise and ends at the last sample above threshold.
-    starts = np.flatnonzero(~qrs[:-1] & qrs[1:])
-    ends = np.flatnonzero(qrs[:-1] & ~qrs[1:])
+    above = np.concatenate([[False], s1 > GRADIENT_THRESHOLD * s2, [False]])
+    # First sample of each run above the threshold, and the one after its last; runs may touch the lead's start or end.
+    starts, ends = np.flatnonzero(above[1:] != above[:-1]).reshape(-1, 2).T
     if starts.size == 0:
         return np.empty(0, dtype=np.int32)
-    ends = ends[ends > starts[0]]
-    count = min(starts.size, ends.size)
-    if count == 0:
-        return np.empty(0, dtype=np.int32)
-    starts, ends = starts[:count], ends[:count]
     min_len = np.mean(ends - starts) * MIN_LENGTH_WEIGHT
     delay = int(np.rint(MIN_DELAY_S * fs))
     accepted = []

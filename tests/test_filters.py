@@ -71,6 +71,12 @@ def test_planted_r_peaks_are_recovered():
     assert np.max(np.abs(found - planted)) <= 2
 
 
+def test_peaks_in_a_short_lead_and_in_runs_cut_by_its_end():
+    beat = lambda n, at: np.exp(-0.5 * ((np.arange(n) - at) / 5) ** 2)
+    assert peaks.find_r_peaks(beat(360, 200), 500).tolist() == [200]
+    assert peaks.find_r_peaks(beat(1500, 700) + beat(1500, 1480), 500).tolist() == [700, 1480]
+
+
 def test_flat_lead_has_no_peaks():
     assert peaks.find_r_peaks(np.zeros(5000), FS).size == 0
 
