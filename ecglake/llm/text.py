@@ -28,6 +28,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+# For bytes.translate: separators as spaces and A to Z in lower case.
+WORD_BYTES = bytes(np.where(_SPACE, 0x20, _LOWER).astype(np.uint8))
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[str, np.ndarray] = {}
@@ -72,6 +74,35 @@ def map_text(df: DataFrame, text: str, fields: str, compute: Callable[[pa.Array]
     return df.mapInArrow(run, schema)
 
 
+def word_runs(text: bytes, limit: int = 1 << 20) -> Iterator[list[bytes]]:
+    """Words of a text that has spaces between them, `limit` bytes of text at a time."""
+    at = 0
+    while at < len(text):
+        end = text.find(b" ", at + limit)
+        end = len(text) if end < 0 else end
+        yield text[at:end].split()
+        at = end
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], by: str, columns: list[str]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Whole groups of rows with equal numbers in `by`, from batches sorted by it."""
+    held, last = [], None
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch.column(by).to_numpy()
+        values = [batch.column(c).to_numpy() for c in columns]
+        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(keys)], strict=True):
+            if held and keys[a] != last:
+                yield last, [np.concatenate(c) for c in zip(*held, strict=True)]
+                held = []
+            last = keys[a]
+            held.append([v[a:b] for v in values])
+    if held:
+        yield last, [np.concatenate(c) for c in zip(*held, strict=True)]
+
+
 def texts_of(column: pa.Array) -> pa.Array:
     """A text column as large_string, null as empty."""
     return column.cast(pa.large_string()).fill_null("")
