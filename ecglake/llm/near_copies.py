@@ -6,8 +6,9 @@ sets must meet. Nodes that meet are compared by a sparse matrix product in
 blocks of bounded size: rows and columns are nodes, and overlaps are counted
 over shared shingles; pairs whose sizes rule out the similarity are dropped.
 
-In a long index list every node first meets only one pivot, which links large
-groups of copies at a cost that grows with their size and not with its square.
+In a long index list every node first meets only one pivot of about its size,
+which links large groups of copies at a cost that grows with their size and not
+with its square.
 Then only nodes that are still outside their neighbours' component are compared
 with all of them.
 """
@@ -38,7 +39,7 @@ _PRODUCT = 4_000_000
 BITMAP = 1 << 27
 
 # Lists of up to so many nodes are paired out.
-SHORT_LIST = 8
+SHORT_LIST = 32
 
 # Shingles that are ordered by their frequency; all others count as equally rare. Any order gives the same links.
 FREQUENT = 1 << 20
@@ -49,17 +50,26 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = tx.buffer_of(texts)
     parts, sizes = [np.zeros(0, np.uint64)], [0]
     for a, b in tx.runs(offsets):
-        bounds = offsets[a : b + 1] - offsets[a]
-        inner = tx.lower_ascii(data[offsets[a] : offsets[b]])
-        starts, ends, first = tx.word_spans(inner, bounds)
-        hashes, owner = tx.windows(tx.span_hashes(inner, starts, ends), first, SHINGLE)
-        cuts = np.searchsorted(owner, np.arange(b - a + 1))
-        for k in range(b - a):
-            parts.append(np.unique(hashes[cuts[k] : cuts[k + 1]]))
-            sizes.append(len(parts[-1]))
+        if b == a + 1:
+            spans = tx.overlapping_parts(data[offsets[a] : offsets[b]], SHINGLE)
+            found = [np.unique(_shingles(part, np.array([0, len(part)]))[0]) for part in spans]
+            found = [np.unique(np.concatenate(found))] if len(found) > 1 else found
+        else:
+            hashes, owner = _shingles(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+            cuts = np.searchsorted(owner, np.arange(b - a + 1))
+            found = [np.unique(hashes[cuts[k] : cuts[k + 1]]) for k in range(b - a)]
+        parts += found
+        sizes += map(len, found)
     return np.concatenate(parts), np.cumsum(sizes)
 
 
+def _shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingle hashes of texts within data, and the text of each."""
+    inner = tx.lower_ascii(data)
+    starts, ends, first = tx.word_spans(inner, bounds)
+    return tx.windows(tx.span_hashes(inner, starts, ends), first, SHINGLE)
+
+
 def _nodes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One 64-bit name per set, equal for equal sets; 0 for the empty set."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(tx.mixed(values ^ np.uint64(0x5851F42D4C957F2D)))])
@@ -71,14 +81,18 @@ def _nodes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
     """The most frequent shingles, rarest first, from counts over all documents.
 
-    A shingle's count misses batches that hold it only once. Levels of frequency
-    are taken whole, from the top, as long as they hold no more than FREQUENT.
+    A shingle's count misses its first sight in each task, so that shingles of one
+    document aren't moved. Levels of frequency are taken whole, from the top, as
+    long as they hold no more than FREQUENT.
     """
     def run(batches):
+        seen = np.zeros(BITMAP // 8, np.uint8)
         for batch in batches:
             for part in tx.slices(batch, text):
                 values, counts = np.unique(shingle_sets(tx.texts_of(part.column(text)))[0], return_counts=True)
-                often = counts > 1
+                at = (values % np.uint64(BITMAP)).astype(np.int64)
+                often = (counts > 1) | _in_bitmap(seen, at)
+                np.bitwise_or.at(seen, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
                 yield pa.RecordBatch.from_pydict({"shingle": values[often].view(np.int64), "n": counts[often]})
 
     counts = docs.select(text).mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -132,14 +146,15 @@ def meetings(index: DataFrame) -> DataFrame:
 
     In a shingle's short list every pair is counted, and a pair stays if it has
     as many shingles in common as its sizes demand of two similar sets. In a
-    long list (crowded) all nodes meet the list's pivot instead, the node with the
-    largest part of frequent shingles: in a group of near copies, one with few changes.
+    long list (crowded) nodes meet pivots instead, one for every two neighbouring
+    classes of size, which hold all sets that are similar by their sizes. A pivot is the
+    node with the largest part of frequent shingles: in a group of near copies, one with few changes.
     """
     postings = index.select("node", "shared", "n_shingles", F.explode("prefix").alias("shingle"))
     lists = postings.repartition("shingle").sortWithinPartitions("shingle", F.desc("shared"), "node")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, crowd = None, None  # a short list, or shingle and pivot of a long one, that the next batch may continue
+        held, crowd = None, None  # a short list, or shingle and pivots of a long one, that the next batch may continue
         for batch in batches:
             rows = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("shingle", "node", "n_shingles")])
             rows = rows if held is None else np.concatenate([held, rows], axis=1)
@@ -156,27 +171,28 @@ def meetings(index: DataFrame) -> DataFrame:
 
 def _pairs_of_lists(rows: np.ndarray, crowd: tuple | None, last: bool):
     """Pairs from sorted lists (shingle, node, set size), and what the next batch needs to go on with the last list."""
-    shingle, node, size = rows
+    shingle = rows[0]
     starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
     length = np.diff(np.append(starts, len(shingle)))
-    going_on = crowd is not None and shingle[0] == crowd[0]
     long = length > SHORT_LIST
-    pivots = node[starts]
-    if going_on:
-        long[0], pivots[0] = True, crowd[1]
+    known = crowd[1] if crowd is not None and shingle[0] == crowd[0] else {}
+    long[0] |= bool(known)
+    in_long = np.repeat(long, length)
     held, end = None, len(shingle)
-    if long[-1]:
-        crowd = (shingle[-1], pivots[-1])
-    elif not last:
-        crowd, end = None, starts[-1]
+    if not long[-1] and not last:
+        end = starts[-1]
         held = rows[:, end:]
-    in_long = np.repeat(long, length)
-    around = np.repeat(pivots, length)
-    met = np.flatnonzero(in_long & (around != node))
-    found = [(around[met], node[met], np.zeros(len(met), np.int64), np.ones(len(met), bool))]
-    for step in range(1, SHORT_LIST):
-        i = np.flatnonzero(~in_long[: max(0, end - step)] & (shingle[: max(0, end - step)] == shingle[step:end]))
-        a, b = i, i + step
+    pairs, pivots = _meet_pivots(rows[:, in_long], known)
+    crowd = (shingle[-1], pivots) if long[-1] else None
+    several = ~in_long & np.repeat(length > 1, length)
+    several[end:] = False
+    shingle, node, size = rows[:, several]
+    found = [pairs]
+    for step in range(1, min(SHORT_LIST, len(shingle))):
+        a = np.flatnonzero(shingle[:-step] == shingle[step:])
+        if not len(a):
+            break
+        b = a + step
         small, large = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
         near = 100 * small >= PERCENT * large
         a, b, small, large = a[near], b[near], small[near], large[near]
@@ -186,6 +202,33 @@ def _pairs_of_lists(rows: np.ndarray, crowd: tuple | None, last: bool):
     return [np.concatenate(c) for c in zip(*found, strict=True)], held, crowd
 
 
+def _meet_pivots(rows: np.ndarray, known: dict[int, int]) -> tuple[tuple[np.ndarray, ...], dict[int, int]]:
+    """Pairs of long lists' nodes with the pivots of their size classes, and the last list's pivots.
+
+    Sizes of similar sets differ by a factor of at most 100 / PERCENT, so they
+    lie in the same class or in neighbours. `known` are pivots that the first
+    list has from earlier batches.
+    """
+    shingle, node, size = (np.tile(r, 2) for r in rows)
+    group = (np.log(np.maximum(size, 1)) / np.log(100 / PERCENT) + 1e-9).astype(np.int64)
+    group[len(group) // 2 :] -= 1
+    first_list = shingle == shingle[0] if len(shingle) else np.zeros(0, bool)
+    order = np.lexsort([np.tile(np.arange(len(rows[0])), 2), group, shingle])
+    shingle, node, group, first_list = shingle[order], node[order], group[order], first_list[order]
+    starts = np.flatnonzero(np.append(True, (shingle[1:] != shingle[:-1]) | (group[1:] != group[:-1]))[: len(shingle)])
+    pivots = node[starts]
+    for k in np.flatnonzero(first_list[starts]) if known else []:
+        pivots[k] = known.get(int(group[starts[k]]), pivots[k])
+    around = np.repeat(pivots, np.diff(np.append(starts, len(shingle))))
+    met = np.flatnonzero(around != node)
+    going_on = rows[0][-1] if len(rows[0]) else None
+    of_last = np.flatnonzero(shingle[starts] == going_on)
+    found = dict(zip(group[starts[of_last]].tolist(), pivots[of_last].tolist(), strict=True))
+    if known and len(rows[0]) and rows[0][0] == going_on:
+        found = known | found
+    return (around[met], node[met], np.zeros(len(met), np.int64), np.ones(len(met), bool)), found
+
+
 def _pair_batches(pairs: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Count equal pairs of a batch before they are shuffled."""
     names = ["pivot", "node", "demanded", "crowded"]

@@ -22,7 +22,7 @@ SEPARATORS = r"[\x20\x09-\x0D]+"
 SEPARATOR_CHARS = " \t\n\x0b\f\r"
 
 # Bytes of text worked on at once inside a task; temporary arrays are about 50 times this.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -108,7 +108,7 @@ def texts_of(column: pa.Array) -> pa.Array:
     return column.cast(pa.large_string()).fill_null("")
 
 
-def slices(batch: pa.RecordBatch, text: str, limit: int = 16 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str, limit: int = 8 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows holding about `limit` bytes of text each."""
     if not len(batch):
         return
@@ -151,6 +151,24 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def overlapping_parts(data: np.ndarray, width: int, limit: int | None = None) -> Iterator[np.ndarray]:
+    """A text in parts of about `limit` bytes that share width - 1 words, so that each run of `width` words lies in one part."""
+    at, size = 0, limit or SLICE_BYTES
+    end = len(data) - int(np.argmin(_SPACE[data[::-1]])) if len(data) > size else len(data)  # the last part must have a new word
+    step = size
+    while end - at > step:
+        space = _SPACE[data[at : at + step]]
+        starts = np.flatnonzero(~space & np.append(True, space[:-1]))
+        starts = starts[: len(starts) - (not space[-1])]  # the last word may go on
+        if len(starts) < width:
+            step *= 2
+            continue
+        cut = np.flatnonzero(space)[-1]
+        yield data[at : at + cut]
+        at, step = at + int(starts[1 - width]), size
+    yield data[at:end]
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """The bytes with A to Z in lower case."""
     return _LOWER[data]

@@ -259,14 +259,42 @@ def test_near_copies_equal_brute_force(docs, rows):
     assert Counter(map(tuple, near_copies.link(docs).collect())) == expected
 
 
-def test_long_lists_of_near_copies_are_linked(spark):
+@pytest.mark.parametrize("copies", [30, 90])
+def test_long_lists_of_near_copies_are_linked(spark, copies):
     """Chains of copies, each a little further from the first, so that the pivot alone can't link them."""
-    words = [f"w{i}" for i in range(200)]
-    rows = [(k, " ".join([f"n{i}" for i in range(4 * k)] + words[4 * k:])) for k in range(30)]
+    words = [f"w{i}" for i in range(8 * copies)]
+    rows = [(k, " ".join([f"n{i}" for i in range(4 * k)] + words[4 * k:])) for k in range(copies)]
     got = near_copies.link(spark.createDataFrame(rows, "doc_id long, text string")).select("component_id").distinct().collect()
     assert [r[0] for r in got] == [0]
 
 
+def test_long_lists_hold_sets_of_all_sizes(spark):
+    """Texts that share a long passage: each is similar only to those of about its length."""
+    rng = random.Random(4)
+    shared = [f"w{i}" for i in range(100)]
+    rows = [(k, " ".join(shared + [f"v{i}" for i in range(k)])) for k in range(0, 600, 4)]
+    rows += [(k + 1000, " ".join(shared + [f"{rng.random()}" for i in range(k)])) for k in range(100, 600, 10)]
+    sets = {k: {tuple(words[i:i + 5]) for i in range(len(words) - 4)} for k, words in ((k, t.split()) for k, t in rows)}
+    root = {k: k for k in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = {k: low if r == high else r for k, r in root.items()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.component_id for r in near_copies.link(docs).collect()} == root
+
+
+@pytest.mark.parametrize("limit", [1, 7, 30, 1000])
+def test_parts_of_a_long_text_hold_each_run_of_words_once(limit):
+    import numpy as np
+
+    for text in ("", "  ", "a b", "one two three four five six seven  ", " a bb  ccc dddddddddddddd e f g h i j k l   ", "x" * 90):
+        parts = [bytes(p).decode().split() for p in tx.overlapping_parts(np.frombuffer(text.encode(), np.uint8), 3, limit)]
+        runs = lambda words: [words[i : i + 3] for i in range(max(len(words) > 0, len(words) - 2))]
+        assert [r for p in parts for r in runs(p)] == runs(text.split())
+
+
 def test_archives_round_trip(spark):
     big = "ü" * 400_000
     rows = [(1, "http://a/ b", big), (5, None, big), (3, "u", "small"), (4, "u", "small"), (6, "u", None), (None, "u", "x" * 1000)]
