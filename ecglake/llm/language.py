@@ -8,6 +8,7 @@ forward pass over its bytes; a text's is the product over its words.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,12 @@ from ecglake.session import ship_package
 
 UNKNOWN = "und"
 
-# Longest piece and longest span scored at once, in bytes. A longer word is
-# scored as consecutive spans, which keeps its probability within a double.
-_LONGEST_PIECE = 12
-_SPAN = 32
+# Longest words, in bytes, that the model learns from. It scores words of any length.
+_LEARNED = 32
+
+# Words scored at once, and the bytes after which their probabilities are rescaled to stay within a double.
+_WORDS = 8_000
+_RESCALED = 8
 
 
 def vocabulary(path: str) -> list[bytes]:
@@ -33,7 +36,7 @@ def vocabulary(path: str) -> list[bytes]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     real = (i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
     pieces = {model.id_to_piece(i).replace("▁", " ").encode() for i in real}
-    return sorted({p for p in pieces if len(p) <= _LONGEST_PIECE} | {bytes([b]) for b in range(256)})
+    return sorted(pieces | {bytes([b]) for b in range(256)})
 
 
 class PieceUnigrams:
@@ -44,26 +47,28 @@ class PieceUnigrams:
         hashes = tx.span_hashes(data, offsets[:-1], offsets[1:])
         order = np.argsort(hashes)
         self.hashes = np.append(hashes[order], np.uint64(2**64 - 1))
+        self.longest = max(map(len, pieces))
         self.languages: list[str] = []
         self.weights = np.zeros((len(pieces) + 1, 0))
 
     def fit(self, words: dict[str, tuple[pa.Array, np.ndarray]], passes: int = 2, shared: float = 0.1) -> None:
         """Estimate every language's pieces from its distinct words and their counts.
 
-        Expectation-maximisation over all segmentations. A share of every
+        Expectation-maximisation over all segmentations of words of up to 32 bytes. A share of every
         probability comes from the mean over languages and from the single
         bytes, alike for all, so that unseen pieces favour no language.
         """
         self.languages = sorted(words)
         found = np.zeros((len(self.hashes), len(self.languages)))
         for k, language in enumerate(self.languages):
-            spans, _, starts, sizes = _spans(words[language][0])
-            counts = np.repeat(words[language][1], np.diff(spans)).astype(float)
+            short = pc.less_equal(pc.binary_length(words[language][0]), _LEARNED)
+            learned, counts = words[language][0].filter(short), words[language][1][short.to_numpy(zero_copy_only=False)].astype(float)
             weights = np.full((len(self.hashes), 1), 1 / len(self.hashes))
             weights[-1] = 0
             for _ in range(passes + 1):
                 got = np.zeros(len(self.hashes))
-                self._each_length(words[language][0], starts, sizes, weights, lambda rows, *x, got=got: _expect(got, counts[rows], weights, *x))
+                for rows, forward, index in self._by_length(learned, weights):
+                    _expect(got, counts[rows], weights, forward, index)
                 weights = ((got + 1e-3) / (got + 1e-3).sum())[:, None]
                 weights[-1] = 0
             found[:, k] = weights[:, 0]
@@ -71,87 +76,103 @@ class PieceUnigrams:
         self.weights = (1 - shared) * found + shared * common
         self.weights[-1] = 0
 
-    def _each_length(self, words: pa.Array, starts: np.ndarray, sizes: np.ndarray, weights: np.ndarray, use) -> None:
-        data, _ = tx.buffer_of(words)
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(tx.byte_terms(data), out=total[1:])
-        down = tx.powers("down", len(data) + 1)
+    def _pieces(self, sums: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Numbers of the pieces that fill the spans from `first` to `last`; a span that is none gets the last number, of weight 0."""
+        hashes = tx.mixed((sums[last] - sums[first]) * tx.powers("down", len(sums))[first])
+        place = np.searchsorted(self.hashes, hashes)
+        place[self.hashes[np.minimum(place, len(self.hashes) - 1)] != hashes] = len(self.hashes) - 1
+        return place
+
+    def _by_length(self, words: pa.Array, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, dict]]:
+        """Words of one length at a time: their rows, the forward probabilities at each byte, and the pieces of each span."""
+        data, offsets = tx.buffer_of(words)
+        sums, sizes = _hash_sums(data), np.diff(offsets)
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
-            for at in range(0, len(rows), 20_000):
-                part = rows[at : at + 20_000]
-                forward = np.zeros((size + 1, len(part), weights.shape[1]))
-                forward[0] = 1
-                index = {}
-                for end in range(1, size + 1):
-                    for begin in range(max(0, end - _LONGEST_PIECE), end):
-                        first = starts[part] + begin
-                        hashes = tx.mixed((total[starts[part] + end] - total[first]) * down[first])
-                        place = np.searchsorted(self.hashes, hashes)
-                        place[self.hashes[np.minimum(place, len(self.hashes) - 1)] != hashes] = len(self.hashes) - 1
-                        index[begin, end] = place
-                        forward[end] += forward[begin] * weights[place]
-                use(part, size, forward, index)
+            forward = np.zeros((size + 1, len(rows)))
+            forward[0] = 1
+            index = {}
+            for end in range(1, size + 1):
+                for begin in range(max(0, end - self.longest), end):
+                    index[begin, end] = self._pieces(sums, offsets[rows] + begin, offsets[rows] + end)
+                    forward[end] += forward[begin] * weights[index[begin, end], 0]
+            yield rows, forward, index
+
+    def word_scores(self, words: pa.Array) -> np.ndarray:
+        """Log-probability of each whole word, its leading space included, in each language: the sum over all segmentations.
+
+        Words are scored together, the longest first, so that those still going on at a byte stand in front.
+        """
+        data, offsets = tx.buffer_of(words)
+        sums, sizes = _hash_sums(data), np.diff(offsets)
+        logs = np.zeros((len(words), len(self.languages)))
+        order = np.argsort(-sizes, kind="stable")
+        for at in range(0, len(order), _WORDS):
+            rows = order[at : at + _WORDS]
+            before = np.zeros((self.longest, len(rows), len(self.languages)))  # probabilities up to the last bytes, by their place modulo `longest`
+            before[0] = 1
+            for end in range(1, int(sizes[rows[0]]) + 1):
+                rows = rows[: np.searchsorted(-sizes[rows], -end, side="right")]
+                begin = np.arange(max(0, end - self.longest), end)
+                first = offsets[rows] + begin[:, None]
+                place = self._pieces(sums, first, np.broadcast_to(offsets[rows] + end, first.shape))
+                now = np.einsum("bwl,bwl->wl", before[begin % self.longest, : len(rows)], self.weights[place])
+                before[end % self.longest, : len(rows)] = now
+                if end % _RESCALED == 0:
+                    before[:, : len(rows)] /= now
+                    logs[rows] += np.log(now)
+                elif sizes[rows[-1]] == end:
+                    done = np.searchsorted(-sizes[rows], -end)
+                    logs[rows[done:]] += np.log(now[done:])
+        return logs
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Log-probability of each lower-cased text in each language."""
         words = pc.ascii_split_whitespace(texts)
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
         coded = words.flatten().dictionary_encode()
-        distinct = _marked(coded.dictionary)
-        spans, _, starts, sizes = _spans(distinct)
-        logs = np.zeros((len(starts), len(self.languages)))
-
-        def keep(rows, size, forward, _):
-            logs[rows] = np.log(forward[size])
-
-        self._each_length(distinct, starts, sizes, self.weights, keep)
-        sums = np.concatenate([np.zeros((1, logs.shape[1])), np.cumsum(logs, axis=0)])
-        per_word = sums[spans[1:]] - sums[spans[:-1]]
+        per_word = self.word_scores(_marked(coded.dictionary))
         per_word[pc.binary_length(coded.dictionary).to_numpy(zero_copy_only=False) == 0] = 0
         picked = per_word[coded.indices.to_numpy(zero_copy_only=False)]
         owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
         return np.stack([np.bincount(owner, picked[:, k], len(texts)) for k in range(picked.shape[1])], axis=1)
 
 
+def _hash_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which the hash of any span of data follows."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(tx.byte_terms(data), out=sums[1:])
+    return sums
+
+
 def _marked(words: pa.Array) -> pa.Array:
     """Words with the leading space that marks a word's start in the vocabulary."""
     return pc.binary_join_element_wise(pa.scalar("", pa.large_string()), words.cast(pa.large_string()), pa.scalar(" ", pa.large_string()))
 
 
-def _spans(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Cut words into spans of bounded size: bounds of each word's spans, owners, starts and sizes."""
-    _, offsets = tx.buffer_of(words)
-    sizes = np.diff(offsets)
-    counts = np.maximum(1, -(-sizes // _SPAN))
-    bounds = np.concatenate([[0], np.cumsum(counts)])
-    owner = np.repeat(np.arange(len(sizes)), counts)
-    inner = np.arange(len(owner)) - bounds[owner]
-    return bounds, owner, offsets[:-1][owner] + inner * _SPAN, np.minimum(_SPAN, sizes[owner] - inner * _SPAN)
-
-
-def _expect(found: np.ndarray, counts: np.ndarray, weights: np.ndarray, size: int, forward: np.ndarray, index: dict) -> None:
-    """Add the expected uses of each piece over all segmentations of some words of one size."""
-    backward = np.zeros(forward.shape[:2])
-    backward[size] = 1
-    scale = counts / forward[size, :, 0]
-    for begin in range(size - 1, -1, -1):
-        for end in range(begin + 1, min(size, begin + _LONGEST_PIECE) + 1):
-            place = index[begin, end]
-            used = weights[place, 0] * backward[end]
-            backward[begin] += used
-            found += np.bincount(place, forward[begin, :, 0] * used * scale, len(found))
+def _expect(found: np.ndarray, counts: np.ndarray, weights: np.ndarray, forward: np.ndarray, index: dict) -> None:
+    """Add the expected uses of each piece over all segmentations of some words of one length."""
+    backward = np.zeros(forward.shape)
+    backward[-1] = 1
+    scale = counts / forward[-1]
+    for begin, end in sorted(index, reverse=True):
+        place = index[begin, end]
+        used = weights[place, 0] * backward[end]
+        backward[begin] += used
+        found += np.bincount(place, forward[begin] * used * scale, len(found))
 
 
 def train(docs: DataFrame, pieces: str, text: str = "text", language: str = "lang", key: str = "doc_id",
-          sample_docs: int = 100) -> PieceUnigrams:
+          sample_docs: int = 100, max_languages: int = 200) -> PieceUnigrams:
     """Fit the model on about `sample_docs` documents of each language, drawn by a hash of their key.
 
-    Rows without text or language are left out. Only the sample's distinct
+    Rows without text or language are left out, as are languages beyond the
+    `max_languages` most frequent ones. Only the sample's distinct
     words and their counts reach the driver.
     """
     known = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    per_language = {r[0]: r[1] for r in known.groupBy(language).count().collect()}
+    frequent = known.groupBy(language).count().orderBy(F.desc("count"), language).limit(max_languages)
+    per_language = {r[0]: r[1] for r in frequent.collect()}
     model = PieceUnigrams(vocabulary(pieces))
     if not per_language:
         return model

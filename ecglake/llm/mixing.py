@@ -81,7 +81,7 @@ def cuts(sized: DataFrame, source: str = "source", key: str = "doc_id", seed: in
         .select(F.col("_source").alias("_s"), F.col("place").alias("cut"), (F.col("rest") - F.col("before")).alias("cut_words"))
     )
     found = wanted.join(last, F.col("_source").eqNullSafe(F.col("_s")), "left")
-    return files.written(found.select("_source", "source_size", "target", "epochs", "cut", "cut_words"), "mix-cuts")
+    return files.written(found.select("_source", "source_size", "target", *(F.col(c).alias(f"_{c}") for c in ("epochs", "cut", "cut_words"))), "mix-cuts")
 
 
 def mix(docs: DataFrame, source: str = "source", key: str = "doc_id", seed: int = 0, **options) -> DataFrame:
@@ -95,12 +95,12 @@ def mix(docs: DataFrame, source: str = "source", key: str = "doc_id", seed: int
     """
     plan = cuts(docs.select(source, key, "size"), source, key, seed, **options)
     place = _place(key, seed)
-    once_more = F.when(place < F.col("cut"), F.col("size")).when(place == F.col("cut"), F.col("cut_words")).otherwise(0)
+    once_more = F.when(place < F.col("_cut"), F.col("size")).when(place == F.col("_cut"), F.col("_cut_words")).otherwise(0)
     return (
         docs.drop("source_size", "target", "taken")
         .join(plan, docs[source].eqNullSafe(F.col("_source")))
-        .withColumn("taken", (F.col("epochs") * F.col("size") + F.coalesce(once_more, F.lit(0))).cast("long"))
-        .drop("_source", "epochs", "cut", "cut_words")
+        .withColumn("taken", (F.col("_epochs") * F.col("size") + F.coalesce(once_more, F.lit(0))).cast("long"))
+        .drop("_source", "_epochs", "_cut", "_cut_words")
     )
 
 

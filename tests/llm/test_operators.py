@@ -312,6 +312,33 @@ def test_archives_round_trip(spark):
     assert b"".join(data for _, data in whole).decode() == big and len(whole) > 100
 
 
+def test_words_sum_over_all_segmentations():
+    """Words of any length against the plain sum in exact fractions, with made-up pieces of up to 25 bytes."""
+    import math
+    from fractions import Fraction
+
+    import numpy as np
+    import pyarrow as pa
+
+    rng = random.Random(8)
+    piece = lambda n: "".join(rng.choice("ab é") for _ in range(n)).encode()
+    pieces = sorted({piece(n) for n in [*range(1, 13)] * 6 + [20, 22]} | {bytes([b]) for b in range(256)})
+    model = language.PieceUnigrams(pieces)
+    words = pa.array([" a", " é", " ab b", *(" " + piece(n).decode() for n in (3, 7, 8, 9, 24, 25, 40, 64, 90, 700))], pa.large_string())
+    model.fit({"x": (words.slice(0, 6), np.arange(1, 7)), "y": (words.slice(2, 6), np.ones(6, int))})
+    sums = {p: language._hash_sums(np.frombuffer(p, np.uint8)) for p in pieces}
+    weight = {p: model.weights[model._pieces(sums[p], np.array([0]), np.array([len(p)]))[0]] for p in pieces}
+    got = model.word_scores(words)
+    for word, logs in zip(words.to_pylist(), got, strict=True):
+        data = word.encode()
+        for k in range(2):
+            total = [Fraction(1)]
+            for end in range(1, len(data) + 1):
+                total.append(sum(total[b] * Fraction(weight[data[b:end]][k]) for b in range(max(0, end - 44), end) if data[b:end] in weight))
+            exact = math.log(total[-1].numerator) - math.log(total[-1].denominator)
+            assert logs[k] == pytest.approx(exact, rel=1e-9)
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
