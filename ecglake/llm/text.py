@@ -188,7 +188,7 @@ def byte_terms(data: np.ndarray) -> np.ndarray:
 
 def powers(way: str, n: int) -> np.ndarray:
     """The first n powers of the hash base ("up") or of its inverse modulo 2**64 ("down")."""
-    if len(_POWERS.get(way, ())) < n:
+    if way not in _POWERS or len(_POWERS[way]) < n:
         base = _BASE if way == "up" else pow(_BASE, -1, 2**64)
         steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
         steps[0] = 1
