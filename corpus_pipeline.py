@@ -1,8 +1,11 @@
 """From raw documents to training tokens: filter, remove copies, mix sources, encode.
 
 Each stage takes (spark, docs, folder) and returns a table; all but the last
-return the columns of `documents`. Run them one after the other with `run`, or
-write and reread each result yourself to resume after a stage.
+return the columns of `documents`, whatever they are called, with their values
+unchanged. Null and empty texts are documents without words: the rules reject them. Of
+equal rows one stays after the removal of copies. An empty table stays empty.
+Run the stages one after the other with `run`, or write and reread each result
+yourself to resume after a stage.
 """
 
 from __future__ import annotations
@@ -17,33 +20,49 @@ from ecglake.llm import text as tx
 from ecglake.session import new_work_dir
 
 
+def _shielded(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents under column names that no operator uses, and the new name of each column."""
+    names = {column: f"own_{k}" for k, column in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def _restored(docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    return docs.select(*(F.col(name).alias(column) for column, name in names.items()))
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, trained on the folder's labels, doesn't reject."""
     model = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.rate(docs, model).where("predicted = 1").select(docs.columns)
+    own, names = _shielded(docs)
+    return _restored(quality.rate(own, model, text=names["text"]).where("predicted = 1"), names)
 
 
 def good_hosts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules themselves and whose source does."""
-    measured = files.written(host_rules.measure(docs), "measured-documents")
-    return host_rules.judge(measured, "source").where("kept").select(docs.columns)
+    own, names = _shielded(docs)
+    measured = files.written(host_rules.measure(own, text=names["text"]), "measured-documents")
+    return _restored(host_rules.judge(measured, names["source"]).where("kept"), names)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    return near_copies.keep_one(docs)
+    own, names = _shielded(docs)
+    return _restored(near_copies.keep_one(own, names["doc_id"], names["text"]), names)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents drawn to the sources' target weights; one that is taken again is repeated."""
-    sized = docs.withColumn("size", tx.word_count(F.col("text")))
-    return mixing.repeated(mixing.mix(sized)).select(docs.columns)
+    own, names = _shielded(docs)
+    sized = own.withColumn("size", tx.word_count(F.col(names["text"])))
+    return _restored(mixing.repeated(mixing.mix(sized, source=names["source"], key=names["doc_id"])), names)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's token ids, packed in a binary column, in place of its text."""
+    """Each document's token ids, packed in the binary column `ids`, in place of its text. A column of that name is replaced."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return byte_pairs.encode(docs, ranks, drop_text=True)
+    own, names = _shielded(docs)
+    encoded = byte_pairs.encode(own, ranks, text=names["text"], drop_text=True)
+    return _restored(encoded, {c: name for c, name in names.items() if c not in ("text", "ids")} | {"ids": "ids"})
 
 
 STAGES = [
