@@ -38,6 +38,9 @@ _PRODUCT = 4_000_000
 # Bits of the map that picks texts to be compared: 16 megabytes.
 BITMAP = 1 << 27
 
+# Set sizes lie below this.
+_SIZES = 1 << 32
+
 # Lists of up to so many nodes are paired out.
 SHORT_LIST = 32
 
@@ -150,13 +153,15 @@ def meetings(index: DataFrame) -> DataFrame:
     classes of size, which hold all sets that are similar by their sizes. A pivot is the
     node with the largest part of frequent shingles: in a group of near copies, one with few changes.
     """
-    postings = index.select("node", "shared", "n_shingles", F.explode("prefix").alias("shingle"))
-    lists = postings.repartition("shingle").sortWithinPartitions("shingle", F.desc("shared"), "node")
+    size = F.col("shared").cast("long") * _SIZES + F.col("n_shingles")  # one number for both keeps the index small
+    postings = index.select("node", size.alias("size"), F.explode("prefix").alias("shingle"))
+    lists = postings.repartition("shingle").sortWithinPartitions("shingle", F.desc("size"), "node")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, crowd = None, None  # a short list, or shingle and pivots of a long one, that the next batch may continue
         for batch in batches:
-            rows = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("shingle", "node", "n_shingles")])
+            rows = np.stack([batch.column(c).to_numpy() for c in ("shingle", "node", "size")])
+            rows[2] %= _SIZES
             rows = rows if held is None else np.concatenate([held, rows], axis=1)
             rows = rows[:, np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))]
             pairs, held, crowd = _pairs_of_lists(rows, crowd, last=False)
@@ -164,7 +169,7 @@ def meetings(index: DataFrame) -> DataFrame:
         if held is not None:
             yield from _pair_batches(_pairs_of_lists(held, crowd, last=True)[0])
 
-    found = lists.select("shingle", "node", "n_shingles").mapInArrow(run, "pivot long, node long, common long, demanded long, crowded boolean")
+    found = lists.select("shingle", "node", "size").mapInArrow(run, "pivot long, node long, common long, demanded long, crowded boolean")
     pairs = found.groupBy("pivot", "node").agg(F.sum("common").alias("common"), F.min("demanded").alias("demanded"), F.max("crowded").alias("crowded"))
     return files.written(pairs.where("crowded or common >= demanded").select("pivot", "node", "crowded"), "meetings")
 
@@ -257,8 +262,20 @@ def _in_bitmap(bitmap: np.ndarray, at: np.ndarray) -> np.ndarray:
     return ((bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)
 
 
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Sorted sets of hashes as binaries that hold the upper 48 bits of each."""
+    upper = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:])
+    return tx.binaries(upper.reshape(-1).view("V6"), bounds)
+
+
+def _unpacked(data: np.ndarray) -> np.ndarray:
+    values = np.zeros((len(data) // 6, 8), np.uint8)
+    values[:, 2:] = data.reshape(-1, 6)
+    return values.reshape(-1).view("<u8")
+
+
 def candidate_sets(docs: DataFrame, index: DataFrame, met: DataFrame, key: str, text: str) -> DataFrame:
-    """Shingle sets, as packed hashes, of the nodes that met another.
+    """Shingle sets, as packed 48-bit hashes, of the nodes that met another.
 
     One text per node is read again. A bitmap of fixed size over the hashes of
     their keys picks them during the scan, so no other text is moved; should
@@ -274,7 +291,7 @@ def candidate_sets(docs: DataFrame, index: DataFrame, met: DataFrame, key: str,
             wanted = _in_bitmap(shared.value, batch.column("at").to_numpy())
             for part in tx.slices(batch.filter(pa.array(wanted)), text):
                 values, bounds = shingle_sets(tx.texts_of(part.column(text)))
-                yield pa.RecordBatch.from_arrays([pa.array(_nodes(values, bounds)), tx.binaries(values, bounds)], ["node", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(_nodes(values, bounds)), _packed(values, bounds)], ["node", "shingles"])
 
     sets = docs.select(_place(key).alias("at"), text).mapInArrow(run, "node long, shingles binary")
     found = files.written(sets.where("node <> 0"), "shingle-sets")
@@ -339,8 +356,8 @@ def links_in(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Sparse product of whole blocks: overlaps of each row with the columns of its block that are similar enough."""
     packed = table["shingles"].combine_chunks().cast(pa.large_binary())
     data, offsets = tx.buffer_of(packed)
-    bounds = offsets // 8
-    values = data[: offsets[-1]].view(np.uint64)
+    bounds = (offsets - offsets[0]) // 6
+    values = _unpacked(data[offsets[0] : offsets[-1]])
     block, node, component = (table[c].to_numpy() for c in ("block", "node", "component"))
     is_row = table["is_row"].to_numpy()
     sizes = np.diff(bounds)

@@ -108,7 +108,7 @@ def texts_of(column: pa.Array) -> pa.Array:
     return column.cast(pa.large_string()).fill_null("")
 
 
-def slices(batch: pa.RecordBatch, text: str, limit: int = 8 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str, limit: int = 3 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows holding about `limit` bytes of text each."""
     if not len(batch):
         return
