@@ -3,15 +3,11 @@
 PCA needs only the feature means and the feature-by-feature covariance, one
 aggregate pass that returns a matrix of features x features; the eigenvectors
 of that small matrix are taken on the driver and applied as column
-expressions. Shapley values are computed exactly as a Spark job: every record
-is crossed with every feature coalition and a bounded, broadcast background
-table, the pipeline scores the hybrid rows, and the coalition values are
-combined with the Shapley weights by a self-join on coalition masks.
+expressions. Shapley values are exact and read off the forest's leaves.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ecglake.operators import tree_values
 from ecglake.operators.metrics import argmax
 from ecglake.schemas import FEATURES
 
@@ -105,53 +102,15 @@ def decision_grid(model: PipelineModel, projection: DataFrame, means, comps,
     )
 
 
-def shapley_weight(size: int, m: int) -> float:
-    """Weight of a coalition of `size` features when adding one more, out of m."""
-    return math.factorial(size) * math.factorial(m - size - 1) / math.factorial(m)
-
-
 def shap_values(model: PipelineModel, records: DataFrame, background: DataFrame,
                 features: Sequence[str] = FEATURES) -> DataFrame:
     """Exact interventional Shapley values of each feature for each class probability.
 
     records and background carry record_id and the raw feature columns; the
-    background is broadcast after its size is checked. Output: record_id,
-    label (class), feature, value, base_value.
+    background's size is checked. Output: record_id, label (class), feature,
+    value, base_value.
     """
-    spark = records.sparkSession
-    m = len(features)
-    nb = background.count()
-    if nb == 0 or nb > MAX_BACKGROUND_ROWS:
-        raise ValueError(f"the background must hold 1..{MAX_BACKGROUND_ROWS} rows, got {nb}")
-    bg = F.broadcast(background.select(*[F.col(f).cast("double").alias(f"_b_{f}") for f in features]))
-    masks = F.broadcast(spark.range(1 << m).select(F.col("id").cast("int").alias("mask")))
-    rec = records.select("record_id", *[F.col(f).cast("double").alias(f) for f in features])
-    hybrid = rec.crossJoin(masks).crossJoin(bg).select(
-        "record_id", "mask",
-        *[F.when((F.col("mask").bitwiseAND(1 << i)) != 0, F.col(f)).otherwise(F.col(f"_b_{f}")).alias(f)
-          for i, f in enumerate(features)],
-    )
-    prob = vector_to_array(F.col("rf_probability"))
-    scored = model.transform(hybrid).select("record_id", "mask", prob.alias("p"))
-    value = scored.select("record_id", "mask", F.posexplode("p").alias("label", "p")).groupBy(
-        "record_id", "mask", "label").agg(F.avg("p").alias("v"))
-    # Pair every coalition without feature i with the same coalition plus i.
-    feats = F.broadcast(spark.createDataFrame([(1 << i, f) for i, f in enumerate(features)], "bit int, feature string"))
-    without = value.crossJoin(feats).where(F.col("mask").bitwiseAND(F.col("bit")) == 0)
-    size = F.bit_count(F.col("mask"))
-    weights = F.array(*[F.lit(shapley_weight(s, m)) for s in range(m)])
-    with_i = value.select("record_id", F.col("mask").alias("mask_i"), "label", F.col("v").alias("v_i"))
-    pairs = without.join(
-        with_i,
-        (without["record_id"] == with_i["record_id"]) & (without["label"] == with_i["label"])
-        & (with_i["mask_i"] == without["mask"].bitwiseOR(without["bit"])),
-    )
-    contrib = pairs.select(
-        without["record_id"], without["label"], "feature",
-        (F.element_at(weights, size + 1) * (F.col("v_i") - F.col("v"))).alias("c"),
-    )
-    phi = contrib.groupBy("record_id", "label", "feature").agg(F.sum("c").alias("value"))
-    base = value.where(F.col("mask") == 0).select("record_id", "label", F.col("v").alias("base_value"))
-    return phi.join(base, ["record_id", "label"]).select(
-        "record_id", F.col("label").cast("int"), "feature", "value", "base_value"
-    )
+    rows = background.count()
+    if rows == 0 or rows > MAX_BACKGROUND_ROWS:
+        raise ValueError(f"the background must hold 1..{MAX_BACKGROUND_ROWS} rows, got {rows}")
+    return tree_values.shapley_values(model, records, features, background)

@@ -61,7 +61,8 @@ def class_grid(scored: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
 
     K covers every class that the scores or rows name; without rows it is the default taxonomy's.
     """
-    named = F.greatest(F.array_size("probability"), F.col("label") + 1, F.col("prediction") + 1)
+    sizes_named = [F.array_size("probability")] if "probability" in scored.columns else []
+    named = F.greatest(*sizes_named, F.col("label") + 1, F.col("prediction") + 1)
     sizes = scored.groupBy(*groups).agg(F.coalesce(F.max(named), F.lit(NUM_CLASSES)).cast("int").alias("_k"))
     every = F.explode(F.sequence(F.lit(0), F.col("_k") - 1))
     return sizes.select("*", every.alias("label")).select(*groups, "label", every.alias("prediction"))

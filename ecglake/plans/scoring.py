@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecglake import session
-from ecglake.operators import beats, explain, features, forest, labels, metrics, profile, signals
+from ecglake.operators import beats, explain, features, forest, labels, metrics, profile, signals, tree_values
 from ecglake.plans import ingest, training
 from ecglake.plans.archive import Archive
 from ecglake.schemas import FEATURES, HR_FEATURES
@@ -73,29 +73,82 @@ def write_evaluation(scored: DataFrame, out: str, grid: DataFrame | None = None)
         grid.write.mode("overwrite").parquet(f"{out}/decision_grid")
 
 
+def snapshot_archive(spark: SparkSession, folder: str) -> Archive:
+    """The folder's archive with its labelled dataset built from a fresh snapshot, made once per session.
+
+    Heart rates come from the snapshot's cleaned leads; records without a stored waveform have none.
+    """
+    def make() -> Archive:
+        a = Archive.open(spark, folder)
+        base = session.new_work_dir(spark, "snapshots")
+        ingest.write_snapshot(a, base)
+        stored, _ = ingest.read_snapshot(spark, base)
+        return with_dataset(Archive(spark, folder), snapshot_dataset(stored, a.metadata, a.taxonomy))
+    return Archive.shared(spark, folder, "snapshot-archive", make)
+
+
+def fit_and_save(m: training.Modeling, feature_list: Sequence[str] = FEATURES) -> str:
+    """Fit the default forest on the train side; save the pipeline with its settings and explaining rows. Returns the path."""
+    model = forest.fit(m.a.train_rows, feature_list, k=m.a.n_classes)
+    path = m.save(model, session.new_work_dir(m.spark, "model"), {"n_estimators": forest.N_ESTIMATORS}, feature_list)
+    m.background().write.parquet(f"{path}/background")
+    return path
+
+
+def saved_model(spark: SparkSession, folder: str, cohort: str | None = None) -> tuple[training.Modeling, str]:
+    """The session's saved model of a folder, fitted on all records or on a cohort's, and what it was fitted with."""
+    def make() -> tuple[training.Modeling, str]:
+        a = snapshot_archive(spark, folder)
+        if cohort is not None:
+            a = with_dataset(Archive(spark, folder), cohort_dataset(a, cohort))
+        m = training.Modeling(spark, folder, a)
+        return m, fit_and_save(m)
+    return Archive.shared(spark, folder, f"saved-model-{cohort}", make)
+
+
 def train_model(spark: SparkSession, folder: str, feature_list: Sequence[str] = FEATURES) -> DataFrame:
     """Prepare, split, fit on the train side, save; every record with side and test-side scores."""
-    m = training.Modeling.open(spark, folder)
-    model = forest.fit(m.a.train_rows, feature_list, k=m.a.n_classes)
-    m.save(model, session.new_work_dir(spark, "model"), {"n_estimators": forest.N_ESTIMATORS}, feature_list)
+    if tuple(feature_list) == tuple(FEATURES):
+        m, path = saved_model(spark, folder)
+    else:
+        m = training.Modeling(spark, folder, snapshot_archive(spark, folder))
+        path = fit_and_save(m, feature_list)
+    model = training.Modeling.load(spark, path)[0]
     scored = forest.probabilities(model, m.a.test_rows).select("record_id", "prediction", "probability")
     return m.a.split.join(scored, "record_id", "left").select(
         "record_id", "side", F.col("label").cast("int"), "prediction", "probability")
 
 
 def evaluate_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit on development records, score validation records, and report and store every metric."""
-    base = Archive.open(spark, folder)
-    dev = with_dataset(Archive(spark, folder), cohort_dataset(base, "development"))
-    m = training.Modeling(spark, folder, dev)
-    labels.validate_taxonomy(dev.taxonomy)
-    val = cohort_dataset(base, "validation")
-    scored = session.cut_lineage(forest.probabilities(m.model, val))
+    """Score validation records with the saved development model; report and store every metric."""
+    m, path = saved_model(spark, folder, "development")
+    model = training.Modeling.load(spark, path)[0]
+    val = cohort_dataset(snapshot_archive(spark, folder), "validation")
+    scored = session.cut_lineage(forest.probabilities(model, val))
     out = session.new_work_dir(spark, "evaluation")
-    write_evaluation(scored, out, m.decision_grid())
+    write_evaluation(scored, out, m.decision_grid(model))
     return scored_metrics(scored)
 
 
+def explain_cohort(spark: SparkSession, folder: str, cohort: str = "validation") -> DataFrame:
+    """How strongly each feature drives each class over a whole cohort, without background data.
+
+    The saved development model is explained record by record; the values are
+    written to the shared folder and summed up per class and feature.
+    """
+    _, path = saved_model(spark, folder, "development")
+    model, meta, _, _ = training.Modeling.load(spark, path)
+    rows = cohort_dataset(snapshot_archive(spark, folder), cohort)
+    out = session.new_work_dir(spark, "explanations")
+    tree_values.shapley_values(model, rows, meta["features"]).write.parquet(out)
+    chance = forest.probabilities(model, rows).select(F.posexplode("probability").alias("label", "p")).groupBy("label").agg(
+        F.avg("p").alias("mean_probability"))
+    return spark.read.parquet(out).groupBy("label", "feature").agg(
+        F.count("*").alias("n_records"), F.avg("value").alias("mean_value"), F.avg(F.abs("value")).alias("mean_abs_value"),
+        F.first("base_value").alias("base_value")).join(F.broadcast(chance), "label").select(
+        "label", "feature", "n_records", "mean_value", "mean_abs_value", "base_value", "mean_probability")
+
+
 def score_cohort(model: PipelineModel, rows: DataFrame, background: DataFrame, classes: DataFrame) -> DataFrame:
     """Prediction, group name, probabilities, severity band and the top explaining feature per record."""
     scored = session.cut_lineage(forest.probabilities(model, rows, ("record_id",)))
@@ -111,12 +164,14 @@ def score_cohort(model: PipelineModel, rows: DataFrame, background: DataFrame, c
 
 
 def score_records(spark: SparkSession, folder: str, cohort: str = "review") -> DataFrame:
-    """Score a cohort's records with ingested signals using the trained model."""
-    m = training.Modeling.open(spark, folder)
-    ids = cohort_lists.cohort_members(m.a.cohorts, cohort).select("record_id")
-    rows = features.feature_table(m.a.heart_rate, m.a.metadata).join(ids, "record_id", "left_semi")
+    """Score a cohort's records with ingested signals using the saved model."""
+    m, path = saved_model(spark, folder)
+    model, _, _, label_map = training.Modeling.load(spark, path)
+    a = Archive.open(spark, folder)
+    ids = cohort_lists.cohort_members(a.cohorts, cohort).select("record_id")
+    rows = m.a.dataset.join(a.stored_ids.select("record_id"), "record_id", "left_semi").join(ids, "record_id", "left_semi")
     rows = features.align_features(rows, FEATURES)
-    return score_cohort(m.model, rows, m.background(), m.a.classes)
+    return score_cohort(model, rows, spark.read.parquet(f"{path}/background"), label_map)
 
 
 def summary_of(m: training.Modeling) -> DataFrame:

@@ -100,3 +100,10 @@ def test_a_folder_of_files_becomes_the_listing_tables(spark, tmp_path):
     assert [(r.record_id, r.signal_path) for r in found] == [("r1", f"{tmp_path}/a/b/r1.mat")]
     assert headers.where("content like '%#Age: 40%'").count() == 1
     assert bytes(signals.first().content) == b"\x1e\x00"
+
+
+def test_headers_that_are_not_chosen_have_no_patient_fields(spark, data_dir):
+    rows = ingest.ingest_outcome(Archive.open(spark, f"{data_dir}/sf0.01")).collect()
+    again = [r for r in rows if r.status == "duplicate_id"]
+    assert again and all(r[f] is None for r in again for f in ("age", "sex", "diagnosis_code", "diagnosis_name"))
+    assert any(r.diagnosis_name for r in rows)

@@ -2,12 +2,14 @@
 
 import random
 import tempfile
+from itertools import permutations
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from ecglake.operators import explain, forest, metrics
+from ecglake.operators import explain, forest, metrics, tree_values
 from ecglake.schemas import FEATURES
 
 
@@ -73,3 +75,60 @@ def test_shapley_values_add_up_to_the_probability(spark, learnable):
     assert len(sums) == 3 * metrics.NUM_CLASSES
     for r in sums:
         assert r.b + r.s == pytest.approx(probs[r.record_id][r.label], abs=1e-6)
+
+
+def nodes_of(model):
+    """The fitted trees as {tree: {id: node}}, from the form in which a forest is saved."""
+    path = tempfile.mkdtemp(prefix="ecglake-model-test-") + "/forest"
+    model.stages[-1].write().save(path)
+    trees = {}
+    for r in SparkSession.active().read.parquet(f"{path}/data").collect():
+        trees.setdefault(r["treeID"], {})[r["nodeData"]["id"]] = r["nodeData"]
+    return trees
+
+
+def expected_class(tree, node, x, known, label):
+    """Chance of a class with some features known: other splits average both branches by training weight."""
+    total = sum(node["impurityStats"])
+    if node["leftChild"] < 0:
+        return node["impurityStats"][label] / total
+    split = node["split"]
+    sides = [tree[node["leftChild"]], tree[node["rightChild"]]]
+    if split["featureIndex"] in known:
+        side = sides[int(x[split["featureIndex"]] > split["leftCategoriesOrThreshold"][0])]
+        return expected_class(tree, side, x, known, label)
+    return sum(sum(s["impurityStats"]) / total * expected_class(tree, s, x, known, label) for s in sides)
+
+
+def brute_values(game, d):
+    """Shapley values as the mean gain over all orders of the features."""
+    orders = list(permutations(range(d)))
+    gains = [0.0] * d
+    for order in orders:
+        for k, f in enumerate(order):
+            gains[f] += game(frozenset(order[: k + 1])) - game(frozenset(order[:k]))
+    return [g / len(orders) for g in gains]
+
+
+def test_values_equal_brute_force(spark, learnable):
+    """With and without background rows, on three features and small trees."""
+    names = ("mean_hr", "min_hr", "age")
+    model = forest.fit(learnable, names, n_estimators=4, max_depth=4)
+    trees = nodes_of(model)
+    records = learnable.where(F.col("record_id").isin("p001", "p010", "p047"))
+    background = learnable.orderBy("record_id").limit(5)
+    inputs = lambda rows: {r.record_id: r.features for r in PipelineModel(stages=model.stages[:-1]).transform(rows).collect()}
+    xs, others = inputs(records), inputs(background)
+    every = frozenset(range(3))
+    for rows in (None, background):
+        got = {(r.record_id, r.label, r.feature): (r.value, r.base_value) for r in tree_values.shapley_values(model, records, names, rows).collect()}
+        assert len(got) == 3 * metrics.NUM_CLASSES * 3
+        for key, x in xs.items():
+            for label in (0, 1, 2):
+                def game(known):
+                    if rows is None:
+                        return sum(expected_class(t, t[0], x, known, label) for t in trees.values()) / len(trees)
+                    mixed = [[x[f] if f in known else o[f] for f in range(3)] for o in others.values()]
+                    return sum(expected_class(t, t[0], m, every, label) for t in trees.values() for m in mixed) / len(trees) / len(mixed)
+                for f, value in enumerate(brute_values(game, 3)):
+                    assert got[key, label, names[f]] == (pytest.approx(value, abs=1e-9), pytest.approx(game(frozenset()), abs=1e-9))

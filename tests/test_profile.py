@@ -21,6 +21,12 @@ def test_median_and_skewness(spark):
     assert skew["mean_hr"].skewness == 0.0 and skew["mean_hr"].n == 4
 
 
+def test_skewness_of_a_constant_is_zero(spark):
+    df = table(spark, [(str(i), 0.1, float(i), "X") for i in range(7)])
+    skew = {r.feature: r.skewness for r in profile.feature_skewness(df, FEATURES).collect()}
+    assert skew["median_hr"] == 0.0 and skew["mean_hr"] == pytest.approx(0.0, abs=1e-12)
+
+
 def test_missing_summary_ranks_largest_first(spark):
     df = table(spark, [("a", None, 1.0, "X"), ("b", None, None, "X"), ("c", 1.0, 2.0, "Y")])
     rows = {r.feature: r for r in profile.missing_summary(df, FEATURES).collect()}
