@@ -140,6 +140,38 @@ def welch_leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def quality_of_leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(record_id, lead, samples) to each lead's raw power and its shares by frequency, and the power that cleaning keeps."""
+    names = ["flat", "raw_power", "drift_share", "mains_share", "high_share", "kept_share"]
+    for batch in batches:
+        samples = batch.column("samples")
+        cleaned = transform_leads(samples, filters.CLEAN_CHAIN)
+        found = [None] * len(batch)
+        for n, rows in _rows_by_length(samples).items():
+            if n == 0:
+                continue
+            raw = _stack(samples, rows, n)
+            freqs, psd = spectrum.welch_rows(raw, FS)
+            width = FS / min(n, spectrum.WELCH_SEGMENT)
+            bands = [freqs < 5, np.abs(freqs - 50) <= 1, freqs > 140]
+            for k, i in enumerate(rows):
+                flat = bool((raw[k] == raw[k][0]).all())
+                power = 0.0 if flat else float(psd[k].sum() * width)
+                shares = [float(psd[k][b].sum() * width / power) if power else None for b in bands]
+                kept = None
+                if power and cleaned[i] is not None:
+                    kept = float(spectrum.welch_rows(cleaned[i][None, :], FS)[1].sum() * width / power)
+                found[i] = dict(zip(names, [flat, power, *shares, kept]))
+        columns = [pa.array([None if f is None else f[c] for f in found], pa.bool_() if c == "flat" else pa.float64()) for c in names]
+        yield pa.RecordBatch.from_arrays([batch.column("record_id"), batch.column("lead"), *columns], ["record_id", "lead", *names])
+
+
+def peaks_of_leads(samples: pa.ListArray, fs: float = FS) -> list[np.ndarray | None]:
+    """R-peaks of raw leads, cleaned first; None for a lead that is null or too short."""
+    cleaned = transform_leads(samples, filters.CLEAN_CHAIN, fs)
+    return [None if c is None else peak_detection.find_r_peaks(c, fs) for c in cleaned]
+
+
 def _peak_batch(ids: list, n_samples: list, cleaned: list[np.ndarray | None]) -> pa.RecordBatch:
     found = [None if c is None else peak_detection.find_r_peaks(c, FS) for c in cleaned]
     return pa.RecordBatch.from_arrays(

@@ -16,6 +16,7 @@ from ecglake.plans import training
 from ecglake.plans.archive import Archive
 from ecglake.schemas import LEADS
 from ecglake.sources import cohorts as cohort_lists
+from ecglake.sources import dictionary, records
 
 
 # Record tree and ingest -------------------------------------------------------
@@ -51,6 +52,18 @@ def diagnosis_names(spark: SparkSession, folder: str) -> DataFrame:
     return Archive.open(spark, folder).diagnosis_names
 
 
+def diagnosis_code_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Every diagnosis code with its name, group and record counts, to find codes that the taxonomy should cover."""
+    a = Archive.open(spark, folder)
+    return dictionary.code_census(a.labelled, a.code_names, a.taxonomy)
+
+
+def lost_recordings(spark: SparkSession, folder: str) -> DataFrame:
+    """Headers that another one with the same record id displaces: mere copies, unusable ones and lost recordings."""
+    a = Archive.open(spark, folder)
+    return records.lost_recordings(a.headers, a.signals, a.scan)
+
+
 # Signals -----------------------------------------------------------------------
 
 def select_lead(spark: SparkSession, folder: str, lead: str = "II") -> DataFrame:
@@ -82,6 +95,11 @@ def power_spectrum(spark: SparkSession, folder: str) -> DataFrame:
     return signals.power_spectrum(Archive.open(spark, folder).waveforms)
 
 
+def signal_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Drift, mains hum and high-frequency noise of every lead, as shares of its power."""
+    return signals.quality_report(Archive.open(spark, folder).waveforms)
+
+
 def detect_r_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """R-peak positions of each record's cleaned lead II."""
     return signals.peak_rows(Archive.open(spark, folder).peaks)

@@ -206,5 +206,5 @@ def importances(model: PipelineModel, features: Sequence[str] = FEATURES) -> lis
 
 
 def fitted_medians(model: PipelineModel) -> dict[str, float | None]:
-    stage = model.stages[0]
+    stage = next(s for s in model.stages if isinstance(s, MedianImputerModel))
     return {c: _num(v) for c, v in zip(stage.getInputCols(), stage.getOrDefault(stage.values))}

@@ -8,7 +8,7 @@ beyond the size limit is joined and aggregated instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecglake.schemas import FALLBACK_GROUP
@@ -94,6 +94,18 @@ def group_severities(taxonomy: DataFrame) -> DataFrame:
     )
 
 
+def relabelled(records: DataFrame, previous: DataFrame, revised: DataFrame) -> DataFrame:
+    """How many records each pair of groups exchanges when one taxonomy replaces another.
+
+    One row per previous_label and revised_label that occur together; percent is
+    the share of the previous group's records.
+    """
+    old = severity_label(records.select("record_id", "diagnosis_code"), previous).withColumnRenamed("diagnosis_label", "previous_label").drop("label")
+    both = severity_label(old, revised).groupBy("previous_label", F.col("diagnosis_label").alias("revised_label")).agg(F.count("*").alias("n_records"))
+    whole = F.sum("n_records").over(Window.partitionBy("previous_label"))  # at most one row per pair of groups
+    return both.withColumn("percent", 100 * F.col("n_records") / whole)
+
+
 def encode_labels(labelled: DataFrame, taxonomy: DataFrame, name_col: str = "diagnosis_label") -> DataFrame:
     """Replace label by the severity of the group named exactly so in `taxonomy`, else -1."""
     groups = F.broadcast(group_severities(taxonomy).select(F.col("group_name").alias(name_col), F.col("severity").alias("_sev")))
@@ -114,8 +126,6 @@ def class_names(taxonomy: DataFrame) -> DataFrame:
 
 
 def _severity_desc():
-    from pyspark.sql import Window
-
     return Window.orderBy(F.col("severity").desc(), F.col("group_position"))
 
 

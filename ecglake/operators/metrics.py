@@ -257,6 +257,32 @@ def normal_vs_pathological(scored: DataFrame, normal: int = 0) -> DataFrame:
     return rates.join(F.broadcast(area))
 
 
+def headline_figures(scored: DataFrame) -> DataFrame:
+    """(scope, metric, value): sensitivity, specificity and AUC, averaged over classes and for normal records; null without rows."""
+    some = F.col("n") > 0
+    averages = report_averages(class_report(confusion_matrix(scored), "row")).where("average = 'macro'")
+    overall = averages.select(F.lit("overall").alias("scope"), "sensitivity", "specificity").join(
+        F.broadcast(macro_auc(roc_one_vs_rest(scored)).select(F.col("roc_auc_ovr").alias("auc"))))
+    normal = normal_vs_pathological(scored).select(
+        F.lit("normal_vs_pathological").alias("scope"), "sensitivity", F.col("specificity_by_class").alias("specificity"), "auc")
+    table = overall.unionByName(normal).join(F.broadcast(scored.agg(F.count("*").alias("n"))))
+    names = ("sensitivity", "specificity", "auc")
+    return table.select("scope", *(F.when(some, F.col(c)).cast("double").alias(c) for c in names)).unpivot("scope", list(names), "metric", "value")
+
+
+def compare_cohorts(scored: DataFrame, cohorts: DataFrame, names: tuple[str, ...] = ("development", "validation")) -> DataFrame:
+    """Headline figures of cohorts side by side: scope, metric and a column per cohort.
+
+    A record that several cohorts list counts in each of them, once.
+    """
+    table = None
+    for name in names:
+        ids = cohorts.where(F.col("cohort") == name).select("record_id").distinct()
+        found = headline_figures(scored.join(ids, "record_id", "left_semi")).withColumnRenamed("value", name)
+        table = found if table is None else table.join(found, ["scope", "metric"])
+    return table
+
+
 def severity_error_distribution(scored: DataFrame) -> DataFrame:
     """Count and share of scored records per severity error, the true minus the predicted severity."""
     errors = scored.groupBy((F.col("label") - F.col("prediction")).cast("int").alias("severity_error")).agg(F.count("*").alias("n"))

@@ -134,6 +134,14 @@ def power_spectrum(waveforms: DataFrame) -> DataFrame:
     return both.mapInArrow(kernels.welch_leads, SPECTRUM_SCHEMA)
 
 
+def quality_report(waveforms: DataFrame) -> DataFrame:
+    """Per record and lead: whether it is flat, its power, the shares of drift (below 5 Hz), mains hum (49 to 51 Hz)
+    and high-frequency noise (above 140 Hz), and the share that cleaning keeps. Spectra never leave the task."""
+    return waveforms.select("record_id", "lead", "samples").mapInArrow(
+        kernels.quality_of_leads, "record_id string, lead string, flat boolean, raw_power double, drift_share double, "
+                                  "mains_share double, high_share double, kept_share double")
+
+
 def detect_peaks(cleaned_lead: DataFrame) -> DataFrame:
     """R-peaks of a cleaned lead as one array per record: (record_id, fs, n_samples, peaks)."""
     return cleaned_lead.select("record_id", "values").mapInArrow(kernels.peaks_from_values, PEAKS_SCHEMA)

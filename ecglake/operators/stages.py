@@ -1,6 +1,7 @@
 """ML pipeline stages around the labelling and evaluation operators.
 
-`SeverityLabeler` is the labelling step as a `Transformer` whose taxonomy is a
+`WaveformFeatures` turns raw waveforms into features, so that a saved model can
+start from recordings. `SeverityLabeler` is the labelling step as a `Transformer` whose taxonomy is a
 param, so a pipeline can swap taxonomies and save them with the model.
 `ClinicalScoreEvaluator` is the clinical score as an `Evaluator`, so MLlib's
 tuning utilities can select models by it.
@@ -8,6 +9,8 @@ tuning utilities can select models by it.
 
 from __future__ import annotations
 
+import pandas as pd
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Transformer
 from pyspark.ml.evaluation import Evaluator
@@ -17,8 +20,48 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ecglake.operators import labels, metrics
-from ecglake.schemas import TAXONOMY_SCHEMA
+from ecglake.functions import kernels
+from ecglake.operators import beats, labels, metrics
+from ecglake.operators.features import FAMILIES, numeric
+from ecglake.schemas import FS, HR_FEATURES, TAXONOMY_SCHEMA
+from ecglake.session import ship_package
+
+
+class WaveformFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Replaces a raw lead by its features: cleaning, R-peaks and heart rates, and the age read from header text.
+
+    `families` chooses the features (`hr_metrics`, `age`); columns of their names
+    are replaced. Leads without enough beats, or too short to clean, get null rates.
+    """
+
+    samplingRate = Param(Params._dummy(), "samplingRate", "samples per second", typeConverter=TypeConverters.toInt)
+    families = Param(Params._dummy(), "families", "feature families", typeConverter=TypeConverters.toListString)
+    samplesCol = Param(Params._dummy(), "samplesCol", "column of raw samples of one lead", typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, samplingRate=FS, families=FAMILIES, samplesCol="samples"):
+        super().__init__()
+        self._setDefault(samplingRate=FS, families=list(FAMILIES), samplesCol="samples")
+        self._set(**{k: list(v) if k == "families" else v for k, v in self._input_kwargs.items()})
+
+    def feature_names(self) -> tuple[str, ...]:
+        chosen = self.getOrDefault(self.families)
+        return (HR_FEATURES if "hr_metrics" in chosen else ()) + (("age",) if "age" in chosen else ())
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        ship_package(df.sparkSession)
+        rate, samples, names = self.getOrDefault(self.samplingRate), self.getOrDefault(self.samplesCol), self.feature_names()
+
+        @F.pandas_udf("array<int>")
+        def peaks(leads: pd.Series) -> pd.Series:
+            return pd.Series(kernels.peaks_of_leads(pa.array(leads, pa.list_(pa.float64())), rate))
+
+        found = {"age": numeric(F.col("age").cast("string"))} if "age" in names else {}
+        if "hr_metrics" in self.getOrDefault(self.families):
+            df = df.withColumn("_peaks", peaks(F.col(samples).cast("array<double>")))
+            rates = F.transform(beats.heart_rate_array(F.col("_peaks"), F.lit(rate)), lambda h: h["hr_bpm"])
+            found |= beats.summary_columns(F.coalesce(rates, F.array().cast("array<double>")))
+        return df.withColumns(found).drop("_peaks", samples)
 
 
 class SeverityLabeler(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):

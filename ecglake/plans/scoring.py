@@ -19,7 +19,8 @@ from ecglake import session
 from ecglake.operators import beats, explain, features, forest, labels, metrics, profile, signals, tree_values
 from ecglake.plans import ingest, training
 from ecglake.plans.archive import Archive
-from ecglake.schemas import FEATURES, HR_FEATURES
+from ecglake.operators.stages import WaveformFeatures
+from ecglake.schemas import FEATURES, FS, HR_FEATURES
 from ecglake.sources import cohorts as cohort_lists
 
 
@@ -174,6 +175,36 @@ def score_records(spark: SparkSession, folder: str, cohort: str = "review") -> D
     return score_cohort(model, rows, spark.read.parquet(f"{path}/background"), label_map)
 
 
+def swap_feature_extractor(spark: SparkSession, folder: str,
+                           choices: Sequence[Sequence[str]] = (("hr_metrics", "age"), ("hr_metrics",))) -> DataFrame:
+    """Fit and save a model that starts from raw waveforms for each choice of feature families; load and compare it.
+
+    The test side's raw lead II and age text are scored before saving and, in a
+    new session, after loading; `same` tells whether both agree exactly.
+    """
+    m = training.Modeling.open(spark, folder)
+    a = m.a
+    raw = session.new_work_dir(spark, "raw-test-records")
+    (a.lead("II").select("record_id", "samples").join(a.test_rows.select("record_id"), "record_id", "left_semi")
+     .join(a.metadata.select("record_id", "age"), "record_id").write.parquet(raw))
+    results = []
+    for families in choices:
+        extractor = WaveformFeatures(families=families)
+        names = extractor.feature_names()
+        fitted = forest.fit(a.train_rows, names, k=a.n_classes)
+        model = PipelineModel(stages=[extractor, *fitted.stages])
+        path = m.save(model, session.new_work_dir(spark, "waveform-model"), {"families": list(families), "sampling_rate": FS}, names)
+        before = forest.probabilities(model, spark.read.parquet(raw), ("record_id",))
+        other = spark.newSession()
+        loaded, after = training.Modeling.load(other, path)[0], session.new_work_dir(spark, "loaded-scores")
+        forest.probabilities(loaded, other.read.parquet(raw), ("record_id",)).write.parquet(after)
+        old = before.select("record_id", F.struct("prediction", "probability").alias("before"))
+        results.append(spark.read.parquet(after).join(old, "record_id").select(
+            F.lit(",".join(families)).alias("families"), "record_id", "prediction", "probability",
+            (F.struct("prediction", "probability") == F.col("before")).alias("same")))
+    return reduce(DataFrame.unionByName, results)
+
+
 def summary_of(m: training.Modeling) -> DataFrame:
     """model_summary rows for the tuned settings: bootstrap stability and cross-validation of those settings."""
     settings = m.best

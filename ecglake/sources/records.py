@@ -11,7 +11,7 @@ large share of the files never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ecglake.schemas import DEFAULT_ROOT
@@ -28,21 +28,6 @@ def _stem_pattern() -> str:
     return r"^([^/]+)/([^/]+)/([^/]+)\.hea$"
 
 
-def read_record_tree(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Header and waveform files under a folder, as the two listing tables that all jobs read.
-
-    Columns: path, modified_at, length, content (text for headers, bytes for
-    waveforms). Paths of a local disk have no scheme, so `root` matches them as given.
-    """
-    def listing(suffix: str, kind: str) -> DataFrame:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{suffix}").load(root)
-        return files.select(
-            F.regexp_replace("path", "^file:/+", "/").alias("path"), F.col("modificationTime").alias("modified_at"),
-            "length", F.col("content").cast(kind).alias("content"))
-
-    return listing(".hea", "string"), listing(".mat", "binary")
-
-
 def scan_records(headers: DataFrame, signals: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """One row per scannable header: record id, paths, chosen flag and file times.
 
@@ -217,22 +202,6 @@ def ingest_outcome(scan: DataFrame, signals: DataFrame) -> DataFrame:
     )
 
 
-def ingest_rejects(scan: DataFrame, signals: DataFrame) -> DataFrame:
-    """Scannable headers that yield no leads, with the reason."""
-    return (
-        ingest_outcome(scan, signals)
-        .where(F.col("status") != "stored")
-        .select("record_id", "header_path", F.col("status").alias("reason"))
-    )
-
-
-def usable_waveform_files(scan: DataFrame, signals: DataFrame) -> DataFrame:
-    """Chosen records with a usable waveform: record_id and the file's content."""
-    stored = ingest_outcome(scan, signals).where(F.col("status") == "stored").select("record_id", "signal_path")
-    content = signals.select(F.col("path").alias("signal_path"), "content")
-    return content.join(stored, "signal_path").select("record_id", "content")
-
-
 def _signal_pattern() -> str:
     return r"^([^/]+)/([^/]+)/([^/]+)\.mat$"
 
@@ -275,3 +244,24 @@ def stored_waveform_files(scan: DataFrame, signals: DataFrame, root: str = DEFAU
         .join(F.broadcast(headerless), "signal_path", "left_anti")
     )
     return kept.select("record_id", "content")
+
+
+def lost_recordings(headers: DataFrame, signals: DataFrame, scan: DataFrame) -> DataFrame:
+    """Headers that lose their record id to another one, and whether a recording is lost with them.
+
+    'unusable' has no usable waveform, 'copy' the same waveform bytes as a
+    header of that id with a lesser path, and 'lost' is a recording of its own.
+    Waveforms are compared by SHA-256 digests, so their bytes aren't moved.
+    """
+    digests = signals.where(mat_columns(F.col("content")).isNotNull()).select(
+        F.col("path").alias("signal_path"), F.sha2("content", 256).alias("digest"))
+    held = scan.select("record_id", "header_path", "signal_path", "chosen").join(digests, "signal_path", "left")
+    first = held.where(F.col("digest").isNotNull()).groupBy("record_id", "digest").agg(F.min("header_path").alias("first_path"))
+    kept = repeated_ids(scan).select("record_id", F.col("_least").alias("kept_path"))
+    status = F.when(F.col("digest").isNull(), "unusable").when(F.col("first_path") < F.col("header_path"), "copy").otherwise("lost")
+    fields = parse_header_text(F.col("content"))
+    texts = headers.select(F.col("path").alias("header_path"), *(fields[c].alias(c) for c in ("age", "sex", "recorded_at")))
+    return (
+        held.where(~F.col("chosen")).join(first, ["record_id", "digest"], "left").join(kept, "record_id").join(texts, "header_path")
+        .select("header_path", "record_id", "kept_path", status.alias("status"), "age", "sex", "recorded_at")
+    )

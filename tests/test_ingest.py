@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ecglake import jobs, session
 from ecglake.plans import ingest
 from ecglake.plans.archive import Archive
-from ecglake.sources import records
+from ecglake.sources import folders, records
 
 
 def test_header_fields_follow_the_comment_rules(spark):
@@ -95,7 +95,7 @@ def test_a_folder_of_files_becomes_the_listing_tables(spark, tmp_path):
     (tmp_path / "a" / "b" / "r1.hea").write_text("r1 12 500 5000\n#Age: 40\n")
     (tmp_path / "a" / "b" / "r1.mat").write_bytes(b"\x1e\x00")
     (tmp_path / "a" / "r2.hea").write_text("r2")
-    headers, signals = records.read_record_tree(spark, str(tmp_path))
+    headers, signals = folders.read_record_tree(spark, str(tmp_path))
     found = records.scan_records(headers, signals, str(tmp_path)).collect()
     assert [(r.record_id, r.signal_path) for r in found] == [("r1", f"{tmp_path}/a/b/r1.mat")]
     assert headers.where("content like '%#Age: 40%'").count() == 1
