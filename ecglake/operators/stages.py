@@ -32,6 +32,7 @@ class WaveformFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable
 
     `families` chooses the features (`hr_metrics`, `age`); columns of their names
     are replaced. Leads without enough beats, or too short to clean, get null rates.
+    The sampling rate must be above 280 a second, as cleaning filters up to 140 Hz.
     """
 
     samplingRate = Param(Params._dummy(), "samplingRate", "samples per second", typeConverter=TypeConverters.toInt)

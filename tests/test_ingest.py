@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ecglake import jobs, session
 from ecglake.plans import ingest
 from ecglake.plans.archive import Archive
-from ecglake.sources import folders, records
+from ecglake.sources import dictionary, folders, records
 
 
 def test_header_fields_follow_the_comment_rules(spark):
@@ -107,3 +107,35 @@ def test_headers_that_are_not_chosen_have_no_patient_fields(spark, data_dir):
     again = [r for r in rows if r.status == "duplicate_id"]
     assert again and all(r[f] is None for r in again for f in ("age", "sex", "diagnosis_code", "diagnosis_name"))
     assert any(r.diagnosis_name for r in rows)
+
+
+def test_hidden_names_are_files_like_others(spark, tmp_path):
+    """Made-up headers in folders that Spark's own sources would skip, one name with special characters."""
+    for name in ("_a/.b/_r1.hea", "a/b/.r2.hea", "a/b c/r%203 #é.hea", ".r4.hea", "a/r5.hea"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    headers, signals = folders.read_record_tree(spark, f"{tmp_path}/")
+    assert {r.path: r.content for r in headers.collect()} == {f"{tmp_path}/{n}": n for n in (
+        "_a/.b/_r1.hea", "a/b/.r2.hea", "a/b c/r%203 #é.hea", ".r4.hea", "a/r5.hea")}
+    found = records.scan_records(headers, signals, str(tmp_path)).collect()
+    assert {r.record_id for r in found} == {"_r1", ".r2", "r%203 #é"} and signals.count() == 0
+
+
+def test_code_csv_keeps_names_exactly(spark, tmp_path):
+    names = {"1": 'with "quotes", commas ', "22": "é 漢", "3": " two\nlines"}
+    with open(tmp_path / "codes.csv", "w", newline="") as f:
+        writer = csv.writer(f)
+        writer.writerows([["Full Name", "Acronym", "Snomed_CT"], *([name, "x", code] for code, name in names.items())])
+    got = dictionary.read_code_csv(spark, str(tmp_path / "codes.csv")).collect()
+    assert {str(r.snomed_ct): r.full_name for r in got} == names
+
+
+def test_lost_recordings_and_copies(spark):
+    """Made-up headers of one record id: the kept one, a copy, two that share a lost recording, one without a waveform."""
+    content = {"a": 1, "b": 1, "c": 2, "d": 2, "e": None}
+    headers = spark.createDataFrame([(f"/t/{d}/x/r.hea", None, "r 12 500 3\n#Age: 5\n") for d in content], "path string, modified_at timestamp, content string")
+    files = [(f"/t/{d}/x/r.mat", None, bytearray(mat(values=[v] * 36))) for d, v in content.items() if v]
+    signals = spark.createDataFrame(files, "path string, modified_at timestamp, content binary")
+    found = records.lost_recordings(headers, signals, records.scan_records(headers, signals, "/t")).collect()
+    assert {r.header_path[3]: r.status for r in found} == {"b": "copy", "c": "lost", "d": "copy", "e": "unusable"}
+    assert {(r.kept_path, r.age) for r in found} == {("/t/a/x/r.hea", "5")}

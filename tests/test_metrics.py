@@ -76,3 +76,16 @@ def test_a_ninth_class_is_counted(spark):
     cm = metrics.confusion_matrix(s).collect()
     assert len(cm) == 81 and sum(r.n for r in cm) == 3
     assert {r.label: r.auc for r in metrics.roc_one_vs_rest(s).collect()} == {0: 0.75, 8: 0.75}
+
+
+def test_cohorts_side_by_side(spark):
+    """One cohort is predicted without fault, one always wrong; a record in both counts in both, an empty cohort is null."""
+    p = lambda c: [0.9 if k == c else 0.1 / 7 for k in range(8)]
+    rows = [("a", 0, 0, p(0)), ("b", 7, 7, p(7)), ("c", 0, 7, p(7)), ("d", 7, 0, p(0))]
+    scored = spark.createDataFrame(rows, "record_id string, label int, prediction int, probability array<double>")
+    lists = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", "x"), ("c", "y"), ("d", "y")], "record_id string, cohort string")
+    got = {(r.scope, r.metric): (r.x, r.y, r.z) for r in metrics.compare_cohorts(scored, lists, ("x", "y", "z")).collect()}
+    assert len(got) == 6 and all(v[2] is None for v in got.values())
+    assert got["normal_vs_pathological", "sensitivity"][:2] == (1.0, 0.0)
+    assert got["normal_vs_pathological", "auc"][:2] == (1.0, 0.0) and got["overall", "auc"][:2] == (1.0, 0.0)
+    assert got["overall", "sensitivity"][:2] == (0.25, 0.0)
