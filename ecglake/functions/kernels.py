@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from ecglake.functions import filters, peaks as peak_detection, spectrum
@@ -172,6 +173,13 @@ def peaks_of_leads(samples: pa.ListArray, fs: float = FS) -> list[np.ndarray | N
     return [None if c is None else peak_detection.find_r_peaks(c, fs) for c in cleaned]
 
 
+def peaks_of_contents(contents: pd.Series) -> pd.Series:
+    """R-peaks of lead II of usable MAT files; None where the content is null."""
+    row = LEADS.index("II")
+    raw = [None if c is None else np.ascontiguousarray(decode_matrix(c)[row]) for c in contents]
+    return pd.Series(peaks_of_leads(_list_array(raw, pa.int16())), dtype=object)
+
+
 def _peak_batch(ids: list, n_samples: list, cleaned: list[np.ndarray | None]) -> pa.RecordBatch:
     found = [None if c is None else peak_detection.find_r_peaks(c, FS) for c in cleaned]
     return pa.RecordBatch.from_arrays(

@@ -71,6 +71,12 @@ def summary_columns(rates: Column) -> dict[str, Column]:
     }
 
 
+def heart_rate_columns(peaks: Column, fs: Column) -> dict[str, Column]:
+    """The heart-rate metrics of a peak array; all null with fewer than two surviving peaks."""
+    rates = F.transform(heart_rate_array(peaks, fs), lambda h: h["hr_bpm"])
+    return summary_columns(F.coalesce(rates, F.array().cast("array<double>")))
+
+
 def rr_intervals(peak_arrays: DataFrame) -> DataFrame:
     """(record_id, peak, rr_s) for every peak after the first."""
     return peak_arrays.select("record_id", F.explode(rr_array(F.col("peaks"), F.col("fs"))).alias("r")).select(
@@ -96,8 +102,7 @@ def heart_rate_metrics(peak_arrays: DataFrame) -> DataFrame:
     Records with fewer than two surviving peaks (or no usable lead) keep their
     row with all five metrics null.
     """
-    rates = F.transform(heart_rate_array(F.col("peaks"), F.col("fs")), lambda h: h["hr_bpm"])
-    cols = summary_columns(F.coalesce(rates, F.array().cast("array<double>")))
+    cols = heart_rate_columns(F.col("peaks"), F.col("fs"))
     return peak_arrays.select("record_id", *[c.alias(name) for name, c in cols.items()])
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,6 +154,11 @@ def peaks_from_files(files: DataFrame, lead: str = "II") -> DataFrame:
     )
 
 
+def file_peaks(content: Column) -> Column:
+    """R-peaks of the cleaned lead II of usable MAT content, as an array; null where content is null."""
+    return F.pandas_udf(kernels.peaks_of_contents, "array<int>")(content)
+
+
 def peak_rows(peak_arrays: DataFrame) -> DataFrame:
     """One row per detected peak: (record_id, peak)."""
     return peak_arrays.select("record_id", F.explode("peaks").alias("peak"))

@@ -60,8 +60,7 @@ class WaveformFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable
         found = {"age": numeric(F.col("age").cast("string"))} if "age" in names else {}
         if "hr_metrics" in self.getOrDefault(self.families):
             df = df.withColumn("_peaks", peaks(F.col(samples).cast("array<double>")))
-            rates = F.transform(beats.heart_rate_array(F.col("_peaks"), F.lit(rate)), lambda h: h["hr_bpm"])
-            found |= beats.summary_columns(F.coalesce(rates, F.array().cast("array<double>")))
+            found |= beats.heart_rate_columns(F.col("_peaks"), F.lit(rate))
         return df.withColumns(found).drop("_peaks", samples)
 
 

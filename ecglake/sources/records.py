@@ -28,6 +28,13 @@ def _stem_pattern() -> str:
     return r"^([^/]+)/([^/]+)/([^/]+)\.hea$"
 
 
+def record_id_of(header_path: Column, root: str = DEFAULT_ROOT) -> Column:
+    """The record id of a header path, or null where the path isn't that of a scannable header under root."""
+    prefix = root.rstrip("/") + "/"
+    rest = F.substring(header_path, len(prefix) + 1, 1 << 30)
+    return F.when(header_path.startswith(prefix) & rest.rlike(_stem_pattern()), F.regexp_extract(rest, _stem_pattern(), 3))
+
+
 def scan_records(headers: DataFrame, signals: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """One row per scannable header: record id, paths, chosen flag and file times.
 
