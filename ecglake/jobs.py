@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecglake import session
-from ecglake.operators import beats, features, labels, profile, sampling, signals
+from ecglake.operators import beats, drift, features, labels, morphology, profile, sampling, signals
 from ecglake.plans import training
 from ecglake.plans.archive import Archive
 from ecglake.schemas import LEADS
@@ -390,3 +390,27 @@ def decision_grid(spark: SparkSession, folder: str) -> DataFrame:
 def shap_values(spark: SparkSession, folder: str) -> DataFrame:
     """Exact interventional Shapley values of the test side against a 100-row train background."""
     return training.Modeling.open(spark, folder).shap_values()
+
+
+def beat_morphology(spark: SparkSession, folder: str) -> DataFrame:
+    """PR interval, QRS width and ST level of every recording's leads."""
+    return morphology.beat_morphology(signals.spread(Archive.open(spark, folder).usable_files))
+
+
+def feature_drift(spark: SparkSession, folder: str, cohort: str = "development") -> DataFrame:
+    """Distance of each month's arriving records from a cohort's, per feature."""
+    a = Archive.open(spark, folder)
+    months = a.scan.where("chosen").select("record_id", F.date_format("header_modified_at", "yyyy-MM").alias("month"))
+    return drift.feature_drift(a.dataset, months, cohort_lists.cohort_members(a.cohorts, cohort))
+
+
+def update_cohorts(spark: SparkSession, folder: str, base: str | None = None, seed: int = sampling.SEED) -> DataFrame:
+    """Place every ingested record in 'development' or 'validation' and write both lists as a new cohorts table."""
+    a = Archive.open(spark, folder)
+    records = a.labelled.join(a.stored_ids.select("record_id"), "record_id", "left_semi")
+    placed = session.cut_lineage(sampling.place_in_cohorts(records, a.cohorts, seed=seed))
+    listed = a.cohorts.groupBy("record_id", "cohort").agg(F.min("listed_at").alias("listed_at"))
+    placed.select("record_id", "cohort").join(listed, ["record_id", "cohort"], "left").select(
+        "record_id", "cohort", F.coalesce("listed_at", F.current_timestamp()).alias("listed_at")).write.parquet(
+        f"{base or session.new_work_dir(spark, 'cohorts')}/cohorts.parquet")
+    return placed

@@ -283,6 +283,40 @@ def compare_cohorts(scored: DataFrame, cohorts: DataFrame, names: tuple[str, ...
     return table
 
 
+def tune_thresholds(scored: DataFrame, tuning_ids: DataFrame, check_ids: DataFrame, k: int = NUM_CLASSES) -> DataFrame:
+    """Per class above normal, the alert threshold that tells it best from the others on the tuning records.
+
+    A record is flagged when the class's probability reaches the threshold. The chosen one has the greatest
+    sum of sensitivity and specificity (compared exactly), the lowest of equals. Both are given for the
+    tuning and for the check records, beside the share of the class that plain prediction finds among the
+    latter. Without tuning records of the class or of others there is no threshold. Shares of no rows are null.
+    """
+    def rows(ids: DataFrame) -> DataFrame:
+        known = scored.join(ids.select("record_id").distinct(), "record_id", "left_semi")
+        return class_scores(known, ("prediction",)).where(F.col("class") > 0)
+
+    per_score = rows(tuning_ids).groupBy("class", "score").agg(
+        F.count_if("positive").alias("pos"), F.count_if(~F.col("positive")).alias("neg"))
+    totals = per_score.groupBy("class").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).where("P > 0 and N > 0")
+    steps = running_totals(per_score, ["class"], [F.col("score").desc()], ["pos", "neg"]).join(F.broadcast(totals), "class")
+    whole = lambda c: F.col(c).cast("decimal(18,0)")
+    gain = whole("cum_pos") * whole("N") - whole("cum_neg") * whole("P")
+    best = steps.groupBy("class").agg(F.max(F.struct(
+        gain.alias("gain"), (-F.col("score")).alias("low"), F.col("score").alias("threshold"),
+        (F.col("cum_pos") / F.col("P")).alias("tuned_sensitivity"),
+        ((F.col("N") - F.col("cum_neg")) / F.col("N")).alias("tuned_specificity"))).alias("b")).select(
+        "class", "b.threshold", "b.tuned_sensitivity", "b.tuned_specificity")
+
+    flagged, own = F.col("score") >= F.col("threshold"), F.col("positive")
+    share = lambda part, whole: F.try_divide(F.count_if(part), F.count_if(whole))
+    checked = rows(check_ids).join(F.broadcast(best.select("class", "threshold")), "class", "left").groupBy("class").agg(
+        F.when(F.first("threshold").isNotNull(), share(own & flagged, own)).alias("checked_sensitivity"),
+        F.when(F.first("threshold").isNotNull(), share(~own & ~flagged, ~own)).alias("checked_specificity"),
+        share(own & (F.col("prediction") == F.col("class")), own).alias("plain_sensitivity"))
+    every = scored.sparkSession.range(1, k).select(F.col("id").cast("int").alias("class"))
+    return every.join(F.broadcast(best), "class", "left").join(F.broadcast(checked), "class", "left").withColumnRenamed("class", "label")
+
+
 def severity_error_distribution(scored: DataFrame) -> DataFrame:
     """Count and share of scored records per severity error, the true minus the predicted severity."""
     errors = scored.groupBy((F.col("label") - F.col("prediction")).cast("int").alias("severity_error")).agg(F.count("*").alias("n"))

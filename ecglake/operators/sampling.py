@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ecglake.operators.ordering import ordinal_within
 from ecglake.operators.quantiles import exact_medians
 from ecglake.schemas import FEATURES
+from ecglake.session import cut_lineage
 
 TEST_SHARE = 0.2
 SEED = 42
@@ -70,6 +71,21 @@ def stratified_split(df: DataFrame, share: float = TEST_SHARE, seed: int = SEED,
     return ranked.withColumn("side", F.when(F.col("_rank") <= q, "test").otherwise("train")).drop("_h", "_rank")
 
 
+def place_in_cohorts(records: DataFrame, cohorts: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """records (record_id, diagnosis_label) plus `listed_in`, their cohort so far, and `cohort`, the one they belong to now.
+
+    A record that both lists name stays with 'development', since models have seen it. Records that neither
+    names are drawn by the seed: `share` of each group goes to 'validation', the rest to 'development'.
+    """
+    known = cohorts.where(F.col("cohort").isin("development", "validation")).groupBy("record_id").agg(
+        F.min("cohort").alias("listed_in"))
+    placed = cut_lineage(records.select("record_id", "diagnosis_label").join(known, "record_id", "left"))
+    new = stratified_split(placed.where(F.col("listed_in").isNull()), share, seed, "diagnosis_label")
+    drawn = new.select("record_id", "diagnosis_label", "listed_in",
+                       F.when(F.col("side") == "test", "validation").otherwise("development").alias("cohort"))
+    return placed.where(F.col("listed_in").isNotNull()).withColumn("cohort", F.col("listed_in")).unionByName(drawn)
+
+
 def stratified_folds(df: DataFrame, k: int = FOLDS, seed: int = SEED, label: str = "label") -> DataFrame:
     """df plus `fold` in 0..k-1: rows are dealt round-robin in seeded-hash order within each class.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecglake import session
-from ecglake.operators import beats, explain, features, forest, labels, metrics, profile, signals, tree_values
+from ecglake.operators import beats, explain, features, forest, labels, metrics, morphology, profile, signals, tree_values
 from ecglake.plans import ingest, training
 from ecglake.plans.archive import Archive
 from ecglake.operators.stages import WaveformFeatures
@@ -205,6 +205,30 @@ def swap_feature_extractor(spark: SparkSession, folder: str,
     return reduce(DataFrame.unionByName, results)
 
 
+def train_with_morphology(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics of the default forest beside those of one that also knows each lead's average beat, on the same test records.
+
+    The extended feature table and model are written to the shared folder.
+    """
+    m = training.Modeling.open(spark, folder)
+    shapes = morphology.morphology_features(morphology.beat_morphology(m.a.usable_files))
+    names = [*FEATURES, *morphology.MORPHOLOGY_FEATURES]
+    table = session.new_work_dir(spark, "extended-features")
+    m.a.dataset.join(shapes, "record_id", "left").join(m.a.split.select("record_id", "side"), "record_id").write.parquet(table)
+    rows = spark.read.parquet(table)
+    model = forest.fit(rows.where("side = 'train'"), names, k=m.a.n_classes)
+    m.save(model, session.new_work_dir(spark, "extended-model"), {"n_estimators": forest.N_ESTIMATORS}, names)
+
+    def figures(scored: DataFrame, name: str) -> DataFrame:
+        scored = session.cut_lineage(scored)
+        macro = metrics.macro_scores(scored).unpivot(
+            [], ["macro_precision", "macro_recall", "macro_f1", "balanced_accuracy", "clinical_score"], "metric", name)
+        return macro.unionByName(metrics.critical_error_rate(scored).unpivot([], ["share_severe"], "metric", name))
+
+    return figures(m.predict(), "heart_rate").join(
+        figures(forest.probabilities(model, rows.where("side = 'test'")), "with_morphology"), "metric")
+
+
 def summary_of(m: training.Modeling) -> DataFrame:
     """model_summary rows for the tuned settings: bootstrap stability and cross-validation of those settings."""
     settings = m.best

@@ -20,6 +20,12 @@ def cohort_members(cohorts: DataFrame, name: str) -> DataFrame:
     )
 
 
+def disjoint_members(cohorts: DataFrame, first: str = "development", second: str = "validation") -> tuple[DataFrame, DataFrame]:
+    """Record ids of two cohorts, each once; those that both list count for the first alone."""
+    a, b = (cohort_members(cohorts, name).select("record_id") for name in (first, second))
+    return a, b.join(a, "record_id", "left_anti")
+
+
 def cohort_filter(records: DataFrame, cohorts: DataFrame, name: str | None) -> DataFrame:
     """Records whose id equals exactly an id listed under `name`; all records when name is None."""
     if name is None:
