@@ -1,11 +1,12 @@
-"""Exact quantiles without buffering a group in one task.
+"""Exact quantiles without buffering a group, or a common value, in one task.
 
 Spark's exact `percentile` keeps every value of a group in one aggregation
 buffer, which a group holding a large share of a cohort cannot afford. Here
-values are ranked inside their groups with the range-partitioned ordinal of
-`ordering.ordinal_within`; the ranks a quantile needs (two per probability,
-for linear interpolation at position p(n-1)) form a small table that is joined
-back to pick the values.
+equal values are first reduced to a count, which combines before the shuffle;
+the running count of each group's distinct values comes from the
+range-partitioned `ordering.running_totals`. The ranks a quantile needs (two
+per probability, for linear interpolation at position p(n-1)) form a small
+table, and each is found at the value whose run of ranks covers it.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ecglake import session
-from ecglake.operators.ordering import ordinal_within
+from ecglake.operators.ordering import running_totals
 
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
@@ -25,25 +26,20 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
     Groups without values have no rows.
     """
     g = list(groups)
-    vals = df.where(F.col(value).isNotNull()).select(*g, F.col(value).cast("double").alias("_v"))
-    ranked = ordinal_within(vals, g, ["_v"], "_r")
-    counts = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
+    values = df.where(F.col(value).isNotNull()).groupBy(*g, F.col(value).cast("double").alias("_v")).agg(
+        F.count(F.lit(1)).alias("_ties"))
+    runs = running_totals(values, g, ["_v"], ["_ties"])
     p = F.explode(F.array(*[F.lit(float(x)) for x in probs])).alias("p")
-    need = counts.select(*g, "_n", p).select(
-        *g, "p", (F.col("p") * (F.col("_n") - 1)).alias("_pos"),
-    ).select(
-        *g, "p", (F.floor("_pos") + 1).cast("long").alias("_lo"), (F.ceil("_pos") + 1).cast("long").alias("_hi"),
-        (F.col("_pos") - F.floor("_pos")).alias("_frac"),
-    )
-    wanted = session.broadcast_if_small(
-        need.select(*g, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_r")).distinct()
-    )
-    picked = ranked.join(wanted, [*g, "_r"]).select(*g, "_r", "_v")
-    lo = picked.select(*g, F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*g, F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
-    return need.join(lo, [*g, "_lo"]).join(hi, [*g, "_hi"]).select(
-        *g, "p", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("quantile"),
-    )
+    position = F.col("p") * (F.col("_n") - 1)
+    wanted = runs.groupBy(*g).agg(F.sum("_ties").alias("_n")).select(*g, "_n", p).select(
+        *g, "p", F.floor(position).alias("_lo"), F.ceil(position).alias("_hi"), (position - F.floor(position)).alias("_frac"))
+    # A run of equal values covers the ranks from its first up to, but not including, its running count.
+    first, after = F.col("cum__ties") - F.col("_ties"), F.col("cum__ties")
+    covers = lambda rank: (F.col(rank) >= first) & (F.col(rank) < after)
+    at = lambda rank: F.max(F.when(covers(rank), F.col("_v")))
+    found = runs.join(session.broadcast_if_small(wanted), g).where(covers("_lo") | covers("_hi")).groupBy(*g, "p").agg(
+        F.first("_frac").alias("_frac"), at("_lo").alias("_vlo"), at("_hi").alias("_vhi"))
+    return found.select(*g, "p", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("quantile"))
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

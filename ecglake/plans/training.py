@@ -69,11 +69,13 @@ def _fit_args(settings: dict) -> dict:
     }
 
 
-ROWS_PER_PARTITION = 1_000_000
+# Rows that one task of a forest fit reads: few enough to spread a large fit over the cluster, and
+# enough that a small one isn't all task overhead.
+ROWS_PER_PARTITION = 20_000
 
 
 def partitions_for(rows: int) -> int:
-    """Partitions for a training table of `rows` feature rows (about 1M narrow rows each)."""
+    """Partitions for a training table of `rows` feature rows."""
     return max(1, -(-rows // ROWS_PER_PARTITION))
 
 

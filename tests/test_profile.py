@@ -1,8 +1,13 @@
 """Cohort profiles on hand-made feature tables."""
 
+import math
+import random
+import statistics
+
+import numpy as np
 import pytest
 
-from ecglake.operators import profile, sampling
+from ecglake.operators import profile, quantiles, sampling
 
 FEATURES = ("median_hr", "mean_hr")
 
@@ -94,3 +99,31 @@ def test_bootstrap_draws_do_not_depend_on_partitioning(spark):
     for r in a:
         reps.setdefault(r.replicate, []).append(r.record_id)
     assert reps[0] != reps[1]
+
+
+def test_density_equals_the_plain_sum_over_values(spark):
+    rng = random.Random(7)
+    # Two peaks, a value shared by many records and a far outlier.
+    values = [rng.gauss(60, 4) for _ in range(150)] + [rng.gauss(95, 2) for _ in range(80)] + [72.0] * 90 + [400.0]
+    rows = [(f"r{i}", v, 5.0, "X") for i, v in enumerate(values)] + [("y1", 1.0, None, "Y"), ("y2", 2.0, None, "Y"), ("z", 3.0, None, "Z")]
+    got = {(r.feature, r.diagnosis_label, r.point): r for r in profile.class_density(table(spark, rows), FEATURES).collect()}
+    assert len(got) == 400
+    for label, xs in (("X", values), ("Y", [1.0, 2.0])):
+        h = statistics.stdev(xs) * len(xs) ** -0.2
+        for point in range(200):
+            t = min(xs) - 3 * h + point * (max(xs) - min(xs) + 6 * h) / 199
+            plain = sum(math.exp(-((t - x) / h) ** 2 / 2) for x in xs) / (math.sqrt(2 * math.pi) * len(xs) * h)
+            r = got["median_hr", label, point]
+            assert r.x == pytest.approx(t, abs=1e-9) and r.density == pytest.approx(plain, abs=1e-9)
+
+
+def test_quantiles_with_a_value_that_most_rows_share(spark):
+    rng = random.Random(11)
+    groups = {"hot": [7.0] * 700 + [rng.uniform(0, 20) for _ in range(300)], "one": [3.5], "two": [1.0, 4.0], "none": [None]}
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, v double").repartition(5)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    got = {(r.g, r.p): r.quantile for r in quantiles.exact_quantiles(df, ["g"], "v", probs).collect()}
+    assert len(got) == 3 * len(probs)
+    for g in ("hot", "one", "two"):
+        for p in probs:
+            assert got[g, p] == pytest.approx(float(np.quantile(groups[g], p)), abs=1e-12)
