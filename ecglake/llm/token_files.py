@@ -25,6 +25,9 @@ from ecglake.session import cut_lineage, new_work_dir, ship_package
 # Words encoded in one call; the library keeps about a kilobyte per word meanwhile.
 _WORDS_AT_ONCE = 20_000
 
+# Bytes of text whose distinct words are encoded once: the more, the fewer words are met again.
+_TEXT_AT_ONCE = 16 << 20
+
 _LOADED: dict[bytes, object] = {}
 
 
@@ -49,7 +52,8 @@ def encode_words(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     Strings of special tokens in a text are ordinary text. Returns all ids and
     each text's bounds among them.
     """
-    apart = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\p{Ll})([.,!?;:])", r"\1 \2")
+    # ascii_lower misplaces texts that don't start at their buffer's beginning, as slices don't; the copy does.
+    apart = pc.replace_substring_regex(pc.ascii_lower(pa.concat_arrays([texts])), r"(\p{Ll})([.,!?;:])", r"\1 \2")
     words = pc.ascii_split_whitespace(apart)
     bounds = words.offsets.to_numpy()
     coded = words.flatten().dictionary_encode()
@@ -145,7 +149,7 @@ def write_sequences(docs: DataFrame, tokenizer: str, folder: str, end_id: int, d
         with files.new_file(folder, f"tokens-{part:06d}", ".arrow") as (sink, path):
             writer = SequenceWriter(sink, length, rows, id_type)
             for batch in _chain(first, batches):
-                for piece in tx.slices(batch, text):
+                for piece in tx.slices(batch, text, _TEXT_AT_ONCE):
                     ids, bounds = encode_words(tx.texts_of(piece.column(text)), _tokenizer(shared.value))
                     ids = np.insert(ids, bounds[1:], end_id)
                     writer.add(piece.column(doc_id).cast(pa.int64()).to_pylist(), ids, bounds + np.arange(len(bounds)))

@@ -8,6 +8,7 @@ import struct
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +80,16 @@ def test_token_files_round_trip(spark, docs, rows):
     assert len(ids) == len(mask) == 64 and mask.all()
 
 
+def test_slices_encode_like_their_texts():
+    with open(tokenizer("word_bpe_49k.json"), "rb") as source:
+        loaded = token_files._tokenizer(source.read())
+    texts = pa.array([f"Text {i} of a Row, with \u20ac{i}!" * (i % 5) for i in range(64)], pa.string())
+    for at in range(0, 64, 4):
+        ids, bounds = token_files.encode_words(tx.texts_of(texts[at:]), loaded)
+        for i, text in enumerate(texts[at:].to_pylist()):
+            assert ids[bounds[i]:bounds[i + 1]].tolist() == loaded.encode(text, add_special_tokens=False).ids
+
+
 def measures(text):
     words, text = WORD.findall(text or ""), text or ""
     grams = Counter(zip(words, words[1:], words[2:]))
