@@ -45,6 +45,13 @@ def test_probabilities_importances_and_accuracy(spark, learnable):
     assert sum(v for _, v in imp) == pytest.approx(1.0) and all(v >= 0 for _, v in imp)
 
 
+def test_fits_take_no_more_tasks_than_rows_are_worth(spark, learnable):
+    """However many partitions the rows come in, a fit reads them in one order and gives one model."""
+    one, many = (forest.importances(forest.fit(learnable.repartition(n), FEATURES, n_estimators=5)) for n in (1, 7))
+    assert one == many
+    assert [forest.partitions_for(n, 12) for n in (0, 90, 1_200, 60_000, 1_000_000)] == [1, 1, 3, 12, 50]
+
+
 def test_saved_pipeline_scores_the_same(spark, learnable):
     model = forest.fit(learnable, FEATURES, n_estimators=5)
     path = tempfile.mkdtemp(prefix="ecglake-model-test-") + "/m"
