@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ecglake.operators import explain, forest, metrics, tree_values
+from ecglake.plans import training
 from ecglake.schemas import FEATURES
 
 
@@ -52,6 +53,13 @@ def test_fits_take_no_more_tasks_than_rows_are_worth(spark, learnable):
     assert [forest.partitions_for(n, 12) for n in (0, 90, 1_200, 60_000, 1_000_000)] == [1, 1, 3, 12, 50]
 
 
+def test_folds_are_trained_from_few_partitions(spark, learnable):
+    rows = learnable.repartition(7).withColumn("fold", F.substring("record_id", 4, 1).cast("int") % 5)
+    folds, _, table = training.fold_models(rows, FEATURES, scaling=True, weighted=True)
+    assert folds == [0, 1, 2, 3, 4] and table.count() == 4 * 90
+    assert table.rdd.getNumPartitions() == 1
+
+
 def test_saved_pipeline_scores_the_same(spark, learnable):
     model = forest.fit(learnable, FEATURES, n_estimators=5)
     path = tempfile.mkdtemp(prefix="ecglake-model-test-") + "/m"
