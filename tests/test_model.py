@@ -3,6 +3,7 @@
 import random
 import tempfile
 from itertools import permutations
+from types import SimpleNamespace
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -60,6 +61,15 @@ def test_folds_are_trained_from_few_partitions(spark, learnable):
     assert table.rdd.getNumPartitions() == 1
 
 
+def test_replicates_do_not_depend_on_partitions(spark, learnable):
+    found = []
+    for n in (1, 7):
+        rows = learnable.na.fill(70.0).repartition(n)
+        m = training.Modeling(spark, "", SimpleNamespace(train_rows=rows, imputed_dataset=rows, n_classes=8))
+        found.append(sorted(m.bootstrap_importance({"n_estimators": 2}).collect()))
+    assert found[0] == found[1] and len(found[0]) == 20 * len(FEATURES)
+
+
 def test_saved_pipeline_scores_the_same(spark, learnable):
     model = forest.fit(learnable, FEATURES, n_estimators=5)
     path = tempfile.mkdtemp(prefix="ecglake-model-test-") + "/m"
