@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ecglake.functions import filters, peaks, spectrum
+from ecglake.functions import filters, kernels, peaks, spectrum
 
 FS = 500.0
 
@@ -110,3 +111,12 @@ def test_spectrum_of_one_sample_is_zero():
 
     freqs, density = welch_rows(np.array([[3.0]]), FS)
     assert freqs.tolist() == [0.0] and density.tolist() == [[0.0]]
+
+
+def test_many_leads_are_filtered_a_bounded_number_at_once(monkeypatch):
+    leads = np.random.default_rng(3).integers(-200, 200, (120, 5000)).astype(np.int16)
+    whole, sizes = filters.apply_steps, []
+    monkeypatch.setattr(filters, "apply_steps", lambda x, fs, steps: sizes.append(x.size) or whole(x, fs, steps))
+    found = kernels.transform_leads(pa.array(list(leads)), ("detrend", "notch"))
+    assert max(sizes) <= kernels.SAMPLES_AT_ONCE
+    assert np.allclose(np.stack(found), whole(leads, FS, ("detrend", "notch")), atol=1e-9)

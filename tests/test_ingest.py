@@ -5,10 +5,11 @@ import os
 import struct
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ecglake import jobs, session
-from ecglake.plans import ingest
+from ecglake.plans import archive, ingest
 from ecglake.plans.archive import Archive
 from ecglake.sources import dictionary, folders, records
 
@@ -139,3 +140,16 @@ def test_lost_recordings_and_copies(spark):
     found = records.lost_recordings(headers, signals, records.scan_records(headers, signals, "/t")).collect()
     assert {r.header_path[3]: r.status for r in found} == {"b": "copy", "c": "lost", "d": "copy", "e": "unusable"}
     assert {(r.kept_path, r.age) for r in found} == {("/t/a/x/r.hea", "5")}
+
+
+def test_batches_of_waveform_files_are_bounded_by_bytes(spark):
+    archive.tune_session(spark)
+    files = spark.range(0, 100, numPartitions=1).select(F.repeat(F.lit("x"), 120_000).cast("binary").alias("content"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(batch)], "bytes": [batch.nbytes]})
+
+    found = files.mapInArrow(sizes, "n long, bytes long").collect()
+    assert sum(r.n for r in found) == 100
+    assert max(r.bytes for r in found) < 2 * archive.ARROW_BATCH_BYTES
