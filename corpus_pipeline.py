@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecglake.llm import byte_pairs, files, host_rules, mixing, near_copies, quality
+from ecglake.llm import byte_pairs, host_rules, mixing, near_copies, quality
 from ecglake.llm import text as tx
 from ecglake.session import new_work_dir
 
@@ -38,10 +38,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def good_hosts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules themselves and whose source does."""
+    """Documents that pass the quality rules themselves and whose source does.
+
+    They are measured once for the sources' rates and again while the result is read, so no second copy of the texts is stored.
+    The row number keeps the filter behind the measures; Spark would otherwise move it before them and repeat each many times.
+    """
     own, names = _shielded(docs)
-    measured = files.written(host_rules.measure(own, text=names["text"]), "measured-documents")
-    return _restored(host_rules.judge(measured, names["source"]).where("kept"), names)
+    measured = host_rules.measure(own, text=names["text"])
+    kept = F.when(F.monotonically_increasing_id() >= 0, F.col("kept"))
+    return _restored(host_rules.judge(measured, names["source"]).where(kept), names)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -88,9 +88,10 @@ def host_rates(measured: DataFrame, host: str) -> DataFrame:
 def judge(measured: DataFrame, host: str, max_rate: float = 0.5) -> DataFrame:
     """Append kept: false for documents that fail on their own or whose host's shrunk failure rate is above `max_rate`.
 
-    `measured` is read twice, so write it to the shared folder first. Only
-    rejected hosts are joined back. Spark broadcasts their list if it is small
-    and otherwise splits a host that holds many documents.
+    `measured` is read twice: write it to the shared folder first if it is narrow.
+    With whole texts in it, measuring them again needs less room. Only rejected
+    hosts are joined back. Spark broadcasts their list if it is small and
+    otherwise splits a host that holds many documents.
     """
     rejected = files.written(
         host_rates(measured, host).where(F.col("rate") > max_rate).select(F.col("host").alias("_host")), "rejected-hosts")

@@ -33,7 +33,7 @@ PERCENT = 75
 
 # Nodes on each side of a block of the matrix product, and overlaps counted at once.
 BLOCK = 1024
-_PRODUCT = 4_000_000
+_PRODUCT = 1_000_000
 
 # Bits of the map that picks texts to be compared: 16 megabytes.
 BITMAP = 1 << 27

@@ -1,10 +1,12 @@
 """All stages from documents to token ids, over documents with columns that have the operators' names."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ecglake import session
 from ecglake.llm import byte_pairs
 from ecglake.session import new_work_dir
 
@@ -39,3 +41,13 @@ def test_stages_take_an_empty_table(spark, data_dir):
     none = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, folder).count() == 0
+
+
+def test_quality_rules_store_no_copy_of_the_texts(spark, tmp_path, monkeypatch):
+    chance = random.Random(5)
+    # Made-up texts of random numbers, which no compression makes small.
+    rows = [(k, "site", " ".join(str(chance.getrandbits(60)) for _ in range(80))) for k in range(500)]
+    monkeypatch.setattr(session, "shared_dir", lambda _: str(tmp_path))
+    kept = corpus_pipeline.good_hosts(spark, spark.createDataFrame(rows, "doc_id long, source string, text string"), "")
+    assert kept.count() == len(rows)
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file()) < 50_000
